@@ -54,11 +54,12 @@ def album_links(cat: dict[str, DataFrame], details: bool = True, hot_share: floa
     return skew_join(links, albums, "_link_album", "album_id", "left", keys).drop("_link_album")
 
 
-def artist_links(cat: dict[str, DataFrame], hot_share: float = 0.01) -> DataFrame:
+def artist_links(cat: dict[str, DataFrame], hot_share: float = 0.01, genres: bool = True) -> DataFrame:
     """``r_track_artist`` left-joined to ``artists`` and their genre links.
 
     One row per link and genre link of the matched artist; an orphan link
-    gets NULL artist columns and no genre.
+    gets NULL artist columns and no genre. ``genres=False`` leaves out the
+    genre links (one row per link).
     """
     artists = cat["artists"].select(
         F.col("id").alias("artist_id"),
@@ -66,8 +67,12 @@ def artist_links(cat: dict[str, DataFrame], hot_share: float = 0.01) -> DataFram
         F.col("popularity").alias("artist_popularity"),
         "followers",
     )
-    genres = cat["r_artist_genre"].select(F.col("artist_id").alias("_genre_artist"), "genre_id")
-    artist_genres = artists.join(genres, F.col("artist_id") == F.col("_genre_artist"), "left").drop("_genre_artist")
+    if genres:
+        links_g = cat["r_artist_genre"].select(F.col("artist_id").alias("_genre_artist"), "genre_id")
+        artist_genres = artists.join(links_g, F.col("artist_id") == F.col("_genre_artist"), "left")
+        artist_genres = artist_genres.drop("_genre_artist")
+    else:
+        artist_genres = artists
     links = cat["r_track_artist"].select(
         F.col("track_id").alias("_credit_track"), F.col("artist_id").alias("_credit_artist")
     )
@@ -79,6 +84,7 @@ def flatten(
     cat: dict[str, DataFrame],
     features: bool = True,
     album_details: bool = True,
+    genres: bool = True,
     hot_share: float = 0.01,
 ) -> DataFrame:
     """The flat songs table.
@@ -87,6 +93,9 @@ def flatten(
     ``album_details=False`` the albums lookup; both joins are many-to-one, so
     skipping them keeps every row and only drops their columns. Jobs that do
     not read those columns pass the flags to avoid two shuffles.
+    ``genres=False`` leaves out the artists' genre links; that changes the
+    row multiplicity, so only jobs that de-duplicate rows without the genre
+    column use it.
     """
     tracks = cat["tracks"].select(
         "id", F.col("name").alias("track_name"), "popularity", "duration", "explicit",
@@ -100,7 +109,7 @@ def flatten(
     tracks = tracks.drop("audio_feature_id")
 
     albums = album_links(cat, album_details, hot_share)
-    artists = artist_links(cat, hot_share)
+    artists = artist_links(cat, hot_share, genres)
     track_album_keys = hot_keys(cat["r_albums_tracks"], "track_id", hot_share)
     out = skew_join(tracks, albums, "id", "_link_track", "left", track_album_keys, skewed="right")
     out = out.drop("_link_track")

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMITS = "_commits"
+_COMMITS = "commits"
 
 
 def commit_tables(spark: SparkSession, base: str, tables: dict[str, DataFrame]) -> str:
@@ -32,7 +32,9 @@ def commit_tables(spark: SparkSession, base: str, tables: dict[str, DataFrame])
 def current_version(spark: SparkSession, base: str) -> str | None:
     """Folder of the newest committed version under ``base``, or None."""
     try:
-        commits = spark.read.schema("version string").json(f"{base}/{_COMMITS}")
+        commits = (
+            spark.read.schema("version string").option("recursiveFileLookup", "true").json(f"{base}/{_COMMITS}")
+        )
     except Exception:
         return None
     row = commits.agg(F.max("version")).first()
