@@ -46,3 +46,8 @@ def spark() -> SparkSession:
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def tiny(data_dir: str) -> str:
+    return os.path.join(data_dir, "sf0.001")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackstats.operators.joins import hot_keys, skew_join
+from trackstats.operators.joins import hot_keys_of, skew_join
 
 FEATURE_MEASURES: tuple[str, ...] = (
     "acousticness", "danceability", "energy", "instrumentalness", "liveness",
@@ -34,7 +34,7 @@ FLAT_COLUMNS: tuple[str, ...] = (
 )
 
 
-def album_links(cat: dict[str, DataFrame], details: bool = True, hot_share: float = 0.01) -> DataFrame:
+def album_links(cat: dict[str, DataFrame], details: bool = True, hot: dict | None = None) -> DataFrame:
     """``r_albums_tracks`` left-joined to ``albums``: one row per link.
 
     Columns ``_link_track`` plus, with ``details``, ``album_id``,
@@ -50,11 +50,11 @@ def album_links(cat: dict[str, DataFrame], details: bool = True, hot_share: floa
         F.col("name").alias("album_name"),
         F.col("popularity").alias("album_popularity"),
     )
-    keys = hot_keys(links, "_link_album", hot_share)
+    keys = (hot or {}).get("album_id", [])
     return skew_join(links, albums, "_link_album", "album_id", "left", keys).drop("_link_album")
 
 
-def artist_links(cat: dict[str, DataFrame], hot_share: float = 0.01, genres: bool = True) -> DataFrame:
+def artist_links(cat: dict[str, DataFrame], hot: dict | None = None, genres: bool = True) -> DataFrame:
     """``r_track_artist`` left-joined to ``artists`` and their genre links.
 
     One row per link and genre link of the matched artist; an orphan link
@@ -76,7 +76,7 @@ def artist_links(cat: dict[str, DataFrame], hot_share: float = 0.01, genres: boo
     links = cat["r_track_artist"].select(
         F.col("track_id").alias("_credit_track"), F.col("artist_id").alias("_credit_artist")
     )
-    keys = hot_keys(links, "_credit_artist", hot_share)
+    keys = (hot or {}).get("artist_id", [])
     return skew_join(links, artist_genres, "_credit_artist", "artist_id", "left", keys).drop("_credit_artist")
 
 
@@ -108,12 +108,13 @@ def flatten(
         tracks = tracks.join(feats, F.col("audio_feature_id") == F.col("_feature_id"), "left").drop("_feature_id")
     tracks = tracks.drop("audio_feature_id")
 
-    albums = album_links(cat, album_details, hot_share)
-    artists = artist_links(cat, hot_share, genres)
-    track_album_keys = hot_keys(cat["r_albums_tracks"], "track_id", hot_share)
-    out = skew_join(tracks, albums, "id", "_link_track", "left", track_album_keys, skewed="right")
+    # One heavy-hitter pass per bridge finds its hot keys on both columns.
+    album_hot = hot_keys_of(cat["r_albums_tracks"], ["track_id", "album_id"], hot_share)
+    artist_hot = hot_keys_of(cat["r_track_artist"], ["track_id", "artist_id"], hot_share)
+    albums = album_links(cat, album_details, album_hot)
+    artists = artist_links(cat, artist_hot, genres)
+    out = skew_join(tracks, albums, "id", "_link_track", "left", album_hot["track_id"], skewed="right")
     out = out.drop("_link_track")
-    track_artist_keys = hot_keys(cat["r_track_artist"], "track_id", hot_share)
-    out = skew_join(out, artists, "id", "_credit_track", "left", track_artist_keys, skewed="right")
+    out = skew_join(out, artists, "id", "_credit_track", "left", artist_hot["track_id"], skewed="right")
     out = out.drop("_credit_track")
     return out.select(*[c for c in FLAT_COLUMNS if c in out.columns])

@@ -36,36 +36,37 @@ def metrics_from_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def dense_confusion(spark: SparkSession, cells: DataFrame) -> DataFrame:
+def dense_rows(cells: list[tuple[int, int, int]]) -> tuple[list[int], list[tuple]]:
     """The square confusion matrix over the sorted union of labels and predictions.
 
-    Rows are true labels (column ``label``), one column per value named by
-    the value, empty cells 0. The value list is small (the distinct labels)
-    and is read once to name the columns.
+    Returns the axis values and one tuple per true label: the label, then
+    the count for each predicted value in axis order (0 when empty).
     """
-    values = sorted(
-        r[0]
-        for r in cells.select(F.col("label").alias("v"))
-        .union(cells.select("prediction"))
-        .distinct()
-        .collect()
-    )
-    grid = spark.createDataFrame([(int(v),) for v in values], "label bigint")
-    wide = cells.groupBy("label").pivot("prediction", values).agg(F.sum("n"))
-    out = grid.join(wide, "label", "left").orderBy("label")
-    return out.select("label", *[F.coalesce(F.col(str(v)), F.lit(0)).cast("bigint").alias(str(v)) for v in values])
+    values = sorted({c[0] for c in cells} | {c[1] for c in cells})
+    counts = {(c[0], c[1]): c[2] for c in cells}
+    return values, [(v, *[counts.get((v, p), 0) for p in values]) for v in values]
 
 
 def write_report(spark: SparkSession, name: str, cells: DataFrame) -> DataFrame:
-    """Write a model's report (metrics, confusion cells, dense matrix) and return its metrics row.
+    """Write a model's report and return its metrics row ``model, n, accuracy, mse``.
 
-    The report folder is ``reports/<name>`` under the output folder: a
-    ``metrics`` CSV with model, n, accuracy and mse, a ``cells`` CSV keyed
-    by real label values, and a ``matrix`` CSV with the dense matrix.
+    The confusion cells are one row per occurring label pair, so they are
+    bounded by the label domain, not by the data; they are read once and
+    the metrics and the dense matrix follow from them. The report folder
+    ``reports/<name>`` under the output folder holds a ``metrics`` CSV and a
+    ``matrix`` CSV whose rows and columns are named by real label values.
     """
+    got = [(int(r["label"]), int(r["prediction"]), int(r["n"])) for r in cells.collect()]
+    n = sum(c[2] for c in got)
+    hits = sum(c[2] for c in got if c[0] == c[1])
+    sq = sum(c[2] * float(c[1] - c[0]) ** 2 for c in got)
+    metrics = spark.createDataFrame(
+        [(name, n, hits / n if n else None, sq / n if n else None)],
+        "model string, n bigint, accuracy double, mse double",
+    )
+    values, matrix = dense_rows(got)
+    schema = "label bigint" + "".join(f", `{v}` bigint" for v in values)
     base = output_path(spark, "reports", name)
-    metrics = metrics_from_cells(cells).select(F.lit(name).alias("model"), "n", "accuracy", "mse")
-    write_csv(cells.orderBy("label", "prediction"), f"{base}/cells")
-    write_csv(dense_confusion(spark, cells), f"{base}/matrix")
-    write_csv(metrics, f"{base}/metrics")
+    write_csv(spark.createDataFrame(matrix, schema).coalesce(1), f"{base}/matrix")
+    write_csv(metrics.coalesce(1), f"{base}/metrics")
     return metrics

@@ -28,9 +28,17 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     heavy hitters and holds at most about ``1 / share`` keys. NULL is never
     returned, because NULL keys match nothing in an equi-join.
     """
-    row = df.select(key).stat.freqItems([key], support=share).first()
-    items = row[0] if row is not None else []
-    return sorted(k for k in items if k is not None)
+    return hot_keys_of(df, [key], share)[key]
+
+
+def hot_keys_of(df: DataFrame, keys: Sequence[str], share: float = 0.01) -> dict[str, list]:
+    """:func:`hot_keys` for several columns of one table in a single pass."""
+    row = df.select(*keys).stat.freqItems(list(keys), support=share).first()
+    out = {}
+    for i, key in enumerate(keys):
+        items = row[i] if row is not None else []
+        out[key] = sorted(k for k in items if k is not None)
+    return out
 
 
 def _salted(df: DataFrame, buckets: int) -> DataFrame:

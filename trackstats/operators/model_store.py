@@ -14,39 +14,38 @@ from pyspark.sql import SparkSession
 from trackstats.operators.models import Model
 from trackstats.sources.versions import commit_tables, current_version, read_version
 
-_PARTS = ("model", "classes", "scaling")
+_TABLE = "model"
+_SCHEMA = (
+    "kind string, features array<string>, iterations int, source string, "
+    "scaling array<struct<feature:string,mean:double,std:double>>, "
+    "pos int, label bigint, intercept double, coefficients array<double>, prior double, "
+    "means array<double>, variances array<double>"
+)
 
 
-def save_model(spark: SparkSession, model: Model, root: str, name: str) -> str:
-    """Store ``model`` under ``root/name``, replacing an earlier one; return the version folder."""
-    head = spark.createDataFrame(
-        [(model.kind, model.features, model.iterations)], "kind string, features array<string>, iterations int"
-    )
+def save_model(spark: SparkSession, model: Model, root: str, name: str, source: str | None = None) -> str:
+    """Store ``model`` under ``root/name``, replacing an earlier one; return the version folder.
+
+    One small table holds one row per class (one row for the linear
+    model), each carrying the model's kind, features, scaling statistics
+    and ``source`` (the catalogue it was trained on).
+    """
     n = max(len(model.labels), len(model.intercepts), 1)
-    rows = []
-    for i in range(n):
-        rows.append(
-            (
-                i,
-                model.labels[i] if model.labels else None,
-                model.intercepts[i] if i < len(model.intercepts) else None,
-                model.coefficients[i] if i < len(model.coefficients) else None,
-                model.priors[i] if model.priors else None,
-                model.means[i] if model.means else None,
-                model.variances[i] if model.variances else None,
-            )
+    scaling = [(f, m, s) for f, m, s in model.scaling]
+
+    def at(values, i):
+        return values[i] if i < len(values) else None
+
+    rows = [
+        (
+            model.kind, list(model.features), model.iterations, source, scaling, i,
+            at(model.labels, i), at(model.intercepts, i), at(model.coefficients, i),
+            at(model.priors, i), at(model.means, i), at(model.variances, i),
         )
-    classes = spark.createDataFrame(
-        rows,
-        "pos int, label bigint, intercept double, coefficients array<double>, prior double, "
-        "means array<double>, variances array<double>",
-    )
-    scaling = spark.createDataFrame(
-        [(i, f, m, s) for i, (f, m, s) in enumerate(model.scaling)] or [(0, None, None, None)],
-        "pos int, feature string, mean double, std double",
-    )
-    tables = dict(zip(_PARTS, (head.coalesce(1), classes.coalesce(1), scaling.coalesce(1))))
-    return commit_tables(spark, f"{root}/{name}", tables)
+        for i in range(n)
+    ]
+    table = spark.createDataFrame(rows, _SCHEMA).coalesce(1)
+    return commit_tables(spark, f"{root}/{name}", {_TABLE: table})
 
 
 def load_model(spark: SparkSession, root: str, name: str) -> Model:
@@ -54,22 +53,22 @@ def load_model(spark: SparkSession, root: str, name: str) -> Model:
     folder = current_version(spark, f"{root}/{name}")
     if folder is None:
         raise ValueError(f"no stored model named {name!r}")
-    parts = read_version(spark, folder, _PARTS)
-    head = parts["model"].first()
-    classes = sorted(parts["classes"].collect(), key=lambda r: r["pos"])
-    scaling = [
-        (r["feature"], r["mean"], r["std"])
-        for r in sorted(parts["scaling"].collect(), key=lambda r: r["pos"])
-        if r["feature"] is not None
-    ]
-    model = Model(head["kind"], list(head["features"]), scaling=scaling, iterations=head["iterations"])
-    if classes and classes[0]["label"] is not None:
-        model.labels = [r["label"] for r in classes]
-    if classes and classes[0]["intercept"] is not None:
-        model.intercepts = [r["intercept"] for r in classes]
-        model.coefficients = [list(r["coefficients"]) for r in classes]
-    if classes and classes[0]["prior"] is not None:
-        model.priors = [r["prior"] for r in classes]
-        model.means = [list(r["means"]) for r in classes]
-        model.variances = [list(r["variances"]) for r in classes]
+    rows = sorted(read_version(spark, folder, [_TABLE])[_TABLE].collect(), key=lambda r: r["pos"])
+    head = rows[0]
+    model = Model(
+        head["kind"],
+        list(head["features"]),
+        scaling=[(s["feature"], s["mean"], s["std"]) for s in head["scaling"] or []],
+        iterations=head["iterations"] or 0,
+        source=head["source"],
+    )
+    if head["label"] is not None:
+        model.labels = [r["label"] for r in rows]
+    if head["intercept"] is not None:
+        model.intercepts = [r["intercept"] for r in rows]
+        model.coefficients = [list(r["coefficients"]) for r in rows]
+    if head["prior"] is not None:
+        model.priors = [r["prior"] for r in rows]
+        model.means = [list(r["means"]) for r in rows]
+        model.variances = [list(r["variances"]) for r in rows]
     return model

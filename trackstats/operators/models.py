@@ -33,7 +33,8 @@ class Model:
     model); ``intercepts`` and ``coefficients`` hold one entry per class for
     logistic regression and a single entry for the linear model; naive
     Bayes keeps ``priors``, ``means`` and ``variances`` per class.
-    ``scaling`` is ``(feature, mean, std)`` per raw feature, in order.
+    ``scaling`` is ``(feature, mean, std)`` per raw feature, in order;
+    ``source`` names the data the model was trained on.
     """
 
     kind: str
@@ -46,6 +47,7 @@ class Model:
     variances: list[list[float]] = field(default_factory=list)
     scaling: list[tuple[str, float, float]] = field(default_factory=list)
     iterations: int = 0
+    source: str | None = None
 
 
 # ------------------------------------------------------------- linear

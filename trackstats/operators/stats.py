@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,34 +37,53 @@ def standardize(df: DataFrame, stats: Sequence[tuple[str, float, float]], prefix
 def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``cols``, over rows complete in all of them.
 
-    Rows with a NULL or NaN in any column are dropped first (listwise). All
-    pairwise population covariances and deviations are computed in one
-    aggregation, merged map-side, so the shuffle moves one partial row per
-    task. r is NULL when a column is constant or fewer than two rows remain;
-    the diagonal is exactly 1 otherwise, and values are clamped to [-1, 1].
-    Returns ``(feature_a, feature_b, r)``, ``len(cols) ** 2`` rows.
+    Rows with a NULL or NaN in any column are dropped first (listwise). Two
+    aggregations over those rows: the first gives the count and column
+    means, the second the sums of products of the centred columns for every
+    pair (plain sums, combined map-side, so each task sends one partial row).
+    Centring before multiplying keeps large-valued columns such as
+    durations and follower counts free of cancellation. r is NULL when a
+    column is constant (its minimum equals its maximum) or fewer than two
+    rows remain; the diagonal is
+    exactly 1 otherwise and values are clamped to [-1, 1]. Returns
+    ``(feature_a, feature_b, r)``, ``len(cols) ** 2`` rows.
     """
     cols = list(cols)
-    complete = df.select(*cols).na.drop()
-    aggs = [F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}"))
-    moments = complete.agg(*aggs)
-
-    def r(i: int, j: int) -> Column:
-        if i == j:
-            return F.when(F.col(f"s{i}") > 0, F.lit(1.0)).cast("double")
-        a, b = min(i, j), max(i, j)
-        raw = F.try_divide(F.col(f"c{a}_{b}"), F.col(f"s{a}") * F.col(f"s{b}"))
-        return F.when((F.col(f"s{a}") > 0) & (F.col(f"s{b}") > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
-
-    pairs = [
-        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r(i, j).alias("r"))
-        for i, a in enumerate(cols)
-        for j, b in enumerate(cols)
-    ]
-    return moments.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    complete = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop()
+    first = complete.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+        *[(F.min(c) == F.max(c)).alias(f"k{i}") for i, c in enumerate(cols)],
+    ).first()
+    n, means = first["n"], [first[f"m{i}"] for i in range(len(cols))]
+    constant = {i for i in range(len(cols)) if first[f"k{i}"]}
+    if n < 2:
+        sums = {}
+    else:
+        centred = [F.col(c) - F.lit(m) for c, m in zip(cols, means)]
+        aggs = [
+            F.sum(centred[i] * centred[j]).alias(f"s{i}_{j}")
+            for i in range(len(cols))
+            for j in range(i, len(cols))
+        ]
+        sums = complete.agg(*aggs).first().asDict()
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            rows.append((a, b, None if i in constant or j in constant else _pearson(sums, i, j)))
+    spark = df.sparkSession
+    return spark.createDataFrame(rows, "feature_a string, feature_b string, r double")
+
+
+def _pearson(sums: dict, i: int, j: int) -> float | None:
+    a, b = min(i, j), max(i, j)
+    saa, sbb = sums.get(f"s{a}_{a}"), sums.get(f"s{b}_{b}")
+    if not saa or not sbb or saa <= 0.0 or sbb <= 0.0:
+        return None
+    if a == b:
+        return 1.0
+    r = sums[f"s{a}_{b}"] / math.sqrt(saa * sbb)
+    return max(-1.0, min(1.0, r))
 
 
 def correlation_square(pairs: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -24,6 +24,8 @@ from trackstats.functions.parsing import double_or_null, text_to_double, text_to
 from trackstats.operators import evaluation, models, sampling, stats
 from trackstats.operators.catalogue import flatten
 from trackstats.operators.model_store import load_model, save_model
+from trackstats.plans import duckdb_text as _d
+from trackstats.plans.catalogue import FLATTEN_DUCKDB
 from trackstats.sources.files import write_csv
 from trackstats.sources.tables import load_catalogue, load_songs
 from trackstats.sources.workspace import materialize, output_path
@@ -192,7 +194,7 @@ def train_and_compare(spark: SparkSession, root: str) -> DataFrame:
     test = scaled.where(F.col("part") == "test")
     frames = []
     for name, m in fitted.items():
-        save_model(spark, m, models_root(spark), name)
+        save_model(spark, m, models_root(spark), name, source=root)
         cells = evaluation.confusion_cells(score(test, m, name), TARGET, "prediction")
         frames.append(evaluation.write_report(spark, name, cells))
     metrics = reduce(DataFrame.unionByName, frames)
@@ -263,7 +265,17 @@ WHERE acousticness IS NOT NULL AND energy IS NOT NULL AND loudness IS NOT NULL
 
 
 def stored_logistic(spark: SparkSession, root: str) -> models.Model:
-    """The logistic model trained on this catalogue and stored by :func:`train_and_compare`."""
+    """The logistic model stored by :func:`train_and_compare` for this catalogue.
+
+    A model stored from another catalogue is not used; the catalogue is
+    trained on first.
+    """
+    try:
+        m = load_model(spark, models_root(spark), models.LOGISTIC)
+        if m.source == root:
+            return m
+    except ValueError:
+        pass
     train_and_compare(spark, root).collect()
     return load_model(spark, models_root(spark), models.LOGISTIC)
 
@@ -355,3 +367,100 @@ def correlation_wide(spark: SparkSession, root: str) -> DataFrame:
 def correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pearson r for all ordered pairs of the nine audio measures (81 rows)."""
     return stats.correlation_pairs(load_catalogue(spark, root)["audio_features"], AUDIO_MEASURES)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+_EXTRACT = f"""{FLATTEN_DUCKDB},
+extract AS (
+  SELECT DISTINCT id, acousticness, energy, loudness, instrumentalness,
+         CAST(album_popularity AS DOUBLE) AS album_popularity, artist_popularity, popularity
+  FROM flat
+  WHERE acousticness IS NOT NULL AND NOT isnan(acousticness) AND energy IS NOT NULL AND NOT isnan(energy)
+    AND loudness IS NOT NULL AND NOT isnan(loudness)
+    AND instrumentalness IS NOT NULL AND NOT isnan(instrumentalness)
+    AND album_popularity IS NOT NULL AND artist_popularity IS NOT NULL AND popularity IS NOT NULL)"""
+
+TRAINING_EXTRACT_DUCKDB = f"WITH {_EXTRACT} SELECT * FROM extract"
+
+_SPLIT = f"""{_EXTRACT},
+hashed AS (
+  SELECT *, ('0x' || substr(md5('5|' || id || '|' || CAST(CAST(album_popularity AS BIGINT) AS VARCHAR)
+                 || '|' || CAST(artist_popularity AS VARCHAR)), 1, 15))::BIGINT AS h
+  FROM extract),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY h, id, album_popularity, artist_popularity) AS rn,
+         COUNT(*) OVER () AS n
+  FROM hashed),
+split AS (
+  SELECT id, acousticness, energy, loudness, instrumentalness, album_popularity, artist_popularity,
+         popularity, CASE WHEN rn <= floor(n * 4 / 5) THEN 'train' ELSE 'test' END AS part
+  FROM ranked)"""
+
+HOLDOUT_SPLIT_DUCKDB = f"WITH {_SPLIT} SELECT * FROM split"
+
+STANDARDIZE_DUCKDB = f"""WITH {_SPLIT},
+st AS (
+  SELECT {", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in FEATURES)}
+  FROM split WHERE part = 'train')
+SELECT id, album_popularity, artist_popularity, popularity, part,
+       {", ".join(f"CASE WHEN s_{f} = 0 THEN 0.0 ELSE ({f} - m_{f}) / s_{f} END AS z_{f}" for f in FEATURES)}
+FROM split, st
+"""
+
+ASSEMBLE_FEATURES_DUCKDB = f"""WITH {_EXTRACT}
+SELECT id, album_popularity, artist_popularity,
+       [acousticness, energy, loudness, instrumentalness, album_popularity,
+        CAST(artist_popularity AS DOUBLE)] AS features,
+       popularity AS label
+FROM extract
+"""
+
+_GUESS = f"""guess AS (
+  SELECT {_d.to_long('popularity')} AS label,
+         CASE WHEN album_popularity IS NOT NULL AND NOT isnan(album_popularity)
+              THEN CAST(least(greatest(round_even(album_popularity, 0), 0), 100) AS BIGINT) END AS prediction
+  FROM song_export),
+kept AS (SELECT * FROM guess WHERE label IS NOT NULL AND prediction IS NOT NULL)"""
+
+CONFUSION_MATRIX_DUCKDB = f"WITH {_GUESS} SELECT label, prediction, CAST(COUNT(*) AS BIGINT) AS n FROM kept GROUP BY ALL"
+ACCURACY_DUCKDB = f"""WITH {_GUESS}
+SELECT CAST(COUNT(*) AS BIGINT) AS n, AVG(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy FROM kept"""
+MEAN_SQUARED_ERROR_DUCKDB = f"""WITH {_GUESS}
+SELECT CAST(COUNT(*) AS BIGINT) AS n, AVG(CAST((prediction - label) * (prediction - label) AS DOUBLE)) AS mse FROM kept"""
+EVALUATION_REPORT_DUCKDB = f"""WITH {_GUESS}
+SELECT 'album_popularity_guess' AS model, CAST(COUNT(*) AS BIGINT) AS n,
+       AVG(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy,
+       AVG(CAST((prediction - label) * (prediction - label) AS DOUBLE)) AS mse
+FROM kept"""
+
+
+def _corr_duckdb(source: str, cols: list[str]) -> str:
+    complete = " AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in cols)
+    pairs = []
+    for a in cols:
+        for b in cols:
+            if a == b:
+                r = f"CASE WHEN min({a}) = max({a}) THEN NULL ELSE 1.0 END"
+            else:
+                r = (f"CASE WHEN min({a}) = max({a}) OR min({b}) = max({b}) THEN NULL "
+                     f"ELSE greatest(-1.0, least(1.0, corr({a}, {b}))) END")
+            pairs.append(f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, {r} AS r FROM complete_rows")
+    return f"complete_rows AS (SELECT {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in cols)} FROM {source} WHERE {complete})", \
+        " UNION ALL ".join(pairs)
+
+
+_FC_ROWS, _FC_PAIRS = _corr_duckdb("dedup", CORRELATION_FEATURES)
+FEATURE_CORRELATION_DUCKDB = f"""WITH {FLATTEN_DUCKDB},
+dedup AS (SELECT DISTINCT id, {", ".join(CORRELATION_FEATURES)} FROM flat),
+{_FC_ROWS}
+{_FC_PAIRS}"""
+
+_CP_ROWS, _CP_PAIRS = _corr_duckdb("audio_features", AUDIO_MEASURES)
+CORRELATION_PAIRS_DUCKDB = f"WITH {_CP_ROWS} {_CP_PAIRS}"
+
+CORRELATION_WIDE_DUCKDB = f"""WITH pairs AS ({FEATURE_CORRELATION_DUCKDB})
+SELECT feature_a AS feature,
+       {", ".join(f"max(r) FILTER (WHERE feature_b = '{c}') AS {c}" for c in CORRELATION_FEATURES)}
+FROM pairs GROUP BY feature_a
+"""
