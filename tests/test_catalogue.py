@@ -19,6 +19,7 @@ CASES = [
     (catalogue.cascade_delete, catalogue.CASCADE_DELETE_DUCKDB),
     (catalogue.typed_rebuild, catalogue.TYPED_REBUILD_DUCKDB),
     (catalogue.clean_utf8, catalogue.CLEAN_UTF8_DUCKDB),
+    (catalogue.conform_types, catalogue.CONFORM_TYPES_DUCKDB),
     (catalogue.inline_table, catalogue.INLINE_TABLE_DUCKDB),
     (catalogue.union_positional, catalogue.UNION_POSITIONAL_DUCKDB),
     (catalogue.union_widening, catalogue.UNION_WIDENING_DUCKDB),
@@ -68,3 +69,17 @@ def test_clean_utf8_drops_invalid_bytes(spark):
     out = clean_utf8(df)
     assert [r.s for r in out.collect()] == ["ab", "x�y", None]
     assert [r.s for r in clean_utf8(out).collect()] == ["ab", "x�y", None]
+
+
+def test_lenient_number_parsing(spark):
+    from trackstats.functions.parsing import text_to_double, text_to_long
+
+    # Made-up export values, junk included.
+    df = spark.createDataFrame(
+        [("12.7",), (" 7 ",), ("1e2",), ("abc",), ("3000000000",), ("99999999999999999999",), ("-1",),
+         ("NaN",), ("0,5",), ("",), (None,), (" 1.2e-05 ",), ("5d",)],
+        "s string",
+    )
+    got = [(r[0], r[1]) for r in df.select(text_to_long("s"), text_to_double("s")).collect()]
+    assert [g[0] for g in got] == [12, 7, None, None, 3000000000, None, -1, None, None, None, None, None, None]
+    assert [g[1] for g in got] == [12.7, 7.0, 100.0, None, 3e9, 1e20, -1.0, None, None, None, None, 1.2e-05, None]

@@ -89,17 +89,21 @@ def genre_gap(rows: DataFrame, sentinels: Sequence[str] = ("0",)) -> DataFrame:
     )
 
 
-def band_shares(labelled: DataFrame) -> DataFrame:
-    """Count rows per ``(rank, max_value)`` and each count's share of its rank.
+def shares_from_counts(counts: DataFrame) -> DataFrame:
+    """Each ``(rank, max_value, count)`` row with its count's share of its rank.
 
     The window runs over the aggregated rows (a handful per band), never
     over row-level data, so its single partition per band stays tiny.
     """
-    counts = labelled.groupBy("rank", "max_value").count()
     per_rank = Window.partitionBy("rank")
     return counts.withColumn("percentage", F.col("count") / F.sum("count").over(per_rank) * F.lit(100))
 
 
+def band_shares(labelled: DataFrame) -> DataFrame:
+    """Count rows per ``(rank, max_value)`` and each count's share of its rank."""
+    return shares_from_counts(labelled.groupBy("rank", "max_value").count())
+
+
 def dominant_attribute(rows: DataFrame, width: int = 20, top: int = 100) -> DataFrame:
     """Per popularity band, how often each attribute is a song's largest.
 
@@ -108,11 +112,15 @@ def dominant_attribute(rows: DataFrame, width: int = 20, top: int = 100) -> Data
     ``0-20`` ... ``80-100`` (100 joins the top band; no range check).
     """
     clean = rows.select("popularity", *ATTRIBUTES).na.drop()
-    labelled = clean.select(
+    return band_shares(dominant_attribute_labels(clean, width, top))
+
+
+def dominant_attribute_labels(rows: DataFrame, width: int = 20, top: int = 100) -> DataFrame:
+    """``(rank, max_value)`` per complete row: its band label and leading attribute."""
+    return rows.select(
         band_label(band_floor("popularity", width, top), width, top).alias("rank"),
         row_argmax(ATTRIBUTES).alias("max_value"),
     )
-    return band_shares(labelled)
 
 
 def relabel_for_chart(shares: DataFrame) -> DataFrame:

@@ -74,6 +74,11 @@ def typed_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return row_counts(spark, folder, schemas.CATALOGUE_TABLES)
 
 
+def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    """The flat export with its known columns cast to their fixed types."""
+    return cleaning.conform_types(load_table(spark, root, "song_export"))
+
+
 def clean_utf8(spark: SparkSession, root: str) -> DataFrame:
     """The tracks table with invalid UTF-8 removed from every text column."""
     return cleaning.clean_utf8(load_table(spark, root, "tracks"))
@@ -185,6 +190,29 @@ TYPED_REBUILD_DUCKDB = CATALOGUE_SUMMARY_COUNTS_DUCKDB
 
 CLEAN_UTF8_DUCKDB = "SELECT * FROM tracks"
 
+
+def _conform_duckdb() -> str:
+    from trackstats.plans import duckdb_text as d
+
+    cols = []
+    for f in schemas.SONG_EXPORT.fields:
+        name, typ = f.name, f.dataType.simpleString()
+        if name in schemas.EXPORT_DOUBLES:
+            cols.append(f"{d.to_double(name)} AS {name}" if typ == "string" else f"CAST({name} AS DOUBLE) AS {name}")
+        elif name in schemas.EXPORT_LONGS:
+            if typ == "string":
+                cols.append(f"{d.to_long(name)} AS {name}")
+            elif typ == "double":
+                cols.append(f"{d.double_to_long(name)} AS {name}")
+            else:
+                cols.append(f"CAST({name} AS BIGINT) AS {name}")
+        else:
+            cols.append(f"CAST({name} AS VARCHAR) AS {name}")
+    return "SELECT " + ", ".join(cols) + " FROM song_export"
+
+
+CONFORM_TYPES_DUCKDB = _conform_duckdb()
+
 INLINE_TABLE_DUCKDB = """
 WITH labels(album_group, label, ord) AS (
   VALUES ('album', 'Album', 1), ('single', 'Single', 2), ('compilation', 'Compilation', 3),

@@ -95,3 +95,14 @@ EXPORT_STRINGS: tuple[str, ...] = (
 FLIGHT_COUNTS = _struct(
     ("DEST_COUNTRY_NAME", S), ("ORIGIN_COUNTRY_NAME", S), ("count", L)
 )
+
+# The flight counts as the examples declare them: every field non-null and
+# the count carrying metadata. The JSON reader keeps the metadata but does
+# not enforce the non-null flags.
+FLIGHT_COUNTS_DECLARED = StructType(
+    [
+        StructField("DEST_COUNTRY_NAME", S, False),
+        StructField("ORIGIN_COUNTRY_NAME", S, False),
+        StructField("count", L, False, metadata={"hello": "world"}),
+    ]
+)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_CSV_OPTIONS = {
+CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -24,13 +24,22 @@ _CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+# A NULL marker no real text holds: with it, an unquoted empty field reads
+# as NULL and a quoted empty field ("") as the empty string.
+KEEP_EMPTY = {"nullValue": "\u0000"}
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, keep_empty: bool = False
+) -> DataFrame:
     """Read a CSV folder with a header; the schema is inferred when not given.
 
     With ``multiLine`` each file is read by one task; a folder of many part
-    files (as Spark writes them) still reads in parallel.
+    files (as Spark writes them) still reads in parallel. By default empty
+    text reads as NULL; ``keep_empty`` keeps a quoted empty field as ``''``,
+    which makes a write-read round trip exact.
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS, **(KEEP_EMPTY if keep_empty else {}))
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
