@@ -23,6 +23,8 @@ CASES = [
     (training.feature_correlation, training.FEATURE_CORRELATION_DUCKDB),
     (training.correlation_pairs, training.CORRELATION_PAIRS_DUCKDB),
     (training.correlation_wide, training.CORRELATION_WIDE_DUCKDB),
+    (training.fit_gaussian_nb, training.FIT_GAUSSIAN_NB_DUCKDB),
+    (training.model_store, training.MODEL_STORE_DUCKDB),
 ]
 
 

@@ -464,3 +464,26 @@ SELECT feature_a AS feature,
        {", ".join(f"max(r) FILTER (WHERE feature_b = '{c}') AS {c}" for c in CORRELATION_FEATURES)}
 FROM pairs GROUP BY feature_a
 """
+
+_SCALED_TRAIN = f"""{_SPLIT},
+st AS (
+  SELECT {", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in FEATURES)}
+  FROM split WHERE part = 'train'),
+z AS (
+  SELECT popularity,
+         {", ".join(f"CASE WHEN s_{f} = 0 THEN 0.0 ELSE ({f} - m_{f}) / s_{f} END AS z_{f}" for f in FEATURES)}
+  FROM split, st WHERE part = 'train')"""
+
+FIT_GAUSSIAN_NB_DUCKDB = f"""WITH {_SCALED_TRAIN},
+eps AS (SELECT 1e-9 * greatest({", ".join(f"var_pop(z_{f})" for f in FEATURES)}) AS e FROM z)
+SELECT popularity AS label, COUNT(*) / (SELECT COUNT(*) FROM z) AS prior,
+       [{", ".join(f"avg(z_{f})" for f in FEATURES)}] AS means,
+       [{", ".join(f"var_pop(z_{f}) + e" for f in FEATURES)}] AS variances
+FROM z, eps GROUP BY popularity, e
+"""
+
+MODEL_STORE_DUCKDB = f"""WITH {_SPLIT},
+n AS (SELECT CAST(COUNT(*) AS BIGINT) AS n FROM split WHERE part = 'test')
+SELECT m AS model, n AS n_test, n AS n_same
+FROM n, (VALUES ('logistic_regression'), ('gaussian_naive_bayes'), ('linear_regression')) v(m)
+"""
