@@ -34,11 +34,14 @@ FLAT_COLUMNS: tuple[str, ...] = (
 )
 
 
-def album_links(cat: dict[str, DataFrame], details: bool = True, hot: dict | None = None) -> DataFrame:
+def album_links(
+    cat: dict[str, DataFrame], details: bool = True, hot: dict | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """``r_albums_tracks`` left-joined to ``albums``: one row per link.
 
     Columns ``_link_track`` plus, with ``details``, ``album_id``,
-    ``album_name`` and ``album_popularity`` (NULL for an orphan link).
+    ``album_name``, ``album_popularity`` and any ``extra`` album columns
+    (NULL for an orphan link). ``hot`` maps bridge columns to their hot keys.
     """
     links = cat["r_albums_tracks"].select(
         F.col("track_id").alias("_link_track"), F.col("album_id").alias("_link_album")
@@ -49,6 +52,7 @@ def album_links(cat: dict[str, DataFrame], details: bool = True, hot: dict | Non
         F.col("id").alias("album_id"),
         F.col("name").alias("album_name"),
         F.col("popularity").alias("album_popularity"),
+        *extra,
     )
     keys = (hot or {}).get("album_id", [])
     return skew_join(links, albums, "_link_album", "album_id", "left", keys).drop("_link_album")
