@@ -90,6 +90,7 @@ def flatten(
     album_details: bool = True,
     genres: bool = True,
     hot_share: float = 0.01,
+    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """The flat songs table.
 
@@ -99,7 +100,8 @@ def flatten(
     not read those columns pass the flags to avoid two shuffles.
     ``genres=False`` leaves out the artists' genre links; that changes the
     row multiplicity, so only jobs that de-duplicate rows without the genre
-    column use it.
+    column use it. Keys holding at least ``hot_share`` of a bridge and
+    ``hot_rows`` rows are salted (see :func:`~trackstats.operators.joins.hot_keys_of`).
     """
     tracks = cat["tracks"].select(
         "id", F.col("name").alias("track_name"), "popularity", "duration", "explicit",
@@ -113,8 +115,8 @@ def flatten(
     tracks = tracks.drop("audio_feature_id")
 
     # One heavy-hitter pass per bridge finds its hot keys on both columns.
-    album_hot = hot_keys_of(cat["r_albums_tracks"], ["track_id", "album_id"], hot_share)
-    artist_hot = hot_keys_of(cat["r_track_artist"], ["track_id", "artist_id"], hot_share)
+    album_hot = hot_keys_of(cat["r_albums_tracks"], ["track_id", "album_id"], hot_share, hot_rows)
+    artist_hot = hot_keys_of(cat["r_track_artist"], ["track_id", "artist_id"], hot_share, hot_rows)
     albums = album_links(cat, album_details, album_hot)
     artists = artist_links(cat, artist_hot, genres)
     out = skew_join(tracks, albums, "id", "_link_track", "left", album_hot["track_id"], skewed="right")

@@ -4,11 +4,12 @@ The catalogue's bridge tables are skewed: one compilation artist is credited
 on about a tenth of all track-artist links, and a bridge may repeat a row
 many times. A plain sort-merge join sends every row of a key to one task, so
 a hot key makes one straggler task that may spill or fail. Here the hot keys
-are found with a one-pass heavy-hitter sketch (``DataFrame.stat.freqItems``,
-at most ``1 / share`` keys, so the list handed to the plan is bounded
-regardless of data size); rows of hot keys are spread over ``buckets`` salt
-values on the skewed side and the matching rows of the other side are
-replicated once per salt value. Cold keys join as usual.
+are found with a heavy-hitter sketch (``DataFrame.stat.freqItems``) whose
+candidates are then counted exactly; at most ``1 / share`` keys qualify, so
+the list handed to the plan is bounded regardless of data size. Rows of
+hot keys are spread over ``buckets`` salt values on the skewed side and the
+matching rows of the other side are replicated once per salt value. Cold
+keys join as usual.
 """
 
 from __future__ import annotations
@@ -21,23 +22,46 @@ from pyspark.sql import functions as F
 _SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
-    """Keys that may hold at least ``share`` of the rows of ``df``.
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, min_rows: int = 1_000_000) -> list:
+    """Keys holding at least ``share`` of the rows of ``df`` and at least ``min_rows`` rows.
 
-    A single pass with partial merging; the answer is a superset of the true
-    heavy hitters and holds at most about ``1 / share`` keys. NULL is never
-    returned, because NULL keys match nothing in an equi-join.
+    See :func:`hot_keys_of`.
     """
-    return hot_keys_of(df, [key], share)[key]
-
-
-def hot_keys_of(df: DataFrame, keys: Sequence[str], share: float = 0.01) -> dict[str, list]:
-    """:func:`hot_keys` for several columns of one table in a single pass."""
+    return hot_keys_of(df, [key], share, min_rows)[key]
+
+
+def hot_keys_of(
+    df: DataFrame, keys: Sequence[str], share: float = 0.01, min_rows: int = 1_000_000
+) -> dict[str, list]:
+    """Hot keys of several columns of one table, at most ``1 / share`` per column.
+
+    A key is hot when it holds at least ``share`` of all rows and at least
+    ``min_rows`` rows; below that one task handles the key comfortably and
+    salting would only add work. The row count comes first (a metadata
+    read for a Parquet table); if no key can reach ``min_rows`` nothing
+    else is read. Otherwise a heavy-hitter sketch (``freqItems``, one pass
+    merged map-side) proposes candidates and one more pass counts the
+    candidates exactly, so false positives are dropped. NULL is never hot,
+    since NULL keys match nothing in an equi-join.
+    """
+    total = df.count()
+    threshold = max(min_rows, int(share * total))
+    out: dict[str, list] = {k: [] for k in keys}
+    if total < threshold:
+        return out
     row = df.select(*keys).stat.freqItems(list(keys), support=share).first()
-    out = {}
     for i, key in enumerate(keys):
-        items = row[i] if row is not None else []
-        out[key] = sorted(k for k in items if k is not None)
+        candidates = [k for k in (row[i] if row is not None else []) if k is not None]
+        if not candidates:
+            continue
+        counted = (
+            df.where(F.col(key).isin(candidates))
+            .groupBy(key)
+            .count()
+            .where(F.col("count") >= F.lit(threshold))
+            .collect()
+        )
+        out[key] = sorted(r[0] for r in counted)
     return out
 
 

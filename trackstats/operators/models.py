@@ -5,13 +5,13 @@ Fitting reduces the training rows to a few sufficient statistics per class
 (counts, means, variances, or gradient and Hessian sums), which are
 combined map-side and are the only thing that reaches the driver; their
 size depends on the number of classes and features, never on the rows.
-Scoring is a projection of built-in column expressions over the model's
-parameters, so it runs inside whole-stage code generation.
+The linear model scores with built-in column expressions; the two
+many-class models score with one vectorised matrix product per Arrow
+batch, because a hundred class scores overflow generated code.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -234,28 +234,45 @@ def _dot(weights: Sequence[float], cols: Sequence[Column]) -> Column:
     return out
 
 
-def _argmax_label(scores: list[Column], labels: Sequence[int]) -> Column:
-    """The label of the largest score; the first (lowest) label wins ties."""
-    arr = F.array(*scores)
-    pos = F.array_position(arr, F.array_max(arr))
-    return F.element_at(F.array(*[F.lit(int(v)) for v in labels]), pos.cast("int")).cast("bigint")
+def _argmax_udf(weights: np.ndarray, bias: np.ndarray, labels: Sequence[int], quadratic: bool):
+    """A vectorised scorer: the label with the largest ``bias + weights . f(x)``.
+
+    ``f(x)`` is ``x``, or ``[x, x*x]`` with ``quadratic``. With about a
+    hundred classes the scores do not fit in generated Java code (one
+    method may not exceed 64 KB, and Spark then falls back to interpreting
+    the whole stage), so scoring runs on Arrow batches as one matrix
+    product per batch. The lowest label wins ties; a row with a missing
+    feature gets NULL.
+    """
+    w, b = np.asarray(weights, dtype=float), np.asarray(bias, dtype=float)
+    lab = np.asarray(labels, dtype=np.int64)
+
+    @F.pandas_udf("bigint")
+    def best(frame: pd.DataFrame) -> pd.Series:
+        x = frame.to_numpy(dtype=float)
+        feats = np.hstack([x * x, x]) if quadratic else x
+        missing = np.isnan(feats).any(axis=1)
+        scores = np.nan_to_num(feats) @ w.T + b
+        out = pd.Series(lab[scores.argmax(axis=1)], dtype="Int64")
+        out[missing] = pd.NA
+        return out
+
+    return best
 
 
 def prediction(model: Model, cols: Sequence[Column]) -> Column:
     """The model's integer prediction from scaled feature columns, in order."""
     if model.kind == LINEAR:
         return round_clip(F.lit(model.intercepts[0]) + _dot(model.coefficients[0], cols))
+    features = F.struct(*[c.cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
     if model.kind == LOGISTIC:
-        scores = [F.lit(b) + _dot(v, cols) for b, v in zip(model.intercepts, model.coefficients)]
-        return _argmax_label(scores, model.labels)
+        scorer = _argmax_udf(np.array(model.coefficients), np.array(model.intercepts), model.labels, False)
+        return scorer(features)
     if model.kind == GAUSSIAN_NB:
-        scores = []
-        for prior, mean, var in zip(model.priors, model.means, model.variances):
-            const = math.log(prior) - 0.5 * sum(math.log(2.0 * math.pi * v) for v in var)
-            quad = None
-            for col, m, v in zip(cols, mean, var):
-                term = (col - F.lit(m)) * (col - F.lit(m)) * F.lit(0.5 / v)
-                quad = term if quad is None else quad + term
-            scores.append(F.lit(const) - quad)
-        return _argmax_label(scores, model.labels)
+        # log prior - 0.5 * sum(log(2 pi v) + (x - m)^2 / v), expanded into a
+        # linear form over [x^2, x]: sum(-0.5/v * x^2 + m/v * x) + const.
+        mean, var = np.array(model.means), np.array(model.variances)
+        weights = np.hstack([-0.5 / var, mean / var])
+        bias = np.log(np.array(model.priors)) - 0.5 * (np.log(2.0 * np.pi * var) + mean * mean / var).sum(axis=1)
+        return _argmax_udf(weights, bias, model.labels, True)(features)
     raise ValueError(f"unknown model kind {model.kind!r}")
