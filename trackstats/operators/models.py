@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,13 +116,24 @@ def fit_gaussian_nb(train: DataFrame, features: Sequence[str], target: str, smoo
 
 
 def _partials(features: Sequence[str], target: str, labels: np.ndarray, weights: np.ndarray):
-    """Per-partition loss, gradient and Hessian sums of every class's logistic loss."""
+    """Per-partition loss, gradient and Hessian sums of every class's logistic loss.
+
+    For a batch ``x`` (rows by features, led by 1) and signs ``t`` (+1 for
+    the class, -1 otherwise) with margins ``m = t * (x . w)``: the loss is
+    ``sum log(1 + exp(-m))``, the gradient ``-sum t s x`` and the Hessian
+    ``sum s (1 - s) x x'`` with ``s = sigmoid(-m)``. The Hessian's upper
+    triangle for all classes is one product of the per-class weights with
+    the pairwise feature products.
+    """
     k, p = weights.shape
+    pairs = [(a, b) for a in range(p) for b in range(a, p)]
+    left = np.array([a for a, _ in pairs])
+    right = np.array([b for _, b in pairs])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         loss = np.zeros(k)
         grad = np.zeros((k, p))
-        hess = np.zeros((k, p, p))
+        hess = np.zeros((k, len(pairs)))
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -130,17 +142,14 @@ def _partials(features: Sequence[str], target: str, labels: np.ndarray, weights:
             t = np.where(y[:, None] == labels[None, :], 1.0, -1.0)
             margin = t * (x @ weights.T)
             loss += np.logaddexp(0.0, -margin).sum(axis=0)
-            s = 0.5 * (1.0 - np.tanh(0.5 * margin))  # sigmoid(-margin)
+            s = 0.5 * (1.0 - np.tanh(0.5 * margin))
             grad += (-(t * s)).T @ x
-            d = s * (1.0 - s)
-            for c in range(k):
-                hess[c] += (x * d[:, c : c + 1]).T @ x
+            hess += (s * (1.0 - s)).T @ (x[:, left] * x[:, right])
         cols = {"k": np.arange(k, dtype=np.int32), "loss": loss}
         for j in range(p):
             cols[f"g{j}"] = grad[:, j]
-        for a in range(p):
-            for b in range(a, p):
-                cols[f"h{a}_{b}"] = hess[:, a, b]
+        for i, (a, b) in enumerate(pairs):
+            cols[f"h{a}_{b}"] = hess[:, i]
         yield pd.DataFrame(cols)
 
     return run
@@ -167,7 +176,9 @@ def fit_logistic(
     per pass.
     """
     feats = list(features)
-    rows = train.select(*feats, target).where(F.col(target).isNotNull())
+    # Every Newton pass reads these rows; keep them in executor memory
+    # (spilling to disk) for the length of the fit.
+    rows = train.select(*feats, target).where(F.col(target).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     labels = np.array(
         sorted(int(r[0]) for r in rows.select(target).distinct().collect()), dtype=float
     )
@@ -213,6 +224,7 @@ def fit_logistic(
                 done[i] = True
         if done.all():
             break
+    rows.unpersist()
     return Model(
         LOGISTIC,
         feats,
