@@ -27,7 +27,8 @@ def metrics_from_cells(cells: DataFrame) -> DataFrame:
     """One row ``n, accuracy, mse`` from confusion cells; NULL metrics when empty."""
     n = F.sum("n")
     hits = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0)))
-    sq = F.sum(F.col("n") * (F.col("prediction") - F.col("label")).cast("double") ** 2)
+    diff = F.col("prediction").cast("double") - F.col("label").cast("double")
+    sq = F.sum(F.col("n") * diff * diff)
     total = F.coalesce(n, F.lit(0)).cast("bigint")
     return cells.agg(
         total.alias("n"),

@@ -86,13 +86,15 @@ def flight_avg_with_approx_distinct(spark: SparkSession, root: str, rsd: float =
 
 def flight_annotated(spark: SparkSession, root: str) -> DataFrame:
     """Each row with a same-country flag, a constant and arithmetic on the count."""
+    # try_ arithmetic turns a 64-bit overflow into NULL instead of failing the job.
     c = F.col(COUNT)
+    minus5 = F.try_subtract(c, F.lit(5))
     return load_flights(spark, root).select(
         DEST, ORIGIN, COUNT,
         (F.col(DEST) == F.col(ORIGIN)).alias("withinCountry"),
         F.lit(1).cast("int").alias("One"),
-        (c - 5).alias("count_minus_5"),
-        (((c - 5) * 200) - 6 < c).alias("grows"),
+        minus5.alias("count_minus_5"),
+        (F.try_subtract(F.try_multiply(minus5, F.lit(200)), F.lit(6)) < c).alias("grows"),
     )
 
 
