@@ -352,8 +352,13 @@ def correlation_rows(cat: dict[str, DataFrame]) -> DataFrame:
 
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson r for all ordered pairs of the 18 catalogue features (324 rows)."""
-    return stats.correlation_pairs(correlation_rows(load_catalogue(spark, root)), CORRELATION_FEATURES)
+    """Pearson r for all ordered pairs of the 18 catalogue features (324 rows).
+
+    The de-duplicated rows are stored once, since the correlation reads
+    them in two passes.
+    """
+    rows = materialize(spark, correlation_rows(load_catalogue(spark, root)), "correlation_rows")
+    return stats.correlation_pairs(rows, CORRELATION_FEATURES)
 
 
 def correlation_wide(spark: SparkSession, root: str) -> DataFrame:
