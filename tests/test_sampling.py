@@ -79,3 +79,14 @@ def test_layouts(spark, odd):
     plan = merged._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
     assert "Coalesce 2" in final and final.count("Exchange") == 1 and "RoundRobin" not in final
+
+
+@pytest.mark.parametrize("k", [0, 1, 57, 400, 999, 1000, 5000])
+def test_smallest_with_refinement_matches_sort(spark, k):
+    df = spark.range(1000).selectExpr("cast(id as string) as id")
+    hashed = ops.with_hash(df, 9, ["id"])
+    marked = ops.mark_smallest(hashed, "_h", ["id"], k, name="first", bits=2, max_ranked=10)
+    got = sorted(r.id for r in marked.where("first").collect())
+    want = sorted(r.id for r in hashed.orderBy("_h", "id").limit(k).collect())
+    assert got == want
+    assert marked.count() == 1000

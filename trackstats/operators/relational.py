@@ -20,9 +20,11 @@ def ordered_positions(
     once (range bounds come from a sample, so they must be fixed before
     rows are counted); each range is counted, the counts' running totals
     give each range its offset, and rows are numbered inside their range.
-    Only one count per range reaches the driver.
+    Only one count per range reaches the driver. Unless given, the number
+    of ranges follows the input's partition count (which grows with the
+    data) and is at least the session's shuffle partitions.
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     stored = materialize(spark, ranged, "ordered_positions")
     counts = sorted((r["_range"], r["count"]) for r in stored.groupBy("_range").count().collect())

@@ -56,30 +56,63 @@ def random_split(df: DataFrame, weights: Sequence[float], seed: int, keys: Seque
 
 
 def mark_smallest(
-    df: DataFrame, h: str, tiebreak: Sequence[str], k: int, name: str = "_first", bits: int = 12
+    df: DataFrame,
+    h: str,
+    tiebreak: Sequence[str],
+    k: int,
+    name: str = "_first",
+    bits: int = 12,
+    max_ranked: int = 1_000_000,
 ) -> DataFrame:
     """``df`` with a boolean column ``name``: whether the row is among the
     ``k`` smallest by ``(h, *tiebreak)``.
 
-    Only ``2**bits`` bucket counts reach the driver, and only the rows of the
-    one bucket that straddles ``k`` are ranked by a window.
+    Rows are counted per bucket of the top ``bits`` bits of ``h`` and the
+    bucket where the running count reaches ``k`` is found from those
+    counts. While that bucket holds more than ``max_ranked`` rows it is
+    split again by the next ``bits`` bits (one more counting pass over the
+    rows of that bucket only). Rows of lower buckets are taken, higher ones
+    not, and only the final straddling bucket is ranked by a window, so no
+    task sorts more than about ``max_ranked`` rows and only ``2 ** bits``
+    counts per level reach the driver. ``h`` values are spread uniformly
+    (a hash of distinct keys), which keeps buckets even.
     """
-    bucket = F.shiftright(F.col(h), HASH_BITS - bits)
-    counts = sorted((r[0], r[1]) for r in df.groupBy(bucket.alias("b")).count().collect())
-    below, cut, need = 0, None, 0
-    for b, n in counts:
-        if below + n >= k:
-            cut, need = b, k - below
+    prefix_bits, prefix, need = 0, 0, k
+    in_prefix = F.lit(True)
+    while True:
+        level = min(bits, HASH_BITS - prefix_bits)
+        shift = HASH_BITS - prefix_bits - level
+        sub = F.shiftright(F.col(h), shift) - F.lit(prefix << level)
+        counts = sorted(
+            (r[0], r[1]) for r in df.where(in_prefix).groupBy(sub.alias("b")).count().collect()
+        )
+        below, cut, size = 0, None, 0
+        for b, n in counts:
+            if below + n >= need:
+                cut, size = b, n
+                break
+            below += n
+        if cut is None:
+            # Fewer rows than asked for under this prefix: every row is among them.
+            return df.withColumn(name, F.lit(True) if prefix_bits == 0 else in_prefix | _below(h, prefix, prefix_bits))
+        need -= below
+        prefix, prefix_bits = (prefix << level) | cut, prefix_bits + level
+        in_prefix = F.shiftright(F.col(h), HASH_BITS - prefix_bits) == F.lit(prefix)
+        if size <= max_ranked or prefix_bits >= HASH_BITS:
             break
-        below += n
-    if cut is None:
-        return df.withColumn(name, F.lit(True))
-    plain = df.where(bucket != F.lit(cut)).withColumn(name, bucket < F.lit(cut))
-    order = Window.partitionBy(bucket).orderBy(F.col(h), *[F.col(c) for c in tiebreak])
-    ranked = df.where(bucket == F.lit(cut)).withColumn(name, F.row_number().over(order) <= F.lit(need))
+    order = Window.partitionBy(F.shiftright(F.col(h), HASH_BITS - prefix_bits)).orderBy(
+        F.col(h), *[F.col(c) for c in tiebreak]
+    )
+    plain = df.where(~in_prefix).withColumn(name, _below(h, prefix, prefix_bits))
+    ranked = df.where(in_prefix).withColumn(name, F.row_number().over(order) <= F.lit(need))
     return plain.unionByName(ranked)
 
 
+def _below(h: str, prefix: int, prefix_bits: int) -> Column:
+    """Whether ``h`` lies in a bucket before ``prefix`` at ``prefix_bits`` bits."""
+    return F.shiftright(F.col(h), HASH_BITS - prefix_bits) < F.lit(prefix)
+
+
 def sample_n(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
     """Exactly ``n`` rows (all if fewer): those with the smallest ``(h, key)``."""
     hashed = with_hash(df, seed, [key])

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -38,9 +41,9 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``cols``, over rows complete in all of them.
 
     Rows with a NULL or NaN in any column are dropped first (listwise). Two
-    aggregations over those rows: the first gives the count and column
-    means, the second the sums of products of the centred columns for every
-    pair (plain sums, combined map-side, so each task sends one partial row).
+    passes over those rows: the first aggregation gives the count, column
+    means and constant columns; the second sums the products of the centred
+    columns for every pair (one small matrix per task, summed by Spark).
     Centring before multiplying keeps large-valued columns such as
     durations and follower counts free of cancellation. r is NULL when a
     column is constant (its minimum equals its maximum) or fewer than two
@@ -57,16 +60,7 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ).first()
     n, means = first["n"], [first[f"m{i}"] for i in range(len(cols))]
     constant = {i for i in range(len(cols)) if first[f"k{i}"]}
-    if n < 2:
-        sums = {}
-    else:
-        centred = [F.col(c) - F.lit(m) for c, m in zip(cols, means)]
-        aggs = [
-            F.sum(centred[i] * centred[j]).alias(f"s{i}_{j}")
-            for i in range(len(cols))
-            for j in range(i, len(cols))
-        ]
-        sums = complete.agg(*aggs).first().asDict()
+    sums = {} if n < 2 else _centred_products(complete, cols, means)
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
@@ -75,6 +69,30 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "feature_a string, feature_b string, r double")
 
 
+def _centred_products(df: DataFrame, cols: list[str], means: list[float]) -> dict:
+    """``s{i}_{j}``: the sum over rows of ``(x_i - mean_i) * (x_j - mean_j)``, for i <= j.
+
+    Each task forms its rows' centred cross-product matrix with one NumPy
+    product per Arrow batch and emits its upper triangle as ``(pair, value)``
+    rows; Spark sums them per pair. The means are data, not code, so the
+    aggregation's generated code is the same for every call.
+    """
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    upper = (np.array([i for i, _ in pairs]), np.array([j for _, j in pairs]))
+    mu = np.asarray(means, dtype=float)
+
+    def products(batches):
+        total = np.zeros((len(cols), len(cols)))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float) - mu
+            total += x.T @ x
+        yield pd.DataFrame({"pair": np.arange(len(pairs), dtype=np.int32), "value": total[upper]})
+
+    partial = df.select(*cols).mapInPandas(products, "pair int, value double")
+    sums = partial.groupBy("pair").agg(F.sum("value").alias("value")).collect()
+    return {f"s{pairs[r['pair']][0]}_{pairs[r['pair']][1]}": r["value"] for r in sums}
+
+
 def _pearson(sums: dict, i: int, j: int) -> float | None:
     a, b = min(i, j), max(i, j)
     saa, sbb = sums.get(f"s{a}_{a}"), sums.get(f"s{b}_{b}")
