@@ -19,6 +19,7 @@ CASES = [
     (flights.flight_route_count, flights.FLIGHT_ROUTE_COUNT_DUCKDB),
     (flights.flight_avg_with_distinct, flights.FLIGHT_AVG_WITH_DISTINCT_DUCKDB),
     (flights.flight_annotated, flights.FLIGHT_ANNOTATED_DUCKDB),
+    (flights.flight_column_operations, flights.FLIGHT_COLUMN_OPERATIONS_DUCKDB),
     (flights.flight_small_routes, flights.FLIGHT_SMALL_ROUTES_DUCKDB),
     (flights.flight_smallest_routes, flights.FLIGHT_SMALLEST_ROUTES_DUCKDB),
     (flights.flight_routes_sorted, flights.FLIGHT_ROUTES_SORTED_DUCKDB),

@@ -98,6 +98,21 @@ def flight_annotated(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def flight_column_operations(spark: SparkSession, root: str) -> DataFrame:
+    """Column handling on the flight rows: rename, derive, quoted names, cast, drop.
+
+    The destination is renamed to ``dest``; the origin is copied into a
+    column whose name holds spaces and a dash, selected again through a
+    backtick-quoted SQL expression under another spaced name; the count is
+    narrowed to a 32-bit float; and the original origin column is dropped.
+    """
+    flights = load_flights(spark, root).withColumnsRenamed({DEST: "dest"})
+    derived = flights.withColumns({"This Long Column-Name": F.col(ORIGIN), "count2": F.col(COUNT).cast("float")})
+    return derived.selectExpr(
+        "dest", "`This Long Column-Name`", "`This Long Column-Name` AS `new col`", "count", "count2", ORIGIN
+    ).drop(ORIGIN)
+
+
 def flight_small_routes(spark: SparkSession, root: str) -> DataFrame:
     """Rows with fewer than two flights from outside the home country (two chained filters)."""
     return load_flights(spark, root).where(F.col(COUNT) < 2).where(F.col(ORIGIN) != HOME_COUNTRY)
@@ -184,5 +199,10 @@ SELECT row_number() OVER (ORDER BY count DESC NULLS LAST, DEST_COUNTRY_NAME ASC
        DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, count
 FROM flight_counts
 """
+FLIGHT_COLUMN_OPERATIONS_DUCKDB = """
+SELECT DEST_COUNTRY_NAME AS dest, ORIGIN_COUNTRY_NAME AS "This Long Column-Name",
+       ORIGIN_COUNTRY_NAME AS "new col", count, CAST(count AS FLOAT) AS count2
+FROM flight_counts
+"""
 CSV_SINK_DUCKDB = "SELECT * FROM flight_counts"
 JSON_SINK_DUCKDB = FLIGHT_DESTINATION_TOTALS_DUCKDB
