@@ -44,8 +44,9 @@ def flight_top_destinations(spark: SparkSession, root: str, k: int = 5) -> DataF
     """The five destinations with the most flights, also written as JSON lines."""
     order = [F.col("destination_total").desc_nulls_last(), F.col(DEST).asc()]
     top = top_k(destination_totals(load_flights(spark, root)), order, k)
-    write_json(top, output_path(spark, "top_destinations_json"))
-    return top
+    path = output_path(spark, "top_destinations_json")
+    write_json(top, path)
+    return read_json(spark, path, top.schema)
 
 
 def flight_distinct_routes(spark: SparkSession, root: str) -> DataFrame:
