@@ -179,9 +179,8 @@ def fit_logistic(
     # Every Newton pass reads these rows; keep them in executor memory
     # (spilling to disk) for the length of the fit.
     rows = train.select(*feats, target).where(F.col(target).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = np.array(
-        sorted(int(r[0]) for r in rows.select(target).distinct().collect()), dtype=float
-    )
+    counts = sorted((int(r[0]), r[1]) for r in rows.groupBy(target).count().collect())
+    labels = np.array([c[0] for c in counts], dtype=float)
     k, p = len(labels), len(feats) + 1
     hcols = [f"h{a}_{b}" for a in range(p) for b in range(a, p)]
     schema = "k int, loss double, " + ", ".join(f"g{j} double" for j in range(p)) + ", " + ", ".join(
@@ -202,7 +201,12 @@ def fit_logistic(
         obj = 0.5 * (w * w).sum(axis=1) + c * loss
         return obj, w + c * grad, np.eye(p)[None, :, :] + c * hess
 
+    # Start each class at its log-odds with zero slopes: a rare class's
+    # intercept sits far below zero, where Newton steps from the origin
+    # creep about one unit per pass.
+    n = np.array([c[1] for c in counts], dtype=float)
     w = np.zeros((k, p))
+    w[:, 0] = np.clip(np.log(np.maximum(n, 0.5) / np.maximum(n.sum() - n, 0.5)), -30.0, 30.0)
     base_w, base_obj = w.copy(), np.full(k, np.inf)
     direction, step = np.zeros((k, p)), np.ones(k)
     done = np.zeros(k, dtype=bool)
