@@ -16,9 +16,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+DECLARED = {**schemas.CATALOGUE, "song_export": schemas.SONG_EXPORT, "flight_counts": schemas.FLIGHT_COUNTS}
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the folder."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one table of the folder.
+
+    The project's own tables are read with their declared schemas, which
+    skips the footer-reading job that schema inference would run for each
+    table (narrower stored integer types widen to the declared longs).
+    """
+    reader = spark.read
+    if name in DECLARED:
+        reader = reader.schema(DECLARED[name])
+    return reader.parquet(table_path(root, name))
 
 
 def load_catalogue(spark: SparkSession, root: str) -> dict[str, DataFrame]:
