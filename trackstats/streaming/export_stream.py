@@ -78,12 +78,21 @@ def update_band_counts(spark: SparkSession, source: str, counts: str, checkpoint
         .start()
     )
     query.awaitTermination()
-    return latest_shares(spark, counts)
+    ran = [p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+    return latest_shares(spark, counts, max(ran) if ran else None)
 
 
-def latest_shares(spark: SparkSession, counts: str) -> DataFrame:
-    """Percentages per band from the newest stored counts."""
-    stored = spark.read.schema("rank string, max_value string, count bigint, batch long").parquet(counts)
-    newest = stored.agg(F.max("batch")).first()[0]
-    current = stored.where(F.col("batch") == F.lit(newest)).drop("batch")
+_COUNTS_SCHEMA = "rank string, max_value string, count bigint"
+
+
+def latest_shares(spark: SparkSession, counts: str, batch: int | None = None) -> DataFrame:
+    """Percentages per band from the stored counts of ``batch``, or of the newest batch.
+
+    Every batch stores the complete counts, so the newest batch is the
+    whole answer; when its id is known only that folder is read.
+    """
+    if batch is None:
+        stored = spark.read.schema(_COUNTS_SCHEMA + ", batch long").parquet(counts)
+        batch = stored.agg(F.max("batch")).first()[0]
+    current = spark.read.schema(_COUNTS_SCHEMA).parquet(f"{counts}/batch={batch:012d}")
     return pop.shares_from_counts(current)
