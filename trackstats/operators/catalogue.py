@@ -5,12 +5,13 @@ link: bridges are many-to-many, may repeat rows and may point at missing
 parents, and nothing is de-duplicated. All joins are left outer joins from
 ``tracks``; an orphan link keeps its row with NULL details.
 
-The joins are arranged so each shuffle is keyed once: album links are
-resolved against ``albums`` on the album id, artist links against
-``artists`` (and the artists' genre links) on the artist id, and both link
-sets then join the tracks on the track id. The artist-keyed and album-keyed
-joins are salted for hot keys (the compilation artist), see
-:mod:`trackstats.operators.joins`.
+The joins are grouped by key: album links are resolved against ``albums``
+on the album id, artist links against ``artists`` (already joined to their
+genre links, both keyed by artist id) on the artist id, and both link sets
+then join the tracks on the track id, where the output of one join is
+already partitioned for the next. Every join on a bridge column salts the
+keys that are hot in that column (the compilation artist, a track repeated
+in a bridge), see :mod:`trackstats.operators.joins`.
 """
 
 from __future__ import annotations
@@ -114,7 +115,8 @@ def flatten(
         tracks = tracks.join(feats, F.col("audio_feature_id") == F.col("_feature_id"), "left").drop("_feature_id")
     tracks = tracks.drop("audio_feature_id")
 
-    # One heavy-hitter pass per bridge finds its hot keys on both columns.
+    # One row count per bridge, and for a large bridge one heavy-hitter pass,
+    # find the hot keys of both its columns.
     album_hot = hot_keys_of(cat["r_albums_tracks"], ["track_id", "album_id"], hot_share, hot_rows)
     artist_hot = hot_keys_of(cat["r_track_artist"], ["track_id", "artist_id"], hot_share, hot_rows)
     albums = album_links(cat, album_details, album_hot)

@@ -7,8 +7,9 @@ engine with ``md5`` can reproduce them.
 
 Taking the ``k`` rows with the smallest ``h`` does not need a global sort:
 rows are counted per hash bucket (the top bits of ``h``), the bucket where
-the running count crosses ``k`` is found from those few counts, rows below
-it are taken whole and only that one bucket is ranked.
+the running count crosses ``k`` is found from those few counts (and split
+by further bits while it is too large for one task), rows below it are
+taken whole and only that one bucket is ranked.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int, keys: Sequence[Co
     return df.where(seeded_hash(seed, *keys) < F.lit(threshold))
 
 
-def split_index(df: DataFrame, weights: Sequence[float], seed: int, keys: Sequence[Column | str]) -> Column:
+def split_index(weights: Sequence[float], seed: int, keys: Sequence[Column | str]) -> Column:
     """Index of the weighted part each row falls in: the first part whose
     cumulative normalised weight exceeds ``u = h / 16**15``."""
     total = float(sum(weights))
@@ -51,7 +52,7 @@ def split_index(df: DataFrame, weights: Sequence[float], seed: int, keys: Sequen
 
 def random_split(df: DataFrame, weights: Sequence[float], seed: int, keys: Sequence[Column | str]) -> list[DataFrame]:
     """Disjoint, exhaustive weighted parts of ``df``."""
-    idx = split_index(df, weights, seed, keys)
+    idx = split_index(weights, seed, keys)
     return [df.where(idx == F.lit(i)) for i in range(len(weights))]
 
 

@@ -19,7 +19,7 @@ def sample_fraction(spark: SparkSession, root: str, fraction: float = 0.5) -> Da
 def random_split(spark: SparkSession, root: str) -> DataFrame:
     """Each track's part in a four-way equal split by a seeded hash."""
     tracks = load_table(spark, root, "tracks")
-    part = sampling.split_index(tracks, [0.25, 0.25, 0.25, 0.25], SEED, ["id"])
+    part = sampling.split_index([0.25, 0.25, 0.25, 0.25], SEED, ["id"])
     return tracks.select("id", part.cast("int").alias("part"))
 
 
