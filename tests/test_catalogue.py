@@ -83,3 +83,13 @@ def test_lenient_number_parsing(spark):
     got = [(r[0], r[1]) for r in df.select(text_to_long("s"), text_to_double("s")).collect()]
     assert [g[0] for g in got] == [12, 7, None, None, 3000000000, None, -1, None, None, None, None, None, None]
     assert [g[1] for g in got] == [12.7, 7.0, 100.0, None, 3e9, 1e20, -1.0, None, None, None, None, 1.2e-05, None]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_track_multiplicity_counts_flat_rows(spark, request, folder):
+    from trackstats.operators.catalogue import flatten, track_multiplicity
+
+    cat = load_catalogue(spark, request.getfixturevalue(folder))
+    want = {r["id"]: r["count"] for r in flatten(cat).groupBy("id").count().collect()}
+    got = {r["id"]: r["rows"] for r in track_multiplicity(cat).collect()}
+    assert got == want

@@ -126,3 +126,55 @@ def flatten(
     out = skew_join(out, artists, "id", "_credit_track", "left", artist_hot["track_id"], skewed="right")
     out = out.drop("_credit_track")
     return out.select(*[c for c in FLAT_COLUMNS if c in out.columns])
+
+
+def track_multiplicity(cat: dict[str, DataFrame], hot_share: float = 0.01, hot_rows: int = 1_000_000) -> DataFrame:
+    """``(id, rows)``: how many rows each track has in the flat table.
+
+    A track's rows are its album links (at least one) times the sum, over
+    its artist links, of the matched artist's genre links (at least one per
+    link; an orphan link counts once), at least one. Every factor comes
+    from a bridge grouped by its key first, so copies and hot keys collapse
+    map-side, and no fan-out row is ever produced: jobs whose values are
+    all per track weight each track by ``rows`` instead of joining out the
+    product.
+    """
+    album_counts = album_link_counts(cat)
+    genre_counts = cat["r_artist_genre"].groupBy(F.col("artist_id").alias("_g_artist")).agg(
+        F.count(F.lit(1)).alias("_genres")
+    )
+    artist_weight = (
+        cat["artists"]
+        .select(F.col("id").alias("_w_artist"))
+        .join(genre_counts, F.col("_w_artist") == F.col("_g_artist"), "left")
+        .groupBy("_w_artist")
+        .agg(F.sum(F.greatest(F.coalesce("_genres", F.lit(0)), F.lit(1))).alias("_weight"))
+    )
+    links = credit_links(cat)
+    hot = hot_keys_of(links, ["_l_artist"], hot_share, hot_rows)["_l_artist"]
+    weighted = skew_join(links, artist_weight, "_l_artist", "_w_artist", "left", hot)
+    artist_rows = weighted.groupBy("_l_track").agg(
+        F.sum(F.col("_copies") * F.coalesce("_weight", F.lit(1))).alias("_artists")
+    )
+    tracks = cat["tracks"].select("id")
+    out = tracks.join(album_counts, F.col("id") == F.col("_a_track"), "left").join(
+        artist_rows, F.col("id") == F.col("_l_track"), "left"
+    )
+    rows = F.greatest(F.coalesce("_albums", F.lit(0)), F.lit(1)) * F.greatest(
+        F.coalesce("_artists", F.lit(0)), F.lit(1)
+    )
+    return out.select("id", rows.cast("bigint").alias("rows"))
+
+
+def album_link_counts(cat: dict[str, DataFrame]) -> DataFrame:
+    """``(_a_track, _albums)``: album links per track, repeated links included."""
+    return cat["r_albums_tracks"].groupBy(F.col("track_id").alias("_a_track")).agg(
+        F.count(F.lit(1)).alias("_albums")
+    )
+
+
+def credit_links(cat: dict[str, DataFrame]) -> DataFrame:
+    """``(_l_track, _l_artist, _copies)``: distinct track-artist links with their repeat count."""
+    return cat["r_track_artist"].groupBy(
+        F.col("track_id").alias("_l_track"), F.col("artist_id").alias("_l_artist")
+    ).agg(F.count(F.lit(1)).alias("_copies"))

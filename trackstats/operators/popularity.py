@@ -36,6 +36,11 @@ def artist_summary(rows: DataFrame) -> DataFrame:
         F.avg("popularity").alias("avg_song_popularity"),
         F.avg("artist_popularity").alias("artist_popularity"),
     )
+    return with_summary_line(means)
+
+
+def with_summary_line(means: DataFrame) -> DataFrame:
+    """Append ``result``: the name and both means as one line of text."""
     return means.withColumn(
         "result",
         F.concat(
