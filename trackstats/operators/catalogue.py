@@ -178,3 +178,42 @@ def credit_links(cat: dict[str, DataFrame]) -> DataFrame:
     return cat["r_track_artist"].groupBy(
         F.col("track_id").alias("_l_track"), F.col("artist_id").alias("_l_artist")
     ).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def distinct_track_rows(
+    cat: dict[str, DataFrame],
+    track_columns: tuple[str, ...],
+    album_columns: tuple[str, ...],
+    artist_columns: tuple[str, ...],
+    hot_share: float = 0.01,
+    hot_rows: int = 1_000_000,
+) -> DataFrame:
+    """Distinct flat rows over track id plus the given track, album and artist columns.
+
+    The flat table's rows for one track are its album links times its
+    artist links (times genre links, which add no column here). Once
+    reduced to distinct values, that product is the product of the
+    distinct album values and the distinct artist values of the track, so
+    each side is de-duplicated per track before the two meet: the product
+    is only formed from distinct values and needs no distinct of its own.
+    An orphan or missing link gives NULL values, as in the flat table.
+    Track columns may name audio-feature columns (``FEATURE_MEASURES`` or
+    ``FEATURE_INTEGERS``); ``tracks`` ids are unique, so the result has no
+    repeated rows.
+    """
+    own = [c for c in track_columns if c not in FEATURE_MEASURES + FEATURE_INTEGERS]
+    feats = [c for c in track_columns if c in FEATURE_MEASURES + FEATURE_INTEGERS]
+    tracks = cat["tracks"].select("id", "audio_feature_id", *own)
+    if feats:
+        features = cat["audio_features"].select(F.col("id").alias("_feature_id"), *feats)
+        tracks = tracks.join(features, F.col("audio_feature_id") == F.col("_feature_id"), "left")
+    tracks = tracks.select("id", *track_columns)
+
+    album_hot = hot_keys_of(cat["r_albums_tracks"], ["album_id"], hot_share, hot_rows)
+    albums = album_links(cat, True, album_hot).select("_link_track", *album_columns).distinct()
+    artist_hot = hot_keys_of(cat["r_track_artist"], ["artist_id"], hot_share, hot_rows)
+    artists = artist_links(cat, artist_hot, genres=False).select("_credit_track", *artist_columns).distinct()
+
+    out = tracks.join(albums, F.col("id") == F.col("_link_track"), "left").drop("_link_track")
+    out = out.join(artists, F.col("id") == F.col("_credit_track"), "left").drop("_credit_track")
+    return out.select("id", *track_columns, *album_columns, *artist_columns)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trackstats.functions.expressions import round_clip, seeded_hash
 from trackstats.functions.parsing import double_or_null, text_to_double, text_to_long
 from trackstats.operators import evaluation, models, sampling, stats
-from trackstats.operators.catalogue import flatten
+from trackstats.operators.catalogue import distinct_track_rows
 from trackstats.operators.model_store import load_model, save_model
 from trackstats.plans import duckdb_text as _d
 from trackstats.plans.catalogue import FLATTEN_DUCKDB
@@ -59,16 +59,22 @@ def models_root(spark: SparkSession) -> str:
 def extract_rows(cat: dict[str, DataFrame]) -> DataFrame:
     """Distinct complete training rows from the catalogue joins.
 
-    The genre links only repeat rows that the distinct removes again, so
-    they are not joined.
+    Distinct rows of the flat table over these columns are built from the
+    distinct album and artist values per track (see
+    :func:`~trackstats.operators.catalogue.distinct_track_rows`), then rows
+    with a missing value are dropped.
     """
-    flat = flatten(cat, genres=False)
-    rows = flat.select(
+    rows = distinct_track_rows(
+        cat,
+        ("acousticness", "energy", "loudness", "instrumentalness", "popularity"),
+        ("album_popularity",),
+        ("artist_popularity",),
+    ).select(
         "id", "acousticness", "energy", "loudness", "instrumentalness",
         F.col("album_popularity").cast("double").alias("album_popularity"),
         "artist_popularity", "popularity",
     )
-    return rows.distinct().na.drop(subset=[c for c in rows.columns if c != "id"])
+    return rows.na.drop(subset=[c for c in rows.columns if c != "id"])
 
 
 def training_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -344,11 +350,12 @@ def evaluation_report(spark: SparkSession, root: str) -> DataFrame:
 def correlation_rows(cat: dict[str, DataFrame]) -> DataFrame:
     """Distinct (track id + 18 features) rows of the catalogue joins, id dropped.
 
-    Genre links only repeat rows that the distinct removes, so they are
-    not joined. Incomplete rows are dropped by the correlation itself.
+    Built from the distinct album and artist values per track; incomplete
+    rows are dropped by the correlation itself.
     """
-    flat = flatten(cat, genres=False)
-    return flat.select("id", *CORRELATION_FEATURES).distinct().drop("id")
+    track_cols = tuple(c for c in CORRELATION_FEATURES if c not in ("followers", "album_popularity", "artist_popularity"))
+    rows = distinct_track_rows(cat, track_cols, ("album_popularity",), ("followers", "artist_popularity"))
+    return rows.select(*CORRELATION_FEATURES)
 
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
