@@ -64,13 +64,16 @@ class _Reader(DataSourceReader):
         self.path = options["path"]
         self.table = options["table"]
         self.ranges = int(options.get("partitions", "8"))
+        self.rows_per_range = int(options.get("rowsPerRange", "1000000"))
 
     def partitions(self):
         with _connect(self.path) as con:
             low, high = con.execute(f'SELECT min(rowid), max(rowid) FROM "{self.table}"').fetchone()
         if low is None:
             return [_Range(0, 0)]
-        width = max(1, -(-(high - low + 1) // self.ranges))
+        span = high - low + 1
+        ranges = max(self.ranges, -(-span // self.rows_per_range))
+        width = max(1, -(-span // ranges))
         return [_Range(a, min(a + width, high + 1)) for a in range(low, high + 1, width)]
 
     def read(self, partition: _Range) -> Iterator[pa.RecordBatch]:
@@ -112,8 +115,15 @@ class SQLiteSource(DataSource):
         return _Reader(schema, self.options)
 
 
-def read_table(spark: SparkSession, path: str, table: str, schema: StructType, partitions: int = 8) -> DataFrame:
-    """One SQLite table with the declared schema, read in ``partitions`` rowid ranges.
+def read_table(
+    spark: SparkSession, path: str, table: str, schema: StructType, partitions: int = 8,
+    rows_per_range: int = 1_000_000,
+) -> DataFrame:
+    """One SQLite table with the declared schema, read in rowid ranges.
+
+    There are at least ``partitions`` ranges, and more when the rowid span
+    exceeds ``rows_per_range`` per range, so a large table still gives
+    tasks of bounded size.
 
     String columns are fetched as bytes and decoded with invalid UTF-8
     dropped; long and double columns take SQLite's numbers as they are and
@@ -132,6 +142,7 @@ def read_table(spark: SparkSession, path: str, table: str, schema: StructType, p
         .option("path", path)
         .option("table", table)
         .option("partitions", str(partitions))
+        .option("rowsPerRange", str(rows_per_range))
         .load()
     )
     return raw.select(

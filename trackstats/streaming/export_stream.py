@@ -31,15 +31,18 @@ def export_stream(spark: SparkSession, source: str, max_files: int | None = None
     return spark.readStream.schema(schemas.SONG_EXPORT).options(**options).csv(source)
 
 
-def ingest_export(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
+def ingest_export(
+    spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = 1000
+) -> DataFrame:
     """Append the export files that arrived since the last run to the Parquet table.
 
     The file sink commits each micro-batch in its own log, and the
     checkpoint records which source files each batch read, so a restart
-    neither loses nor repeats a file. Returns the table's rows.
+    neither loses nor repeats a file. A backlog is read at most
+    ``max_files`` files per micro-batch. Returns the table's rows.
     """
     query = (
-        export_stream(spark, source)
+        export_stream(spark, source, max_files)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -57,7 +60,9 @@ def band_counts_stream(rows: DataFrame) -> DataFrame:
     return labelled.groupBy("rank", "max_value").count()
 
 
-def update_band_counts(spark: SparkSession, source: str, counts: str, checkpoint: str) -> DataFrame:
+def update_band_counts(
+    spark: SparkSession, source: str, counts: str, checkpoint: str, max_files: int | None = 1000
+) -> DataFrame:
     """Fold newly arrived export files into the stored band counts.
 
     The grouped counts are kept in the streaming state store (one entry per
@@ -70,7 +75,7 @@ def update_band_counts(spark: SparkSession, source: str, counts: str, checkpoint
         batch.write.mode("overwrite").parquet(f"{counts}/batch={batch_id:012d}")
 
     query = (
-        band_counts_stream(export_stream(spark, source))
+        band_counts_stream(export_stream(spark, source, max_files))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(store)
