@@ -64,3 +64,19 @@ def test_positions_survive_many_ranges(spark, odd):
     order = [F.col("count").desc_nulls_last(), F.col("DEST_COUNTRY_NAME"), F.col("ORIGIN_COUNTRY_NAME")]
     pos = sorted(r.pos for r in ordered_positions(spark, df, order, partitions=7).collect())
     assert pos == list(range(1, df.count() + 1))
+
+
+def test_positions_spread_a_large_group_of_copies(spark):
+    from pyspark.sql import functions as F
+
+    from trackstats.operators.relational import ordered_positions
+
+    # Made-up rows: one row repeated 600 times among 60 distinct others.
+    rows = [("Hot", "Home", 5)] * 600 + [(f"D{i}", "Home", i) for i in range(60)]
+    df = spark.createDataFrame(rows, "DEST_COUNTRY_NAME string, ORIGIN_COUNTRY_NAME string, count long")
+    out = ordered_positions(spark, df, [F.col("count").desc(), F.col("DEST_COUNTRY_NAME")], partitions=6)
+    got = sorted((r["pos"], r["count"], r["DEST_COUNTRY_NAME"]) for r in out.collect())
+    assert [g[0] for g in got] == list(range(1, 661))
+    hot = [g[0] for g in got if g[2] == "Hot"]
+    assert hot == list(range(hot[0], hot[0] + 600))
+    assert [g[1] for g in got] == sorted([g[1] for g in got], reverse=True)

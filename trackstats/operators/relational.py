@@ -25,7 +25,13 @@ def ordered_positions(
     data) and is at least the session's shuffle partitions.
     """
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # Rows with equal keys are interchangeable; a positional tiebreak lets a
+    # large group of them (copies of one row, say) spread over several
+    # ranges instead of landing in one task. It is stored with the rows,
+    # so recounting or renumbering sees the same order.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    full_order = [*order, F.col("_tie")]
+    ranged = tied.repartitionByRange(n, *full_order).withColumn("_range", F.spark_partition_id())
     stored = materialize(spark, ranged, "ordered_positions")
     counts = sorted((r["_range"], r["count"]) for r in stored.groupBy("_range").count().collect())
     offsets, running = [], 0
@@ -33,11 +39,11 @@ def ordered_positions(
         offsets.append((part, running))
         running += count
     offset_table = spark.createDataFrame(offsets or [(0, 0)], "_range int, _offset long")
-    within = Window.partitionBy("_range").orderBy(*order)
+    within = Window.partitionBy("_range").orderBy(*full_order)
     numbered = stored.join(F.broadcast(offset_table), "_range").withColumn(
         name, F.col("_offset") + F.row_number().over(within)
     )
-    return numbered.drop("_range", "_offset")
+    return numbered.drop("_range", "_offset", "_tie")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str | None = None) -> DataFrame:
