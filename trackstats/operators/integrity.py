@@ -52,7 +52,12 @@ def foreign_key_orphans(cat: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"))
         )
         parents = cat[parent].select(F.col("id").alias("_parent_id"))
-        orphans = values.join(parents, F.col("value") == F.col("_parent_id"), "left_anti")
+        # ``n > 0`` always holds; naming the count keeps Catalyst from moving
+        # the anti join below the aggregation, so the join sees one row per
+        # distinct value rather than every child row of a hot value.
+        orphans = values.join(
+            parents, (F.col("value") == F.col("_parent_id")) & (F.col("n") > 0), "left_anti"
+        )
         frames.append(
             orphans.select(
                 F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), "value", "n"
