@@ -153,3 +153,18 @@ def test_round_and_clip(spark):
 
     df = spark.createDataFrame([(-3.2,), (0.5,), (1.5,), (2.5,), (100.6,), (None,)], "x double")
     assert [r[0] for r in df.select(round_clip(F.col("x"))).collect()] == [0, 0, 2, 2, 100, None]
+
+
+def test_command_entry_runs_every_option(spark, tiny):
+    from trackstats import cli
+    from trackstats.sources.tables import load_songs
+
+    songs = load_songs(spark, tiny)
+    for option in (1, 2, 3, 4):
+        forms = cli.run_option(spark, option, songs, tiny)
+        assert set(forms) == {"dataframe", "sql"}
+        a, b = (sorted(map(tuple, forms[f].collect()), key=repr) for f in ("dataframe", "sql"))
+        if option in (1, 2):
+            assert a == b
+    with pytest.raises(ValueError):
+        cli.run_option(spark, 5, songs, tiny)
