@@ -46,6 +46,7 @@ def test_cascade_adds_no_orphan(spark, odd):
 
 
 def test_planted_key_faults_are_found(spark):
+    # Made-up catalogue rows with a repeated id, a NULL id and orphan genre references.
     cat = {t: spark.createDataFrame([], schemas.CATALOGUE[t]) for t in schemas.CATALOGUE_TABLES}
     cat["genres"] = spark.createDataFrame([("pop",), ("pop",), (None,), ("rock",)], "id string")
     cat["r_artist_genre"] = spark.createDataFrame(
