@@ -13,9 +13,11 @@ executor can read; ingest it once and work from the Parquet copy.
 from __future__ import annotations
 
 import sqlite3
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -129,6 +131,9 @@ def read_table(
     dropped; long and double columns take SQLite's numbers as they are and
     turn text that is not a number into NULL.
     """
+    # Ship this module's classes with the source itself, so Python workers
+    # need not be able to import this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(SQLiteSource)
     raw_schema = StructType(
         [
