@@ -12,17 +12,24 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from trackstats import schemas
 from trackstats.operators import cleaning, integrity
 from trackstats.operators.catalogue import flatten
-from trackstats.sources.files import write_csv
+from trackstats.sources.files import read_csv, write_csv
 from trackstats.sources.tables import load_catalogue, load_table
 from trackstats.sources.versions import commit_tables, row_counts
-from trackstats.sources.workspace import materialize, output_path
+from trackstats.sources.workspace import output_path
 
 
 def flatten_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """The flat songs table, stored once and also written as a CSV folder."""
-    flat = materialize(spark, flatten(load_catalogue(spark, root)), "songs_flat")
-    write_csv(flat, output_path(spark, "songs_flat_csv"))
-    return flat
+    """The flat songs table, written as a CSV folder (replacing it) and read back.
+
+    The CSV round trip is exact: quoting keeps commas, quotes and newlines,
+    quoted empty text stays empty and unquoted empty fields are NULL, and
+    the declared schema restores the types, so the product of the joins is
+    computed and written once.
+    """
+    flat = flatten(load_catalogue(spark, root))
+    path = output_path(spark, "songs_flat_csv")
+    write_csv(flat, path)
+    return read_csv(spark, path, flat.schema, keep_empty=True)
 
 
 def catalogue_summary_counts(spark: SparkSession, root: str) -> DataFrame:
