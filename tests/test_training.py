@@ -168,3 +168,13 @@ def test_command_entry_runs_every_option(spark, tiny):
             assert a == b
     with pytest.raises(ValueError):
         cli.run_option(spark, 5, songs, tiny)
+
+
+def test_compare_metrics_follow_from_predictions(spark, tiny):
+    pred = training.predict(spark, tiny).toPandas()
+    metrics = {r.model: r for r in training.train_and_compare(spark, tiny).collect()}
+    for name, rows in pred.groupby("model"):
+        m = metrics[name]
+        assert m.n_test == len(rows)
+        assert m.accuracy == pytest.approx((rows.prediction == rows.popularity).mean())
+        assert m.mse == pytest.approx(((rows.prediction - rows.popularity) ** 2).mean())

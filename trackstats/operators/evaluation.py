@@ -58,6 +58,11 @@ def write_report(spark: SparkSession, name: str, cells: DataFrame) -> DataFrame:
     ``matrix`` CSV whose rows and columns are named by real label values.
     """
     got = [(int(r["label"]), int(r["prediction"]), int(r["n"])) for r in cells.collect()]
+    return write_report_cells(spark, name, got)
+
+
+def write_report_cells(spark: SparkSession, name: str, got: list[tuple[int, int, int]]) -> DataFrame:
+    """:func:`write_report` from confusion cells already read: ``(label, prediction, n)``."""
     n = sum(c[2] for c in got)
     hits = sum(c[2] for c in got if c[0] == c[1])
     sq = sum(c[2] * float(c[1] - c[0]) ** 2 for c in got)

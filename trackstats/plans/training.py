@@ -198,11 +198,23 @@ def train_and_compare(spark: SparkSession, root: str) -> DataFrame:
     """
     scaled, fitted = fit_all(spark, root)
     test = scaled.where(F.col("part") == "test")
-    frames = []
     for name, m in fitted.items():
         save_model(spark, m, models_root(spark), name, source=root)
-        cells = evaluation.confusion_cells(score(test, m, name), TARGET, "prediction")
-        frames.append(evaluation.write_report(spark, name, cells))
+    # One job scores the test rows with all three models; the confusion
+    # cells (bounded by the label domain) are read once and split by model.
+    scored = reduce(DataFrame.unionByName, [score(test, m, name) for name, m in fitted.items()])
+    cells = (
+        scored.where(F.col(TARGET).isNotNull() & F.col("prediction").isNotNull())
+        .groupBy("model", TARGET, "prediction")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    frames = [
+        evaluation.write_report_cells(
+            spark, name, [(int(r[TARGET]), int(r["prediction"]), int(r["n"])) for r in cells if r["model"] == name]
+        )
+        for name in fitted
+    ]
     metrics = reduce(DataFrame.unionByName, frames)
     return metrics.select("model", F.col("n").alias("n_test"), "accuracy", "mse")
 
