@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pytest
 
 from trackstats.operators.joins import hot_keys, skew_join
+from tests.oracle import normalise
 
 
 def _rows(df):
-    return Counter(tuple(r) for r in df.collect())
+    # NaN never equals itself, so compare through the NaN-aware normaliser.
+    return normalise([tuple(r) for r in df.collect()])
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +43,17 @@ def test_hot_key_detection(sides):
     l, _ = sides
     assert hot_keys(l, "lk", share=0.3, min_rows=10) == ["hot"]
     assert hot_keys(l, "lk", share=0.3, min_rows=10_000) == []
+
+
+def test_salted_flatten_equals_plain_on_real_tables(spark, odd):
+    from trackstats.operators.catalogue import flatten, track_multiplicity
+    from trackstats.operators.joins import hot_keys_of
+    from trackstats.sources.tables import load_catalogue
+
+    cat = load_catalogue(spark, odd)
+    # With a one-row threshold the compilation artist counts as hot, so the salted path runs.
+    assert hot_keys_of(cat["r_track_artist"], ["artist_id"], 0.01, 1)["artist_id"]
+    salted = _rows(flatten(cat, hot_rows=1))
+    plain = _rows(flatten(cat, hot_rows=10**12))
+    assert salted == plain
+    assert _rows(track_multiplicity(cat, hot_rows=1)) == _rows(track_multiplicity(cat, hot_rows=10**12))
