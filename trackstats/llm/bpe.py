@@ -28,6 +28,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackstats.llm.shipping import ship_package
+
 #: The split that byte-level tokenizers use unless their file has its own.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CHUNK = regex.compile(r"\s*\S+|\s+")
@@ -273,6 +275,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", out: str = "ids
     ``definition`` is the JSON text of a tokenizer file; no begin or end
     tokens are added. A null text is empty. A column named ``out`` is replaced.
     """
+    ship_package(docs.sparkSession)
 
     @F.arrow_udf("binary")
     def to_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -285,6 +288,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", out: str = "ids
 
 def decode(docs: DataFrame, definition: str, ids: str = "ids", out: str = "decoded", spaced: bool = True) -> DataFrame:
     """``docs`` with ``out``, the text of the packed ids in ``ids``; null ids are none. See :class:`Decoder`."""
+    ship_package(docs.sparkSession)
 
     @F.arrow_udf("string")
     def to_text(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackstats.llm.bpe import Bounded, MergeList, merge_list
+from trackstats.llm.shipping import ship_package
 
 RESET = regex.compile(r"(?<=\S)(?=\s)")
 LAST_RESET = regex.compile(r"(?r)(?<=\S)(?=\s)")
@@ -129,6 +130,7 @@ def count_tokens(docs: DataFrame, definition: str, text: str = "text", out: str
     tokens are counted; special tokens written in a text count as one each. A
     column named ``out`` is replaced.
     """
+    ship_package(docs.sparkSession)
 
     @F.arrow_udf("long")
     def counts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

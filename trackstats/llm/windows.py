@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackstats.llm.shipping import ship_package
 from trackstats.llm.text import BLANKS, spare_name
 
 #: Windows in a unit at most, fewer than symbols in a window: its first and last window then hold all its symbols.
@@ -237,11 +238,29 @@ def _joined_bytes(table: pa.Table, column: str, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype)
 
 
+def send_by_share(hashes: np.ndarray, block: int, shares: int) -> pa.Table:
+    """A block's distinct hashes, packed by the share they fall in."""
+    return pa.Table.from_pylist([{"share": share, "block": block, "anchors": hashes[at].tobytes()} for share, at in _shares(hashes, shares)], ANCHORS)
+
+
+def find_repeated(table: pa.Table) -> pa.Table:
+    """For each block, those of its hashes that other blocks sent too."""
+    anchors = [np.frombuffer(x, np.uint64) for x in table.column("anchors").to_pylist()]
+    seen, number = np.unique(np.concatenate(anchors), return_counts=True)
+    seen = seen[number > 1]
+    rows = []
+    for own, mine in zip(table.column("block").to_pylist(), anchors, strict=True):
+        if len(found := np.intersect1d(mine, seen, assume_unique=True)):
+            rows.append({"block": own, "anchors": found.tobytes()})
+    return pa.Table.from_pylist(rows, REPEATED)
+
+
 def mark(docs: DataFrame, search: Search, finish: Callable, schema: str, text: str = "text", key: str = "doc_id", block_bytes: int = 2_000_000) -> DataFrame:
     """Apply ``finish(table, texts, covered)`` to each block of ``docs``; ``covered`` marks symbols in repeated windows.
 
     ``table`` has the columns of ``docs``, and ``schema`` is that of the results.
     """
+    ship_package(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shares = int(total // block_bytes) + 1
     block = spare_name(docs, "block")
@@ -253,21 +272,7 @@ def mark(docs: DataFrame, search: Search, finish: Callable, schema: str, text: s
         return texts, units, _ids(table, key)[np.searchsorted(texts.borders, units.start, "right") - 1]
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        anchors = np.unique(read(table)[1].anchor)
-        own, rows = table.column(block)[0].as_py(), []
-        for share, at in _shares(anchors, shares):
-            rows.append({"share": share, "block": own, "anchors": anchors[at].tobytes()})
-        return pa.Table.from_pylist(rows, ANCHORS)
-
-    def find_repeated(table: pa.Table) -> pa.Table:
-        anchors = [np.frombuffer(x, np.uint64) for x in table.column("anchors").to_pylist()]
-        seen, number = np.unique(np.concatenate(anchors), return_counts=True)
-        seen = seen[number > 1]
-        rows = []
-        for own, mine in zip(table.column("block").to_pylist(), anchors, strict=True):
-            if len(found := np.intersect1d(mine, seen, assume_unique=True)):
-                rows.append({"block": own, "anchors": found.tobytes()})
-        return pa.Table.from_pylist(rows, REPEATED)
+        return send_by_share(np.unique(read(table)[1].anchor), table.column(block)[0].as_py(), shares)
 
     def candidates(table: pa.Table, repeated: pa.Table) -> tuple:
         """The block's distinct units whose anchor is repeated anywhere."""
@@ -336,9 +341,9 @@ def mark(docs: DataFrame, search: Search, finish: Callable, schema: str, text: s
         return finish(table.drop_columns([block]), texts, np.cumsum(begun)[:-1] > 0)
 
     by_block = dealt.groupBy(block)
-    repeated = dealt.select(key, text, block).groupBy(block).applyInArrow(send_anchors, _ddl(ANCHORS)).groupBy("share").applyInArrow(find_repeated, _ddl(REPEATED))
-    sent = dealt.select(key, text, block).groupBy(block).cogroup(repeated.groupBy("block")).applyInArrow(send_units, _ddl(UNITS))
-    answers = sent.groupBy("share").applyInArrow(compare, _ddl(BITS))
+    repeated = dealt.select(key, text, block).groupBy(block).applyInArrow(send_anchors, ddl(ANCHORS)).groupBy("share").applyInArrow(find_repeated, ddl(REPEATED))
+    sent = dealt.select(key, text, block).groupBy(block).cogroup(repeated.groupBy("block")).applyInArrow(send_units, ddl(UNITS))
+    answers = sent.groupBy("share").applyInArrow(compare, ddl(BITS))
     both = answers.select("block", "share", "bits", F.lit(b"").alias("anchors")).unionByName(
         repeated.select("block", F.lit(-1).alias("share"), F.lit(None).cast("binary").alias("bits"), "anchors")
     )
@@ -351,5 +356,5 @@ UNITS = pa.schema([("share", pa.int32()), ("block", pa.int32()), *((n, pa.binary
 BITS = pa.schema([("share", pa.int32()), ("block", pa.int32()), ("bits", pa.binary())])
 
 
-def _ddl(schema: pa.Schema) -> str:
+def ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {'int' if f.type == pa.int32() else 'binary'}" for f in schema)
