@@ -10,8 +10,10 @@ share one among their first ``n - ceil(percent * n) + 1``.
 
 Only components are wanted, so a group of copies is not expanded into pairs:
 documents with the same n-grams count once, and those that share an n-gram
-are first compared with one of them. Pairs that are then still in different
-components are all compared, so no link is lost.
+are first compared with one of them. Where an n-gram then still lies in
+different components, all its documents are compared: tiles of the matrix are
+multiplied and overlap counts too small for the sizes discarded, so no link is
+lost and no pair leaves its task but those that connect something.
 """
 
 from __future__ import annotations
@@ -113,32 +115,98 @@ def _may_link(n_a: Column, n_b: Column, percent: int) -> Column:
     return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
 
 
-def _labelled(postings: DataFrame, links: DataFrame) -> DataFrame:
-    own = components(links).withColumnRenamed("node", "id")
-    return postings.join(own, "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-
-def link_sets(sets: DataFrame, percent: int, star_rounds: int = 2) -> DataFrame:
+def _spanning(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Those of the links between a[i] and b[i] that suffice to connect what all of them connect."""
+    root: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        while (up := root.setdefault(x, x)) != x:
+            root[x] = x = root[up]
+        return x
+
+    kept = []
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        p, q = find(x), find(y)
+        if p != q:
+            root[p] = q
+            kept.append((x, y))
+    return kept
+
+
+def overlaps(one: list[np.ndarray], two: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many values each set of ``one`` shares with each of ``two``: a product of incidence matrices, by blocks of columns."""
+    hashes = [np.concatenate(sets) for sets in (one, two)]
+    rows = [np.repeat(np.arange(len(sets)), list(map(len, sets))) for sets in (one, two)]
+    both = np.intersect1d(np.unique(hashes[0]), np.unique(hashes[1]), assume_unique=True)
+    total = np.zeros((len(one), len(two)), np.float32)
+    for begin in range(0, len(both), columns):
+        block, parts = both[begin : begin + columns], []
+        for values, row, sets in zip(hashes, rows, (one, two), strict=True):
+            place = np.minimum(np.searchsorted(block, values), len(block) - 1)
+            hit = block[place] == values
+            part = np.zeros((len(sets), len(block)), np.float32)
+            part[row[hit], place[hit]] = 1
+            parts.append(part)
+        total += parts[0] @ parts[1].T
+    return total
+
+
+def _compare_tiles(percent: int):
+    def compare(table: pa.Table) -> pa.Table:
+        second = table.column("second").to_numpy()
+        ids, size, component = (table.column(c).to_numpy() for c in ("id", "n_shingles", "component"))
+        sets = table.column("shared").combine_chunks()
+        offsets, values = sets.offsets.to_numpy(), sets.values.to_numpy()
+        lists = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        one = np.flatnonzero(~second)
+        two = np.flatnonzero(second) if second.any() else one
+        common = overlaps([lists[i] for i in one], [lists[i] for i in two])
+        union = size[one][:, None] + size[two][None, :] - common
+        i, j = np.nonzero((100 * common >= percent * union) & (component[one][:, None] != component[two][None, :]))
+        kept = np.array(_spanning(ids[one][i], ids[two][j]), np.int64).reshape(-1, 2)
+        return pa.table({"a": kept[:, 0], "b": kept[:, 1]})
+
+    return compare
+
+
+def _remaining_links(open_: DataFrame, sets: DataFrame, percent: int, tile_rows: int = 512) -> DataFrame:
+    """Links between different components of those that share a gram in ``open_`` (id, gram, component).
+
+    Documents that share grams with the same document are dealt to tiles of
+    about ``tile_rows``; tiles with a gram in common are multiplied.
+    """
+    spark = sets.sparkSession
+    hubs = open_.groupBy("gram").agg(F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("hub"))
+    homes = open_.join(hubs, "gram").groupBy("id", "component").agg(F.min("hub").alias("hub"))
+    parts = homes.groupBy("hub").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
+    tile = F.xxhash64("hub.id", F.pmod(F.xxhash64("id"), F.col("parts")))
+    tiles = materialize(spark, homes.join(parts, "hub").select("id", "component", tile.alias("tile")), "tiles")
+    meeting = open_.select("id", "gram").join(tiles.select("id", "tile"), "id").select("gram", "tile").distinct()
+    pairs = meeting.join(meeting.withColumnRenamed("tile", "other"), "gram").where("tile <= other").select("tile", "other").distinct()
+    pairs = materialize(spark, pairs, "tile_pairs")
+    rows = tiles.join(sets, "id")
+    first = pairs.join(rows, "tile").withColumn("second", F.lit(False))
+    second = pairs.where("tile < other").join(rows.withColumnRenamed("tile", "other"), "other").withColumn("second", F.lit(True))
+    columns = ("tile", "other", "second", "id", "component", "n_shingles", "shared")
+    return first.select(*columns).unionByName(second.select(*columns)).groupBy("tile", "other").applyInArrow(_compare_tiles(percent), "a long, b long")
+
+
+def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     """All links that components need among ``sets`` (id, n_shingles, shared), as (a, b)."""
     spark = sets.sparkSession
     least = F.ceil(F.col("n_shingles") * percent / 100)
     # N-grams that no other document has come first of all, and match nothing.
     first = F.size("shared") - least + 1
     postings = materialize(spark, sets.select("id", "n_shingles", F.explode(F.slice("shared", 1, first.cast("int"))).alias("gram")), "postings")
-    links, state = None, postings.withColumn("component", F.col("id"))
-    for turn in range(star_rounds):
-        # One document for each n-gram, another each time, and of small hash everywhere: its group mostly agrees on it.
-        order = F.struct(F.xxhash64(F.lit(turn), "id").alias("h"), F.col("id").alias("b"), F.col("component").alias("of"), F.col("n_shingles").alias("n_b"))
-        hubs = state.groupBy("gram").agg(F.min(order).alias("hub"))
-        pairs = state.join(hubs, "gram").where((F.col("component") != F.col("hub.of")) & _may_link(F.col("n_shingles"), F.col("hub.n_b"), percent))
-        found = _linked(pairs.select(F.col("id").alias("a"), F.col("hub.b").alias("b")).distinct(), sets, percent)
-        links = materialize(spark, found if links is None else links.unionByName(found), "found_links")
-        state = materialize(spark, _labelled(postings, links), "labelled")
+    # One document for each n-gram, of small hash everywhere: a group mostly agrees on it.
+    hubs = postings.groupBy("gram").agg(F.min(F.struct(F.xxhash64("id").alias("h"), F.col("id").alias("b"), F.col("n_shingles").alias("n_b"))).alias("hub"))
+    pairs = postings.join(hubs, "gram").where((F.col("id") != F.col("hub.b")) & _may_link(F.col("n_shingles"), F.col("hub.n_b"), percent))
+    links = materialize(spark, _linked(pairs.select(F.col("id").alias("a"), F.col("hub.b").alias("b")).distinct(), sets, percent), "found_links")
+    own = components(links).withColumnRenamed("node", "id")
+    state = materialize(spark, postings.join(own, "id", "left").withColumn("component", F.coalesce("component", "id")), "labelled")
     split = state.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    open_ = materialize(spark, state.join(split, "gram"), "open_postings")
-    other = open_.select("gram", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("of"))
-    pairs = open_.join(other, "gram").where((F.col("component") < F.col("of")) & _may_link(F.col("n_shingles"), F.col("n_b"), percent))
-    return links.unionByName(_linked(pairs.select(F.col("id").alias("a"), "b").distinct(), sets, percent))
+    open_ = materialize(spark, state.join(split, "gram").select("id", "gram", "component"), "open_postings")
+    return links.unionByName(_remaining_links(open_, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75, text: str = "text", key: str = "doc_id") -> DataFrame:

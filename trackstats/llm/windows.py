@@ -133,6 +133,23 @@ class Units:
         return Units(self.start[at], self.count[at], self.anchor[at], self.content[at], self.again[at])
 
 
+def _slices(borders: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Parts of a block to hash at a time.
+
+    Each holds whole documents, or a part of one counted from its beginning,
+    so a document's units don't depend on what comes before it in the block.
+    """
+    a = 0
+    for begin, end in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
+        if end - a > SLICE and begin > a:
+            yield a, begin
+            a = begin
+        while end - a > SLICE:
+            yield a, a + SLICE
+            a += SLICE
+    yield a, int(borders[-1])
+
+
 def units_of(symbols: np.ndarray, borders: np.ndarray, size: int, gram: int, within: bool) -> Units:
     """``symbols`` are hashes; ``borders`` the first symbol of each document, with the end.
 
@@ -141,8 +158,10 @@ def units_of(symbols: np.ndarray, borders: np.ndarray, size: int, gram: int, wit
     found = []
     left_over = np.repeat(borders[1:], np.diff(borders)) - np.arange(len(symbols))
     document = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
-    for a in range(0, max(len(symbols) - size + 1, 0), SLICE):
-        part = symbols[a : a + SLICE + size - 1]
+    for a, b in _slices(borders):
+        part = symbols[a : b + size - 1]
+        if len(part) < size:
+            continue
         grams, whole = run_hashes(part, gram, size)
         anchors = run_minima(grams, size - gram + 1)
         at = np.flatnonzero(left_over[a : a + len(anchors)] >= size)
@@ -157,7 +176,7 @@ def units_of(symbols: np.ndarray, borders: np.ndarray, size: int, gram: int, wit
         content = joined(joined(whole[at[begins]], whole[at[begins] + count - 1]), count.astype(np.uint64))
         again = np.zeros(len(at), bool)
         for step in range(1, min(LONGEST_UNIT, size)) if within else ():
-            again[:-step] |= whole[at[:-step]] == whole[at[step:]]
+            again[:-step] |= (whole[at[:-step]] == whole[at[step:]]) & (doc[:-step] == doc[step:])
         found.append((a + at[begins], count, anchor[begins], content, np.logical_or.reduceat(again, begins)))
     if not found:
         return Units(*(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64, bool)))
