@@ -28,9 +28,9 @@ from trackstats.llm.shipping import ship_package
 from trackstats.llm.text import spare_name
 from trackstats.llm.windows import (
     ANCHORS,
-    REPEATED,
     ddl,
     find_repeated,
+    repeated_among,
     run_hashes,
     send_by_share,
     text_of,
@@ -84,13 +84,11 @@ def shared_ngrams(docs: DataFrame, n: int, percent: int, text: str, key: str, bl
     dealt = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.pmod(F.xxhash64(key, text), F.lit(shares)).cast("int").alias("block"))
 
     def send(table: pa.Table) -> pa.Table:
-        return send_by_share(np.unique(ngram_sets(table, "text", n)[0]), table.column("block")[0].as_py(), shares)
+        return send_by_share(ngram_sets(table, "text", n)[0], table.column("block")[0].as_py(), shares)
 
     def keep(table: pa.Table, repeated: pa.Table) -> pa.Table:
         hashes, begins = ngram_sets(table, "text", n)
-        elsewhere = np.frombuffer(b"".join(repeated.column("anchors").to_pylist()), np.uint64)
-        seen, number = np.unique(hashes, return_counts=True)
-        both = np.isin(hashes, np.concatenate((elsewhere, seen[number > 1])))
+        both = repeated_among(hashes, repeated, shares)
         size = np.diff(begins)
         common = np.diff(np.concatenate(([0], np.cumsum(both)))[begins])
         enough = (100 * common >= percent * size) & (size > 0)
@@ -98,7 +96,7 @@ def shared_ngrams(docs: DataFrame, n: int, percent: int, text: str, key: str, bl
         sets = [np.sort(values[a:b][both[a:b]]) if ok else None for a, b, ok in zip(begins[:-1], begins[1:], enough, strict=True)]
         return pa.table({"id": table.column("id").cast(pa.int64()), "n_shingles": pa.array(size), "shared": pa.array(sets, pa.list_(pa.int64()))})
 
-    repeated = dealt.groupBy("block").applyInArrow(send, ddl(ANCHORS)).groupBy("share").applyInArrow(find_repeated, ddl(REPEATED))
+    repeated = dealt.groupBy("block").applyInArrow(send, ddl(ANCHORS)).groupBy("share").applyInArrow(find_repeated, ddl(ANCHORS))
     return dealt.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(keep, "id long, n_shingles long, shared array<long>")
 
 
@@ -179,7 +177,9 @@ def _remaining_links(open_: DataFrame, sets: DataFrame, percent: int, tile_rows:
     hubs = open_.groupBy("gram").agg(F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("hub"))
     homes = open_.join(hubs, "gram").groupBy("id", "component").agg(F.min("hub").alias("hub"))
     parts = homes.groupBy("hub").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    tile = F.xxhash64("hub.id", F.pmod(F.xxhash64("id"), F.col("parts")))
+    bins = F.lit(int(open_.agg(F.count_distinct("id")).first()[0] // tile_rows) + 1)
+    # Small groups share a tile.
+    tile = F.when(F.col("parts") > 1, F.xxhash64("hub.id", F.pmod(F.xxhash64("id"), F.col("parts")))).otherwise(F.pmod(F.xxhash64("hub.id"), bins))
     tiles = materialize(spark, homes.join(parts, "hub").select("id", "component", tile.alias("tile")), "tiles")
     meeting = open_.select("id", "gram").join(tiles.select("id", "tile"), "id").select("gram", "tile").distinct()
     pairs = meeting.join(meeting.withColumnRenamed("tile", "other"), "gram").where("tile <= other").select("tile", "other").distinct()
@@ -206,6 +206,12 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     state = materialize(spark, postings.join(own, "id", "left").withColumn("component", F.coalesce("component", "id")), "labelled")
     split = state.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
     open_ = materialize(spark, state.join(split, "gram").select("id", "gram", "component"), "open_postings")
+    # Of a document that can still link, enough n-grams lie in other components too.
+    owner = open_.select("id", "component").distinct()
+    all_grams = materialize(spark, owner.join(sets, "id").select("id", "component", "n_shingles", F.explode("shared").alias("gram")), "open_ngrams")
+    split = all_grams.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
+    able = all_grams.join(split, "gram").groupBy("id").agg((100 * F.count("*") >= percent * F.max("n_shingles")).alias("able"))
+    open_ = materialize(spark, open_.join(able.where("able").select("id"), "id"), "open_postings")
     return links.unionByName(_remaining_links(open_, sets, percent))
 
 

@@ -74,7 +74,7 @@ def remove_copies(docs: DataFrame, size: int = 50, text: str = "text", key: str
         return table
 
     search = Search(
-        size, size // 2, False, False, payload, value,
+        size, 2 * size // 5, False, False, payload, value,
         marked=lambda smallest, own: smallest < own,
         alone=lambda own, least, number: own > least,
     )

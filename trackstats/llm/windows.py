@@ -257,21 +257,43 @@ def _joined_bytes(table: pa.Table, column: str, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype)
 
 
+def short(hashes: np.ndarray, shares: int) -> np.ndarray:
+    """The share that a hash falls in and half of its bits.
+
+    Enough to find repeated hashes: a share has about as many of them however
+    large the input is, and one taken for repeated by mistake only means more
+    to compare.
+    """
+    return ((hashes % np.uint64(shares)) << np.uint64(32)) | (hashes >> np.uint64(32))
+
+
 def send_by_share(hashes: np.ndarray, block: int, shares: int) -> pa.Table:
-    """A block's distinct hashes, packed by the share they fall in."""
-    return pa.Table.from_pylist([{"share": share, "block": block, "anchors": hashes[at].tobytes()} for share, at in _shares(hashes, shares)], ANCHORS)
+    """A block's distinct hashes, shortened and packed by the share they fall in."""
+    keys = np.unique(short(hashes, shares))
+    share = (keys >> np.uint64(32)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(share, prepend=-1))
+    parts = np.split(keys.astype(np.uint32), cuts[1:])
+    return pa.Table.from_pylist([{"share": int(share[c]), "block": block, "anchors": p.tobytes()} for c, p in zip(cuts, parts, strict=False)], ANCHORS)
 
 
 def find_repeated(table: pa.Table) -> pa.Table:
     """For each block, those of its hashes that other blocks sent too."""
-    anchors = [np.frombuffer(x, np.uint64) for x in table.column("anchors").to_pylist()]
+    anchors = [np.frombuffer(x, np.uint32) for x in table.column("anchors").to_pylist()]
     seen, number = np.unique(np.concatenate(anchors), return_counts=True)
     seen = seen[number > 1]
-    rows = []
+    share, rows = table.column("share")[0].as_py(), []
     for own, mine in zip(table.column("block").to_pylist(), anchors, strict=True):
         if len(found := np.intersect1d(mine, seen, assume_unique=True)):
-            rows.append({"block": own, "anchors": found.tobytes()})
-    return pa.Table.from_pylist(rows, REPEATED)
+            rows.append({"share": share, "block": own, "anchors": found.tobytes()})
+    return pa.Table.from_pylist(rows, ANCHORS)
+
+
+def repeated_among(hashes: np.ndarray, repeated: pa.Table, shares: int) -> np.ndarray:
+    """Which of a block's hashes other blocks have, or the block itself has twice."""
+    keys = short(hashes, shares)
+    found = [np.frombuffer(a, np.uint32).astype(np.uint64) | (np.uint64(s) << np.uint64(32)) for s, a in zip(repeated.column("share").to_pylist(), repeated.column("anchors").to_pylist(), strict=True) if a]
+    seen, number = np.unique(keys, return_counts=True)
+    return np.isin(keys, np.concatenate([*found, seen[number > 1]]))
 
 
 def mark(docs: DataFrame, search: Search, finish: Callable, schema: str, text: str = "text", key: str = "doc_id", block_bytes: int = 2_000_000) -> DataFrame:
@@ -296,10 +318,7 @@ def mark(docs: DataFrame, search: Search, finish: Callable, schema: str, text: s
     def candidates(table: pa.Table, repeated: pa.Table) -> tuple:
         """The block's distinct units whose anchor is repeated anywhere."""
         texts, units, docs_of = read(table)
-        elsewhere = _joined_bytes(repeated, "anchors", np.uint64)
-        seen, number = np.unique(units.anchor, return_counts=True)
-        elsewhere = np.unique(np.concatenate((elsewhere, seen[number > 1], units.anchor[units.again])))
-        at = np.flatnonzero(np.isin(units.anchor, elsewhere))
+        at = np.flatnonzero(repeated_among(units.anchor, repeated, shares) | units.again)
         units, docs_of = units.only(at), docs_of[at]
         return texts, units, docs_of, _distinct(units, docs_of)
 
@@ -341,9 +360,8 @@ def mark(docs: DataFrame, search: Search, finish: Callable, schema: str, text: s
         return pa.Table.from_pylist(rows, BITS)
 
     def settle(table: pa.Table, answers: pa.Table) -> pa.Table:
-        # The anchors that count are those answered for; the answers' order is that in which units were sent.
-        repeated = pa.Table.from_pylist([{"block": 0, "anchors": b"".join(answers.column("anchors").to_pylist())}], REPEATED)
-        texts, units, docs_of, (one, least, number, place) = candidates(table, repeated)
+        # Units come out as they were sent, which is the order of the answers.
+        texts, units, docs_of, (one, least, number, place) = candidates(table, answers)
         bits = np.zeros(len(one), np.uint64)
         answered = {s: np.frombuffer(b, np.uint64) for s, b in zip(answers.column("share").to_pylist(), answers.column("bits").to_pylist(), strict=True) if b is not None}
         for share, at in _shares(units.anchor[one], shares):
@@ -360,17 +378,16 @@ def mark(docs: DataFrame, search: Search, finish: Callable, schema: str, text: s
         return finish(table.drop_columns([block]), texts, np.cumsum(begun)[:-1] > 0)
 
     by_block = dealt.groupBy(block)
-    repeated = dealt.select(key, text, block).groupBy(block).applyInArrow(send_anchors, ddl(ANCHORS)).groupBy("share").applyInArrow(find_repeated, ddl(REPEATED))
+    repeated = dealt.select(key, text, block).groupBy(block).applyInArrow(send_anchors, ddl(ANCHORS)).groupBy("share").applyInArrow(find_repeated, ddl(ANCHORS))
     sent = dealt.select(key, text, block).groupBy(block).cogroup(repeated.groupBy("block")).applyInArrow(send_units, ddl(UNITS))
     answers = sent.groupBy("share").applyInArrow(compare, ddl(BITS))
     both = answers.select("block", "share", "bits", F.lit(b"").alias("anchors")).unionByName(
-        repeated.select("block", F.lit(-1).alias("share"), F.lit(None).cast("binary").alias("bits"), "anchors")
+        repeated.select("block", "share", F.lit(None).cast("binary").alias("bits"), "anchors")
     )
     return by_block.cogroup(both.groupBy("block")).applyInArrow(settle, schema)
 
 
 ANCHORS = pa.schema([("share", pa.int32()), ("block", pa.int32()), ("anchors", pa.binary())])
-REPEATED = pa.schema([("block", pa.int32()), ("anchors", pa.binary())])
 UNITS = pa.schema([("share", pa.int32()), ("block", pa.int32()), *((n, pa.binary()) for n in ("content", "count", "least", "number", "payload"))])
 BITS = pa.schema([("share", pa.int32()), ("block", pa.int32()), ("bits", pa.binary())])
 
