@@ -7,15 +7,20 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from trackstats import schemas
+from trackstats.operators import models
 from trackstats.operators import popularity as pop
 from trackstats.operators.catalogue import flatten
-from trackstats.plans import analyses, training
+from trackstats.plans import analyses, catalogue, training
 from trackstats.sources.files import read_csv, write_csv
+from trackstats.streaming import export_stream
+
+from tests.oracle import assert_same_rows
 
 
 def songs(spark, rows):
@@ -150,14 +155,31 @@ def test_csv_round_trip_keeps_quotes_and_types(spark):
     assert got == sorted([('say "hi", ok', 5, "nan"), ("two\nlines", None, 1.5), ("  padded ", 7, None)])
 
 
-def test_positional_unions(spark):
-    a = spark.createDataFrame([("John", "Doe", 25), ("Jane", "Doe", 22)], "NAME string, LAST_NAME string, AGE long")
-    b = spark.createDataFrame([("Doe", "John", 25), ("Doe", "Jane", 22)], "LAST_NAME string, NAME string, AGE long")
-    c = spark.createDataFrame([("John", 25, "Doe")], "NAME string, AGE long, LAST_NAME string")
-    ab = a.union(b)
-    assert ab.columns == ["NAME", "LAST_NAME", "AGE"] and ab.count() == 4
-    assert ("Doe", "John", 25) in [tuple(r) for r in ab.collect()]
-    cb = c.select("NAME", F.col("AGE").cast("string"), "LAST_NAME").union(
-        b.select("LAST_NAME", "NAME", F.col("AGE").cast("string"))
-    )
-    assert [f.dataType.simpleString() for f in cb.schema.fields] == ["string"] * 3
+def test_positional_union_on_odd_tables(spark, odd):
+    assert_same_rows(catalogue.union_positional(spark, odd), odd, catalogue.UNION_POSITIONAL_DUCKDB)
+
+
+def test_late_export_file_is_read(spark, tmp_path):
+    """A file with an old date that arrives after newer ones counts too. The songs are made up."""
+    inbox, table, progress = (str(tmp_path / n) for n in ("inbox", "table", "progress"))
+    os.mkdir(inbox)
+    header = ",".join(f.name for f in schemas.SONG_EXPORT.fields)
+    for name, age in (("new", 0), ("old", 9 * 86_400)):
+        path = os.path.join(inbox, f"{name}.csv")
+        with open(path, "w") as file:
+            file.write(f"{header}\n{name}{',' * header.count(',')}\n")
+        os.utime(path, (time.time() - age,) * 2)
+        rows = export_stream.ingest_export(spark, inbox, table, progress)
+    assert {r.id for r in rows.collect()} == {"new", "old"}
+
+
+def test_band_counts_before_any_file(spark, tmp_path):
+    os.mkdir(tmp_path / "inbox")
+    shares = export_stream.update_band_counts(spark, *(str(tmp_path / n) for n in ("inbox", "counts", "progress")))
+    assert shares.count() == 0
+
+
+def test_unfinished_fit_is_an_error(spark):
+    rows = spark.createDataFrame([(float(i % 7), i % 2) for i in range(40)], "x double, y int")
+    with pytest.raises(RuntimeError, match="converge"):
+        models.fit_logistic(rows, ["x"], "y", max_iter=1)

@@ -171,7 +171,8 @@ def fit_logistic(
     over the rows (``mapInPandas``) emits per-partition loss, gradient and
     Hessian sums for every label, Spark adds them up, and the driver solves
     one 7 x 7 system per label. A step that raises a label's objective is
-    halved before the next pass. ``train`` should be stored (see
+    halved before the next pass. Classes that have not converged after
+    ``max_iter`` passes are an error. ``train`` should be stored (see
     :func:`trackstats.sources.workspace.materialize`) since it is read once
     per pass.
     """
@@ -229,6 +230,8 @@ def fit_logistic(
         if done.all():
             break
     rows.unpersist()
+    if not done.all():
+        raise RuntimeError(f"{int((~done).sum())} of {k} classes did not converge in {max_iter} passes")
     return Model(
         LOGISTIC,
         feats,

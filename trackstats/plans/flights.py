@@ -63,7 +63,7 @@ def flight_route_count(spark: SparkSession, root: str) -> DataFrame:
     routes = load_flights(spark, root).select(ORIGIN, DEST).distinct()
     return routes.agg(
         F.count(F.lit(1)).alias("routes"),
-        (F.count_distinct(ORIGIN) + F.max(F.col(ORIGIN).isNull().cast("bigint"))).alias("origins"),
+        (F.count_distinct(ORIGIN) + F.coalesce(F.max(F.col(ORIGIN).isNull().cast("bigint")), F.lit(0))).alias("origins"),
     )
 
 
@@ -100,18 +100,9 @@ def flight_annotated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flight_column_operations(spark: SparkSession, root: str) -> DataFrame:
-    """Column handling on the flight rows: rename, derive, quoted names, cast, drop.
-
-    The destination is renamed to ``dest``; the origin is copied into a
-    column whose name holds spaces and a dash, selected again through a
-    backtick-quoted SQL expression under another spaced name; the count is
-    narrowed to a 32-bit float; and the original origin column is dropped.
-    """
-    flights = load_flights(spark, root).withColumnsRenamed({DEST: "dest"})
-    derived = flights.withColumns({"This Long Column-Name": F.col(ORIGIN), "count2": F.col(COUNT).cast("float")})
-    return derived.selectExpr(
-        "dest", "`This Long Column-Name`", "`This Long Column-Name` AS `new col`", "count", "count2", ORIGIN
-    ).drop(ORIGIN)
+    """Flight rows as a route report prints them: headings to read, a label for each route, counts as doubles."""
+    report = load_flights(spark, root).withColumnRenamed(DEST, "Flying to").withColumn("Flights", F.col(COUNT).cast("double"))
+    return report.withColumn("Route", F.expr(f"{ORIGIN} || ' > ' || `Flying to`")).drop(ORIGIN, COUNT)
 
 
 def flight_small_routes(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +137,7 @@ def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Overwrite a CSV folder with the flight rows and read it back."""
     path = output_path(spark, "flight_counts_csv")
     write_csv(load_flights(spark, root), path)
-    return read_csv(spark, path, schemas.FLIGHT_COUNTS)
+    return read_csv(spark, path, schemas.FLIGHT_COUNTS, keep_empty=True)
 
 
 def json_sink(spark: SparkSession, root: str) -> DataFrame:
@@ -201,8 +192,8 @@ SELECT row_number() OVER (ORDER BY count DESC NULLS LAST, DEST_COUNTRY_NAME ASC
 FROM flight_counts
 """
 FLIGHT_COLUMN_OPERATIONS_DUCKDB = """
-SELECT DEST_COUNTRY_NAME AS dest, ORIGIN_COUNTRY_NAME AS "This Long Column-Name",
-       ORIGIN_COUNTRY_NAME AS "new col", count, CAST(count AS FLOAT) AS count2
+SELECT DEST_COUNTRY_NAME AS "Flying to", CAST(count AS DOUBLE) AS "Flights",
+       ORIGIN_COUNTRY_NAME || ' > ' || DEST_COUNTRY_NAME AS "Route"
 FROM flight_counts
 """
 CSV_SINK_DUCKDB = "SELECT * FROM flight_counts"

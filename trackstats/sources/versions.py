@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,9 @@ def current_version(spark: SparkSession, base: str) -> str | None:
         commits = (
             spark.read.schema("version string").option("recursiveFileLookup", "true").json(f"{base}/{_COMMITS}")
         )
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = commits.agg(F.max("version")).first()
     return f"{base}/{row[0]}" if row and row[0] else None

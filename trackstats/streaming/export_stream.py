@@ -11,6 +11,7 @@ ingestion job as well as a long-running one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,8 @@ def export_stream(spark: SparkSession, source: str, max_files: int | None = None
 
     NULL and empty text stay distinct, as in the files.
     """
-    options = {**CSV_READ_OPTIONS, **KEEP_EMPTY}
+    # By default a file much older than the newest one is skipped, however late it arrives.
+    options = {**CSV_READ_OPTIONS, **KEEP_EMPTY, "maxFileAge": "36500d"}
     if max_files:
         options["maxFilesPerTrigger"] = str(max_files)
     return spark.readStream.schema(schemas.SONG_EXPORT).options(**options).csv(source)
@@ -94,10 +96,16 @@ def latest_shares(spark: SparkSession, counts: str, batch: int | None = None) ->
     """Percentages per band from the stored counts of ``batch``, or of the newest batch.
 
     Every batch stores the complete counts, so the newest batch is the
-    whole answer; when its id is known only that folder is read.
+    whole answer; when its id is known only that folder is read. Before any
+    batch there are no shares.
     """
     if batch is None:
-        stored = spark.read.schema(_COUNTS_SCHEMA + ", batch long").parquet(counts)
+        try:
+            stored = spark.read.schema(_COUNTS_SCHEMA + ", batch long").parquet(counts)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return pop.shares_from_counts(spark.createDataFrame([], _COUNTS_SCHEMA))
         batch = stored.agg(F.max("batch")).first()[0]
     current = spark.read.schema(_COUNTS_SCHEMA).parquet(f"{counts}/batch={batch:012d}")
     return pop.shares_from_counts(current)
