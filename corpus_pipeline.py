@@ -20,7 +20,7 @@ from trackstats.sources.workspace import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that meet the base limits and pass every quality rule."""
-    return quality_rules.assess(docs).where("kept").select(*docs.columns)
+    return quality_rules.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -147,6 +147,10 @@ def too_poor(min_words: int = 20, max_repeat_percent: int = 30) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
+#: Columns that :func:`assess` adds.
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
 def assess(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: str = "text") -> DataFrame:
     """``docs`` with their measures, ``base_failed`` and ``kept``.
 
@@ -157,3 +161,13 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: str = "
     measured = measure(docs.withColumn(words, word_array(F.col(text))), words, text).withColumn("base_failed", too_poor())
     judged = cascade(measured, ordered, text, reason, F.col("base_failed"), words)
     return judged.withColumn("kept", ~F.col("base_failed") & F.col(reason).isNull()).drop(reason, words)
+
+
+def keep_good(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that :func:`assess` keeps, with their own columns."""
+    columns, once = docs.columns, spare_name(docs, "once")
+    own = {c: f"own_{c}" for c in columns if c.lower() in MEASURES}
+    judged = assess(docs.withColumnsRenamed(own), **options)
+    # A filter would be moved below the measures, and repeat the expressions of each step in the next.
+    good = judged.withColumn(once, F.explode(F.when(F.col("kept"), F.array(F.lit(1)))))
+    return good.select(*[F.col(own.get(c, c)).alias(c) for c in columns])
