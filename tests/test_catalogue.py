@@ -94,3 +94,46 @@ def test_track_multiplicity_counts_flat_rows(spark, request, folder):
     want = {r["id"]: r["count"] for r in flatten(cat).groupBy("id").count().collect()}
     got = {r["id"]: r["rows"] for r in track_multiplicity(cat).collect()}
     assert got == want
+
+
+def test_invalid_text_keeps_a_genuine_replacement_character(spark):
+    from trackstats.operators.cleaning import clean_utf8
+
+    # Made-up bytes: invalid ones around characters of each length, cut characters, a surrogate.
+    kept = "a\ufffdé€😀b"
+    raw = [b"a\xff\xef\xbf\xbd\xc3" + "é€😀".encode() + b"\xe2\x82b\xed\xa0\x80", b"\xc0\x80\xf5", b"\xe2\x28"]
+    df = spark.createDataFrame([(bytearray(r),) for r in raw], "b binary").selectExpr("cast(b as string) as s")
+    assert [r.s for r in clean_utf8(df).collect()] == [kept, "", "("]
+
+
+def test_untyped_tables_are_rebuilt_with_declared_types(spark, odd, tmp_path):
+    from trackstats.sources.versions import current_version
+    from trackstats.sources.workspace import output_path
+
+    # All columns as text, one made-up bad value, and a further column.
+    for t, df in load_catalogue(spark, odd).items():
+        text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+        if t == "tracks":
+            text = text.withColumn("popularity", F.when(F.col("popularity") == "7", "seven").otherwise(F.col("popularity"))).withColumn("note", F.lit("x"))
+        text.write.parquet(f"{tmp_path}/{t}.parquet")
+    catalogue.typed_rebuild(spark, str(tmp_path)).collect()
+    tracks = spark.read.parquet(current_version(spark, output_path(spark, "catalogue_typed")) + "/tracks")
+    declared = {f.name: f.dataType for f in schemas.CATALOGUE["tracks"].fields}
+    assert {f.name: f.dataType for f in tracks.schema.fields if f.name != "note"} == declared
+    assert {r.note for r in tracks.select("note").distinct().collect()} == {"x"}
+    want = load_catalogue(spark, odd)["tracks"].withColumn("popularity", F.when(F.col("popularity") != 7, F.col("popularity")))
+    got = tracks.select(*want.columns)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_a_missing_declared_column_is_an_error(spark, odd):
+    cat = load_catalogue(spark, odd)
+    with pytest.raises(ValueError, match="popularity"):
+        catalogue.typed_catalogue({**cat, "tracks": cat["tracks"].drop("popularity")})
+
+
+def test_results_outlive_the_next_run(spark, odd, sf001):
+    first = catalogue.flatten_catalogue(spark, odd)
+    rows = first.count()
+    catalogue.flatten_catalogue(spark, sf001)
+    assert first.where(F.col("id").isNotNull() | F.col("id").isNull()).count() == rows

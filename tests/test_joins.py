@@ -41,8 +41,8 @@ def test_right_skewed_matches_plain(sides, how):
 
 def test_hot_key_detection(sides):
     l, _ = sides
-    assert hot_keys(l, "lk", share=0.3, min_rows=10) == ["hot"]
-    assert hot_keys(l, "lk", share=0.3, min_rows=10_000) == []
+    assert hot_keys(l, "lk", share=0.3) == ["hot"]
+    assert hot_keys(l.limit(0), "lk", share=0.3) == []
 
 
 def test_salted_flatten_equals_plain_on_real_tables(spark, odd):
@@ -51,9 +51,19 @@ def test_salted_flatten_equals_plain_on_real_tables(spark, odd):
     from trackstats.sources.tables import load_catalogue
 
     cat = load_catalogue(spark, odd)
-    # With a one-row threshold the compilation artist counts as hot, so the salted path runs.
-    assert hot_keys_of(cat["r_track_artist"], ["artist_id"], 0.01, 1)["artist_id"]
-    salted = _rows(flatten(cat, hot_rows=1))
-    plain = _rows(flatten(cat, hot_rows=10**12))
+    # NULL and the compilation artist are hot; with a share of all rows nothing is.
+    assert len(hot_keys_of(cat["r_track_artist"], ["artist_id"])["artist_id"]) > 1
+    salted = _rows(flatten(cat))
+    plain = _rows(flatten(cat, hot_share=1.0))
     assert salted == plain
-    assert _rows(track_multiplicity(cat, hot_rows=1)) == _rows(track_multiplicity(cat, hot_rows=10**12))
+    assert _rows(track_multiplicity(cat)) == _rows(track_multiplicity(cat, hot_share=1.0))
+
+
+def test_salted_join_reads_each_side_once_and_spreads_missing_keys(spark, odd):
+    from trackstats.sources.tables import load_catalogue
+
+    cat = load_catalogue(spark, odd)
+    artists = cat["artists"].select("id", "name")
+    joined = skew_join(cat["r_track_artist"], artists, "artist_id", "id", "left", [None, *hot_keys(cat["r_track_artist"], "artist_id")])
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 2 and plan.count("Join") == 1

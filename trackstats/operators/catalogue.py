@@ -91,7 +91,6 @@ def flatten(
     album_details: bool = True,
     genres: bool = True,
     hot_share: float = 0.01,
-    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """The flat songs table.
 
@@ -101,8 +100,8 @@ def flatten(
     not read those columns pass the flags to avoid two shuffles.
     ``genres=False`` leaves out the artists' genre links; that changes the
     row multiplicity, so only jobs that de-duplicate rows without the genre
-    column use it. Keys holding at least ``hot_share`` of a bridge and
-    ``hot_rows`` rows are salted (see :func:`~trackstats.operators.joins.hot_keys_of`).
+    column use it. Keys holding at least ``hot_share`` of a bridge are salted
+    (see :func:`~trackstats.operators.joins.hot_keys_of`).
     """
     tracks = cat["tracks"].select(
         "id", F.col("name").alias("track_name"), "popularity", "duration", "explicit",
@@ -115,10 +114,9 @@ def flatten(
         tracks = tracks.join(feats, F.col("audio_feature_id") == F.col("_feature_id"), "left").drop("_feature_id")
     tracks = tracks.drop("audio_feature_id")
 
-    # One row count per bridge, and for a large bridge one heavy-hitter pass,
-    # find the hot keys of both its columns.
-    album_hot = hot_keys_of(cat["r_albums_tracks"], ["track_id", "album_id"], hot_share, hot_rows)
-    artist_hot = hot_keys_of(cat["r_track_artist"], ["track_id", "artist_id"], hot_share, hot_rows)
+    # One pass over a bridge finds the hot keys of both its columns.
+    album_hot = hot_keys_of(cat["r_albums_tracks"], ["track_id", "album_id"], hot_share)
+    artist_hot = hot_keys_of(cat["r_track_artist"], ["track_id", "artist_id"], hot_share)
     albums = album_links(cat, album_details, album_hot)
     artists = artist_links(cat, artist_hot, genres)
     out = skew_join(tracks, albums, "id", "_link_track", "left", album_hot["track_id"], skewed="right")
@@ -128,7 +126,7 @@ def flatten(
     return out.select(*[c for c in FLAT_COLUMNS if c in out.columns])
 
 
-def track_multiplicity(cat: dict[str, DataFrame], hot_share: float = 0.01, hot_rows: int = 1_000_000) -> DataFrame:
+def track_multiplicity(cat: dict[str, DataFrame], hot_share: float = 0.01) -> DataFrame:
     """``(id, rows)``: how many rows each track has in the flat table.
 
     A track's rows are its album links (at least one) times the sum, over
@@ -151,7 +149,7 @@ def track_multiplicity(cat: dict[str, DataFrame], hot_share: float = 0.01, hot_r
         .agg(F.sum(F.greatest(F.coalesce("_genres", F.lit(0)), F.lit(1))).alias("_weight"))
     )
     links = credit_links(cat)
-    hot = hot_keys_of(links, ["_l_artist"], hot_share, hot_rows)["_l_artist"]
+    hot = hot_keys_of(cat["r_track_artist"], ["artist_id"], hot_share)["artist_id"]
     weighted = skew_join(links, artist_weight, "_l_artist", "_w_artist", "left", hot)
     artist_rows = weighted.groupBy("_l_track").agg(
         F.sum(F.col("_copies") * F.coalesce("_weight", F.lit(1))).alias("_artists")
@@ -186,7 +184,6 @@ def distinct_track_rows(
     album_columns: tuple[str, ...],
     artist_columns: tuple[str, ...],
     hot_share: float = 0.01,
-    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """Distinct flat rows over track id plus the given track, album and artist columns.
 
@@ -209,9 +206,9 @@ def distinct_track_rows(
         tracks = tracks.join(features, F.col("audio_feature_id") == F.col("_feature_id"), "left")
     tracks = tracks.select("id", *track_columns)
 
-    album_hot = hot_keys_of(cat["r_albums_tracks"], ["album_id"], hot_share, hot_rows)
+    album_hot = hot_keys_of(cat["r_albums_tracks"], ["album_id"], hot_share)
     albums = album_links(cat, True, album_hot).select("_link_track", *album_columns).distinct()
-    artist_hot = hot_keys_of(cat["r_track_artist"], ["artist_id"], hot_share, hot_rows)
+    artist_hot = hot_keys_of(cat["r_track_artist"], ["artist_id"], hot_share)
     artists = artist_links(cat, artist_hot, genres=False).select("_credit_track", *artist_columns).distinct()
 
     out = tracks.join(albums, F.col("id") == F.col("_link_track"), "left").drop("_link_track")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
@@ -11,19 +9,29 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from trackstats import schemas
 from trackstats.functions.parsing import to_double, to_long
 
-REPLACEMENT_CHARACTER = "\ufffd"
+#: One well-formed character of UTF-8 in hexadecimal, by its first byte.
+_CHARACTER = "|".join(
+    (
+        "[0-7].",
+        "(?:C[2-9A-F]|D.)[89AB].",
+        "E0[AB].[89AB].",
+        "(?:E[1-9A-CEF])(?:[89AB].){2}",
+        "ED[89].[89AB].",
+        "F0[9AB].(?:[89AB].){2}",
+        "F[1-3](?:[89AB].){3}",
+        "F48.(?:[89AB].){2}",
+    )
+)
 
 
 def utf8_clean(c: Column) -> Column:
-    """The text without its invalid UTF-8 byte sequences.
+    """The text without its invalid UTF-8 bytes; all well-formed characters stay.
 
-    Valid text is returned unchanged, a genuine U+FFFD included. Invalid
-    text has each bad sequence replaced by U+FFFD and those are then
-    removed, which also removes a genuine U+FFFD from that same value.
+    In text that is invalid somewhere, each match takes a character, which is
+    put back, or else a single byte, which is not.
     """
-    return F.when(F.is_valid_utf8(c), c).otherwise(
-        F.replace(F.make_valid_utf8(c), F.lit(REPLACEMENT_CHARACTER), F.lit(""))
-    )
+    kept = F.regexp_replace(F.hex(c.cast("binary")), f"({_CHARACTER})|..", "$1")
+    return F.when(F.is_valid_utf8(c), c).otherwise(F.unhex(kept).cast("string"))
 
 
 def clean_utf8(df: DataFrame) -> DataFrame:
@@ -88,8 +96,3 @@ def export_types() -> StructType:
 def conform_types(df: DataFrame) -> DataFrame:
     """Cast whichever of the 31 known export columns exist to their fixed types."""
     return conform(df, export_types())
-
-
-def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL (or NaN) in any of ``subset`` (all columns by default)."""
-    return df.na.drop(subset=list(subset) if subset else None)

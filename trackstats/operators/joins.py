@@ -3,78 +3,46 @@
 The catalogue's bridge tables are skewed: one compilation artist is credited
 on about a tenth of all track-artist links, and a bridge may repeat a row
 many times. A plain sort-merge join sends every row of a key to one task, so
-a hot key makes one straggler task that may spill or fail. Here the hot keys
-are found with a heavy-hitter sketch (``DataFrame.stat.freqItems``) whose
-candidates are then counted exactly; at most ``1 / share`` keys qualify, so
-the list handed to the plan is bounded regardless of data size. Rows of
-hot keys are spread over ``buckets`` salt values on the skewed side and the
-matching rows of the other side are replicated once per salt value. Cold
-keys join as usual.
+a hot key makes one straggler task that may spill or fail. Hot keys are found
+with one pass of a heavy-hitter sketch; at most ``1 / share`` keys qualify, so
+the list handed to the plan is bounded regardless of data size. Both sides
+then get a salt: rows of hot keys are spread over ``buckets`` values on the
+skewed side, the other side's rows of those keys are repeated once per value,
+and all other rows have salt 0. One join on key and salt reads each side once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "_salt"
+#: Values a sketch keeps count of; its counts are off by less than a thousandth of the rows.
+SKETCH_ITEMS = 10_000
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01, min_rows: int = 1_000_000) -> list:
-    """Keys holding at least ``share`` of the rows of ``df`` and at least ``min_rows`` rows.
-
-    See :func:`hot_keys_of`.
-    """
-    return hot_keys_of(df, [key], share, min_rows)[key]
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Keys holding at least ``share`` of the rows of ``df``; see :func:`hot_keys_of`."""
+    return hot_keys_of(df, [key], share)[key]
 
 
-def hot_keys_of(
-    df: DataFrame, keys: Sequence[str], share: float = 0.01, min_rows: int = 1_000_000
-) -> dict[str, list]:
+def hot_keys_of(df: DataFrame, keys: Sequence[str], share: float = 0.01) -> dict[str, list]:
     """Hot keys of several columns of one table, at most ``1 / share`` per column.
 
-    A key is hot when it holds at least ``share`` of all rows and at least
-    ``min_rows`` rows; below that one task handles the key comfortably and
-    salting would only add work. The row count comes first (a metadata
-    read for a Parquet table); if no key can reach ``min_rows`` nothing
-    else is read. Otherwise a heavy-hitter sketch (``freqItems``, one pass
-    merged map-side) proposes candidates and one more pass counts the
-    candidates exactly, so false positives are dropped. NULL is never hot,
-    since NULL keys match nothing in an equi-join.
+    A key is hot when it holds about ``share`` of all rows or more, however
+    many those are. All columns are read in one pass, combined map-side. NULL
+    can be hot too: its rows match nothing, but a left join keeps them.
     """
-    total = df.count()
-    threshold = max(min_rows, int(share * total))
-    out: dict[str, list] = {k: [] for k in keys}
-    if total < threshold:
-        return out
-    row = df.select(*keys).stat.freqItems(list(keys), support=share).first()
-    for i, key in enumerate(keys):
-        candidates = [k for k in (row[i] if row is not None else []) if k is not None]
-        if not candidates:
-            continue
-        counted = (
-            df.where(F.col(key).isin(candidates))
-            .groupBy(key)
-            .count()
-            .where(F.col("count") >= F.lit(threshold))
-            .collect()
-        )
-        out[key] = sorted(r[0] for r in counted)
-    return out
-
-
-def _salted(df: DataFrame, buckets: int) -> DataFrame:
-    # The salt follows the row's position in its input split, so copies of
-    # one row are spread too; a recomputed task reads the same split and
-    # assigns the same salts.
-    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets))
-    return df.withColumn(_SALT, spread)
-
-
-def _replicated(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    most = int(1 / share) + 1
+    sketches = [F.expr(f"approx_top_k(`{k}`, {most}, {SKETCH_ITEMS})") for k in keys]
+    total, *found = df.agg(F.count(F.lit(1)), *sketches).first()
+    return {k: [i["item"] for i in items if i["count"] >= share * total] for k, items in zip(keys, found, strict=True)}
+
+
+def _is_hot(key: str, keys: Sequence) -> Column:
+    """True for the hot keys that can match, those other than NULL."""
+    return F.coalesce(F.col(key).isin([k for k in keys if k is not None]), F.lit(False))
 
 
 def skew_join(
@@ -91,14 +59,12 @@ def skew_join(
 
     ``keys`` are the hot keys (for instance from :func:`hot_keys` on the
     skewed side); with none, this is a plain join. ``skewed`` names the side
-    holding them. ``how`` is ``"left"`` or ``"inner"``.
-
-    Rows of cold keys (and NULL keys) join as usual. Rows of hot keys are
-    salted on the skewed side and the other side's rows of those keys are
-    replicated once per salt, so each hot key is joined by ``buckets`` tasks.
-    When the right side is skewed its hot keys occur on the right by
-    construction, so their left rows always find a match and an inner join
-    of the hot parts is exact for both join types.
+    holding them, where each of them must occur. ``how`` is ``"left"`` or
+    ``"inner"``.
+
+    The salt is a hash of the row's contents, so a task that is run again
+    gives each row the same one, whatever order its input comes in. Left rows
+    without a key are spread as well.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -109,14 +75,22 @@ def skew_join(
     on = F.col(left_key) == F.col(right_key)
     if not keys:
         return left.join(right, on, how)
-    keys = list(keys)
-    lhot, rhot = F.col(left_key).isin(keys), F.col(right_key).isin(keys)
-    cold = left.where(~lhot | lhot.isNull()).join(right.where(~rhot | rhot.isNull()), on, how)
-    lh, rh = left.where(lhot), right.where(rhot)
+
+    def spread(df: DataFrame, key: str, hot: Column) -> Column:
+        return F.when(hot | F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+
+    def repeated(hot: Column) -> Column:
+        return F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
+
+    hot_left, hot_right = _is_hot(left_key, keys), _is_hot(right_key, keys)
     if skewed == "left":
-        lh, rh, hot_how = _salted(lh, buckets), _replicated(rh, buckets), how
+        left = left.withColumn("_salt", spread(left, left_key, hot_left))
+        right = right.withColumn("_salt_r", repeated(hot_right))
     else:
-        lh, rh, hot_how = _replicated(lh, buckets), _salted(rh, buckets), "inner"
-    rh = rh.withColumnRenamed(_SALT, "_salt_r")
-    hot = lh.join(rh, on & (F.col(_SALT) == F.col("_salt_r")), hot_how).drop(_SALT, "_salt_r")
-    return cold.unionByName(hot)
+        left = left.withColumn("_salt", repeated(hot_left))
+        right = right.withColumn("_salt_r", spread(right, right_key, hot_right))
+    out = left.join(right, on & (F.col("_salt") == F.col("_salt_r")), how)
+    if skewed == "right" and how == "left":
+        # A hot key has matches, but perhaps not for each salt its row was repeated for.
+        out = out.where(~hot_left | F.col(right_key).isNotNull())
+    return out.drop("_salt", "_salt_r")

@@ -12,24 +12,21 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from trackstats import schemas
 from trackstats.operators import cleaning, integrity
 from trackstats.operators.catalogue import flatten
-from trackstats.sources.files import read_csv, write_csv
-from trackstats.sources.tables import load_catalogue, load_table
+from trackstats.sources.files import write_csv
+from trackstats.sources.tables import load_catalogue, load_table, stored_table
 from trackstats.sources.versions import commit_tables, row_counts
-from trackstats.sources.workspace import output_path
+from trackstats.sources.workspace import materialize, output_path
 
 
 def flatten_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """The flat songs table, written as a CSV folder (replacing it) and read back.
+    """The flat songs table, also written as a CSV folder, which it replaces.
 
-    The CSV round trip is exact: quoting keeps commas, quotes and newlines,
-    quoted empty text stays empty and unquoted empty fields are NULL, and
-    the declared schema restores the types, so the product of the joins is
-    computed and written once.
+    The product of the joins is computed once, into a Parquet folder of its
+    own; the CSV is written from there.
     """
-    flat = flatten(load_catalogue(spark, root))
-    path = output_path(spark, "songs_flat_csv")
-    write_csv(flat, path)
-    return read_csv(spark, path, flat.schema, keep_empty=True)
+    flat = materialize(spark, flatten(load_catalogue(spark, root)), "songs_flat")
+    write_csv(flat, output_path(spark, "songs_flat_csv"))
+    return flat
 
 
 def catalogue_summary_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -70,25 +67,31 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_catalogue(cat: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each table with its columns cast to the declared types (bad values NULL)."""
+    """Each table with its columns cast to the declared types; bad values become NULL, further columns stay.
+
+    A table that lacks a declared column is an error.
+    """
+    for table in schemas.CATALOGUE_TABLES:
+        if missing := set(schemas.CATALOGUE[table].names) - set(cat[table].columns):
+            raise ValueError(f"{table} lacks {', '.join(sorted(missing))}")
     return {t: cleaning.conform(cat[t], schemas.CATALOGUE[t]) for t in schemas.CATALOGUE_TABLES}
 
 
 def typed_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the nine tables with declared types into a new committed version."""
-    typed = typed_catalogue(load_catalogue(spark, root))
+    typed = typed_catalogue({t: stored_table(spark, root, t) for t in schemas.CATALOGUE_TABLES})
     folder = commit_tables(spark, output_path(spark, "catalogue_typed"), typed)
     return row_counts(spark, folder, schemas.CATALOGUE_TABLES)
 
 
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
     """The flat export with its known columns cast to their fixed types."""
-    return cleaning.conform_types(load_table(spark, root, "song_export"))
+    return cleaning.conform_types(stored_table(spark, root, "song_export"))
 
 
 def clean_utf8(spark: SparkSession, root: str) -> DataFrame:
     """The tracks table with invalid UTF-8 removed from every text column."""
-    return cleaning.clean_utf8(load_table(spark, root, "tracks"))
+    return cleaning.clean_utf8(stored_table(spark, root, "tracks"))
 
 
 # Labels for album groups: (album_group, label, ord); NULL groups are 'Unknown'.

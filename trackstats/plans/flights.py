@@ -14,7 +14,7 @@ from trackstats import schemas
 from trackstats.operators.relational import ordered_positions, top_k
 from trackstats.sources.files import read_csv, read_json, write_csv, write_json
 from trackstats.sources.tables import load_flights
-from trackstats.sources.workspace import output_path
+from trackstats.sources.workspace import materialize, output_path
 
 DEST, ORIGIN, COUNT = "DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", "count"
 HOME_COUNTRY = "Valdoria"
@@ -44,9 +44,9 @@ def flight_top_destinations(spark: SparkSession, root: str, k: int = 5) -> DataF
     """The five destinations with the most flights, also written as JSON lines."""
     order = [F.col("destination_total").desc_nulls_last(), F.col(DEST).asc()]
     top = top_k(destination_totals(load_flights(spark, root)), order, k)
-    path = output_path(spark, "top_destinations_json")
-    write_json(top, path)
-    return read_json(spark, path, top.schema)
+    rows = materialize(spark, top, "top_destinations").orderBy(*order)
+    write_json(rows.coalesce(1), output_path(spark, "top_destinations_json"))
+    return rows
 
 
 def flight_distinct_routes(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,9 @@ Multi-line values need ``multiLine`` on read; white space is kept as is.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -21,6 +22,8 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nanValue": "NaN",
     "encoding": "UTF-8",
+    # Columns go by the names in the header; a file with others than expected is an error.
+    "enforceSchema": "false",
 }
 
 
@@ -34,6 +37,9 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV folder with a header; the schema is inferred when not given.
 
+    ``schema`` gives columns their types by name: a file may have them in any
+    order, lack some, or have others, which are read as text.
+
     With ``multiLine`` each file is read by one task; a folder of many part
     files (as Spark writes them) still reads in parallel. By default empty
     text reads as NULL; ``keep_empty`` keeps a quoted empty field as ``''``,
@@ -43,7 +49,15 @@ def read_csv(
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
-        reader = reader.schema(schema).option("mode", "PERMISSIVE")
+        types = {f.name: f for f in schema.fields}
+        try:
+            names = reader.csv(path).columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            names = schema.names  # a folder without files
+        own = StructType([types.get(n, StructField(n, StringType())) for n in names])
+        reader = reader.schema(own).option("mode", "PERMISSIVE")
     return reader.csv(path)
 
 

@@ -32,6 +32,11 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table with the columns and types it is stored with, whatever is declared."""
+    return spark.read.parquet(table_path(root, name))
+
+
 def load_catalogue(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The nine catalogue tables, by name."""
     return {name: load_table(spark, root, name) for name in schemas.CATALOGUE_TABLES}
