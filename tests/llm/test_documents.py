@@ -206,3 +206,12 @@ def test_empty_tables(empty):
         neighbours.search(empty.selectExpr("doc_id AS vec_id", "array(0D) AS embedding"), F.lit(True)),
     ):
         assert result.count() == 0
+
+
+def test_good_documents_keep_their_own_columns(docs, empty):
+    verdicts = {r.doc_id: r.kept for r in quality_rules.assess(docs).select("doc_id", "kept").collect()}
+    rows = quality_rules.keep_good(docs).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(i for i, kept in verdicts.items() if kept)
+    assert rows and {(r.n_words, r.block) for r in rows} == {("clash", 1)}
+    good = quality_rules.keep_good(empty)
+    assert good.columns == empty.columns and good.count() == 0
