@@ -190,6 +190,16 @@ def test_neighbours_are_near(spark):
     assert set(found) == set(range(0, 1500, 20)) and hits >= 0.9 * 750
 
 
+def test_neighbours_are_found_from_a_narrow_start(spark):
+    vectors = np.random.default_rng(4).normal(size=(800, 48))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.search(df, F.col("vec_id") % 20 == 0, count=10, size=8, beam=11).collect()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(40), np.arange(0, 800, 20)] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :10]
+    assert sum(x.vec_id in nearest[x.query_id // 20] for x in found) >= 0.9 * 400
+
+
 def test_classifier_on_held_out_rows(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.01", "labels.parquet"))

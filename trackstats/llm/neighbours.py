@@ -6,7 +6,9 @@ are introduced to one another, and a vector keeps the nearest it has met,
 until few lists change. Vectors are lengthened by one component to equal
 norms, so that nearness in the graph and inner product agree for vectors of
 any length. A query starts at its own place in the graph and moves on to
-neighbours of the nearest found so far.
+neighbours of the nearest found so far, until it finds none nearer. How many
+it keeps on the way is settled on a sample of queries, compared with all
+vectors: larger tables need more.
 
 Equal vectors are one node, standing for its smallest ids: no more of them
 can be in a result, since ties go to smaller ids.
@@ -129,11 +131,11 @@ def _introduce(scale: float):
     return meet
 
 
-def neighbour_graph(nodes: DataFrame, size: int = 30, trees: int = 4, change: float = 0.01, most_rounds: int = 8) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, size: int = 30, trees: int = 4, change: float = 0.01) -> DataFrame:
     """(id, near): the ``size`` nearest found for each node (id, w), as (score, id), nearest first.
 
-    Rounds end when less than ``change`` of the entries are new, or after
-    ``most_rounds``.
+    Rounds end when at most ``change`` of the entries are new. Lists only get
+    nearer, so they do end.
     """
     spark = nodes.sparkSession
     ship_package(spark)
@@ -141,7 +143,7 @@ def neighbour_graph(nodes: DataFrame, size: int = 30, trees: int = 4, change: fl
     total, largest = nodes.agg(F.count("*"), F.max(F.array_max(F.transform("w", F.abs)))).first()
     # Vectors travel to their neighbours' hosts a byte a component; searches score the originals.
     total, scale = total * size, 127 / largest
-    for _ in range(most_rounds):
+    while True:
         known = graph.select("id", F.when(F.size("near") >= size, F.element_at("near", -1)["score"]).otherwise(float("-inf")).alias("worst"))
         card = nodes.join(known, "id", "left").select("id", F.struct("id", F.transform("w", lambda x: F.round(x * scale).cast("tinyint")).alias("w"), F.coalesce("worst", F.lit(float("-inf"))).cast("float").alias("worst")).alias("card"))
         meetings = graph.select(F.col("id").alias("host"), F.explode(F.concat(F.array("id"), F.transform("near", lambda n: n["id"]))).alias("id"))
@@ -152,17 +154,78 @@ def neighbour_graph(nodes: DataFrame, size: int = 30, trees: int = 4, change: fl
         old = before.select("id", F.transform("near", lambda n: n["id"]).alias("old"))
         new = graph.join(old, "id", "left").agg(F.sum(F.size(F.array_except(F.transform("near", lambda n: n["id"]), F.coalesce("old", F.array().cast("array<long>")))))).first()[0]
         if (new or 0) <= change * total:
-            break
-    return graph
+            return graph
 
 
-def search(table: DataFrame, queries: Column, count: int = 20, key: str = "vec_id", vector: str = "embedding", size: int = 30, beam: int = 60, steps: int = 2) -> DataFrame:
+def _walk(found: DataFrame, starts: DataFrame, edges: DataFrame, vector_of: DataFrame, beam: int) -> DataFrame:
+    """(query, best, fresh): the ``beam`` nearest reached for each query, as (far, id), nearest first.
+
+    Each move looks at the neighbours of ``fresh``, those not looked at yet,
+    and the last one leaves none.
+    """
+    spark = found.sparkSession
+    while True:
+        seen = found.select("query", F.explode("fresh").alias("at"))
+        reached = seen.join(edges, "at").select("query", F.explode("next").alias("id")).distinct()
+        scored = reached.join(vector_of, "id").join(starts, "query").select("query", "id", (-dot(F.col("q"), F.col("v"))).alias("far"))
+        met = scored.groupBy("query").agg(F.slice(F.array_sort(F.collect_list(F.struct("far", "id"))), 1, beam).alias("met"))
+        both = F.array_distinct(F.concat("best", F.coalesce("met", F.array().cast("array<struct<far: double, id: long>>"))))
+        moved = found.join(met, "query", "left").select("query", F.col("best").alias("old"), F.slice(F.array_sort(both), 1, beam).alias("best"))
+        found = materialize(spark, moved.select("query", "best", F.transform(F.array_except("best", "old"), lambda b: b["id"]).alias("fresh")), "found")
+        if found.where(F.size("fresh") > 0).isEmpty():
+            return found
+
+
+def _least_scores(vector_of: DataFrame, ids: list[int], vectors: np.ndarray, count: int) -> dict[int, float]:
+    """The score of the last of the ``count`` nearest of all other vectors, for each of a few queries."""
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.empty((len(ids), 0))
+        for batch in batches:
+            others = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            scores = np.where(np.array(ids)[:, None] == batch.column("id").to_numpy(), -np.inf, vectors @ others.T)
+            best = -np.sort(-np.concatenate((best, scores), axis=1), axis=1)[:, :count]
+        query, scores = np.repeat(ids, best.shape[1]), best.ravel()
+        yield pa.record_batch({"query": query[scores > -np.inf], "score": scores[scores > -np.inf]})
+
+    scores = vector_of.select("id", "v").mapInArrow(nearest, "query long, score double")
+    least = F.array_min(F.slice(F.sort_array(F.collect_list("score"), asc=False), 1, count))
+    return {r["query"]: r["least"] for r in scores.groupBy("query").agg(least.alias("least")).collect()}
+
+
+def _wide_enough(found: DataFrame, starts: DataFrame, edges: DataFrame, vector_of: DataFrame, beam: int, count: int, recall: float, sample: int = 100) -> int:
+    """``beam``, doubled until a sample of queries finds ``recall`` of its ``count`` nearest."""
+    spark = found.sparkSession
+    picked = materialize(spark, starts.orderBy(F.xxhash64("query"), "query").limit(sample), "sample")
+    rows = picked.collect()
+    if not rows:
+        return beam
+    vectors = np.array([r["q"] for r in rows])
+    least = _least_scores(vector_of, [r["query"] for r in rows], vectors, count)
+    # Sums in another order differ in their last digits.
+    slack = {r["query"]: 1e-12 * float(np.abs(v).sum()) * float(np.abs(vectors).max()) for r, v in zip(rows, vectors, strict=True)}
+    total = vector_of.count() - 1
+    wanted = recall * min(count, total) * len(rows)
+    found = found.join(picked.select("query"), "query")
+    while True:
+        found = _walk(found, picked, edges, vector_of, beam)
+        lists = found.select("query", F.size("best").alias("size"), F.slice(F.filter("best", lambda b: b["id"] != F.col("query")), 1, count).alias("best")).collect()
+        hits = sum(-b["far"] >= least[r["query"]] - slack[r["query"]] for r in lists if r["query"] in least for b in r["best"])
+        # Lists that are not full hold all that can be reached.
+        if hits >= wanted or all(r["size"] < beam for r in lists):
+            return beam
+        beam *= 2
+        found = found.withColumn("fresh", F.transform("best", lambda b: b["id"]))
+
+
+def search(table: DataFrame, queries: Column, count: int = 20, key: str = "vec_id", vector: str = "embedding", size: int = 30, beam: int = 60, recall: float = 0.95) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``count`` nearest found for each row that ``queries`` picks.
 
     Nearness is the inner product in double precision; ties go to the smaller
     id, and a row is not its own neighbour. Vectors that are null, zero or
     hold null or non-finite components take no part. All vectors have one
-    length. Each of ``steps`` moves looks at the neighbours of the ``beam`` nearest found.
+    length. Searches keep the ``beam`` nearest found, or as many more as a
+    sample of queries needs to find ``recall`` of its true neighbours.
     """
     spark = table.sparkSession
     asked = valid_vectors(table.where(queries), key, vector).select("id")
@@ -184,14 +247,11 @@ def search(table: DataFrame, queries: Column, count: int = 20, key: str = "vec_i
         F.col("n.id").alias("id"), F.array(F.struct("n.score", F.col("other").alias("id"))).alias("near")
     )
     edges = materialize(spark, _merged(graph.unionByName(back), 2 * size), "edges").select(F.col("id").alias("at"), F.transform("near", lambda n: n["id"]).alias("next"))
-    found = materialize(spark, starts.select("query", F.array("query").alias("found")), "found")
-    for _ in range(steps + 1):
-        seen = found.select("query", F.explode("found").alias("at"))
-        reached = seen.join(edges, "at", "left").select("query", F.explode(F.concat(F.array("at"), F.coalesce("next", F.array().cast("array<long>")))).alias("id")).distinct()
-        scored = reached.join(vector_of, "id").join(starts, "query").select("query", "id", dot(F.col("q"), F.col("v")).alias("score"))
-        ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "id")))
-        best = materialize(spark, scored.groupBy("query").agg(F.slice(ranked, 1, max(beam, count + 1)).alias("best")), "found")
-        found = best.select("query", F.transform("best", lambda b: b["id"]).alias("found"))
+    starts = materialize(spark, starts, "starts")
+    itself = F.struct((-dot(F.col("q"), F.col("q"))).alias("far"), F.col("query").alias("id"))
+    found = starts.select("query", F.array(itself).alias("best"), F.array("query").alias("fresh"))
+    beam = _wide_enough(found, starts, edges, vector_of, max(beam, count + 1), count, recall)
+    best = _walk(found, starts, edges, vector_of, beam)
     hits = best.select("query", F.explode("best").alias("b")).select("query", F.col("b.id").alias("node"), F.col("b.far").alias("far"))
     rows = hits.join(_smallest_ids(members, count + 1), "node")
     ordered = F.slice(F.array_sort(F.collect_list(F.struct("far", "id"))), 1, count + 1)
