@@ -152,6 +152,16 @@ def test_licence_wordings_are_found(spark):
     ]
 
 
+def test_all_licences_of_one_text_are_found(spark):
+    wordings = [t.wording for t in licences.TEMPLATES]
+    scattered = " license software copy public permission " * 40
+    texts = [" ".join(wordings), " and ".join(reversed(wordings)), scattered + scattered.join(wordings), "apache license " + wordings[1]]
+    found = {r.doc_id: r for r in licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    labels = {t.label for t in licences.TEMPLATES}
+    assert all(labels <= set(found[i].labels.split(",")) and found[i].score == 1 for i in range(3))
+    assert found[3].labels == "apache-2.0"
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_equal_the_library(spark, name):
     from tokenizers import Tokenizer

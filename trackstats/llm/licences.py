@@ -1,12 +1,11 @@
 """Finding licence texts with a positional index of rare words.
 
-Licence wordings (templates) are indexed by word: each word of a template
-posts the template and the word's place in it. For a document, the words
-that occur in any template are taken with their places, those rarest in the
-whole corpus (highest inverse document frequency) are looked up, and every
-posting votes for the place where the template would begin. Votes that agree
-on one beginning show that the words stand as in the template; a template
-counts once its mandatory phrase stands in the document too.
+Licence wordings (templates) are indexed by word and place. A template counts
+only where its key phrase stands, so of that phrase the word rarest in the
+whole corpus (highest inverse document frequency) is looked up: each of its
+places in a document tells where the template would begin. There, all words
+that stand as in the template vote for it. Every template and every place is
+looked at by itself, so a text may quote any number of licences.
 
 Only Spark functions are used. Texts are read once: what is kept of a
 document is its few licence words, written to the shared folder, from which
@@ -83,28 +82,23 @@ def phrase_starts(hits: Column, phrase: str) -> Column:
     return F.array_compact(F.transform(hits, start))
 
 
-def _postings(template: Template) -> Column:
-    return F.array(*[F.struct(F.lit(w).alias("w"), F.lit(q).alias("q")) for q, w in enumerate(template.wording.split()) if w not in COMMON])
+def _most_votes(hits: Column, template: Template, frequency: dict[str, int]) -> Column:
+    """The most words in place at any beginning where the key phrase stands; null without any."""
+    words, key = template.wording.split(), template.key_phrase.split()
+    offset = words.index(key[0])
+    expected = F.array(*[F.lit(None if w in COMMON else w).cast("string") for w in words])
+    needed = [(k, w) for k, w in enumerate(key, offset) if w not in COMMON]
+    place, rarest = min(needed, key=lambda n: (frequency.get(n[1], 0), n))
 
+    def votes(hit: Column, at: Column) -> Column:
+        begin = hit["i"] - place
+        # Places grow from hit to hit, so no others can lie within the wording.
+        near = F.slice(hits, F.greatest(at + 1 - place, F.lit(1)), F.lit(len(words)))
+        in_place = F.filter(near, lambda h: F.get(expected, h["i"] - begin) == h["w"])
+        of_key = F.filter(in_place, lambda h: (h["i"] - begin).between(offset, offset + len(key) - 1))
+        return F.when(hit["w"] == rarest, F.when(F.size(of_key) == len(needed), F.size(in_place)))
 
-def _best_beginning(hits: Column, template: Template) -> Column:
-    """The beginning that most votes agree on, as (votes, at); null without votes.
-
-    Sorted votes put equal ones side by side, so one pass finds the longest
-    run. Of equally long runs the first counts.
-    """
-    votes = F.flatten(F.transform(hits, lambda h: F.transform(F.filter(_postings(template), lambda p: p["w"] == h["w"]), lambda p: h["i"] - p["q"])))
-    none = F.lit(None).cast("int")
-    state = F.struct(F.lit(0).alias("votes"), none.alias("at"), F.lit(0).alias("run"), none.alias("last"))
-
-    def count(s: Column, vote: Column) -> Column:
-        run = F.when(s["last"].eqNullSafe(vote), s["run"] + 1).otherwise(1)
-        longer = run > s["votes"]
-        return F.struct(
-            F.when(longer, run).otherwise(s["votes"]).alias("votes"), F.when(longer, vote).otherwise(s["at"]).alias("at"), run.alias("run"), vote.alias("last")
-        )
-
-    return F.aggregate(F.array_sort(votes), state, count, lambda s: F.when(s["votes"] > 0, F.struct(s["votes"], s["at"])))
+    return F.array_max(F.transform(hits, votes))
 
 
 def scan(
@@ -112,7 +106,6 @@ def scan(
     text: str = "text",
     templates: Sequence[Template] = TEMPLATES,
     phrases: dict[str, str] | None = None,
-    looked_up: int = 8,
     least_votes: int = 3,
 ) -> DataFrame:
     """The columns of ``docs`` but the text, with what licences the text carries.
@@ -121,7 +114,7 @@ def scan(
     ``last_word``, the smallest and largest of them (null without any);
     ``base_labels`` of the phrases found; ``labels``, those and the labels of
     templates found; ``score``: 0 without labels, 0.5 for phrases alone, more
-    the more of a template's rare words stand in place. Labels are distinct,
+    the more of a template's words stand in place. Labels are distinct,
     sorted and joined by commas. A null text is empty. Input columns of these
     names are replaced.
     """
@@ -134,28 +127,15 @@ def scan(
 
     present = found.select(F.explode(F.array_distinct(F.transform(hits, lambda h: h["w"]))).alias("w"))
     frequency = {r["w"]: r["count"] for r in present.groupBy("w").count().collect()}  # at most one row a vocabulary word
-    rarest_first = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
-    rank = F.create_map(*[F.lit(x) for pair in zip(rarest_first, range(len(rarest_first)), strict=True) for x in pair])
-
-    rare, beginnings = spare_name(found, "rare"), [spare_name(found, f"begins_{k}") for k in range(len(templates))]
-    ranked = F.transform(hits, lambda h: F.struct(h["w"].alias("w"), h["i"].alias("i"), F.element_at(rank, h["w"]).alias("r")))
-    scored = found.withColumn(rare, ranked)
-    limit = F.element_at(F.slice(F.array_sort(F.array_distinct(F.transform(rare, lambda h: h["r"]))), 1, looked_up), -1)
-    scored = scored.withColumn(rare, F.when(F.size(rare) > 0, F.struct(F.col(rare).alias("all"), limit.alias("limit"))))
-    scored = scored.withColumn(rare, F.filter(F.col(rare)["all"], lambda h: h["r"] <= F.col(rare)["limit"]))
-    scored = scored.withColumns({b: F.when(F.size(rare) >= least_votes, _best_beginning(F.col(rare), t)) for b, t in zip(beginnings, templates, strict=True)})
 
     shares = []
-    for begin, template in zip(beginnings, templates, strict=True):
-        offset = template.wording.split().index(template.key_phrase.split()[0])
-        rare_words = len({w for w in template.wording.split() if w not in COMMON})
-        at = F.col(begin)["at"] + offset
-        stands = F.exists(phrase_starts(F.col(hits), template.key_phrase), lambda i: i == at)
-        share = F.least(F.col(begin)["votes"] / F.lit(float(min(looked_up, rare_words))), F.lit(1.0))
-        shares.append(F.when((F.col(begin)["votes"] >= least_votes) & stands, share))
+    for template in templates:
+        votes = _most_votes(F.col(hits), template, frequency)
+        most = sum(w not in COMMON for w in template.wording.split())
+        shares.append(F.when(votes >= least_votes, votes / F.lit(float(most))))
     starts = {label: phrase_starts(F.col(hits), phrase) for phrase, label in phrases.items()}
-    places, templates_found = spare_name(scored, "places"), spare_name(scored, "templates_found")
-    scored = scored.withColumns(
+    places, templates_found = spare_name(found, "places"), spare_name(found, "templates_found")
+    scored = found.withColumns(
         {
             places: F.array(*[F.struct(F.lit(label).alias("label"), s.alias("at")) for label, s in starts.items()]),
             templates_found: F.array(*[F.struct(F.lit(t.label).alias("label"), s.alias("share")) for t, s in zip(templates, shares, strict=True)]),
@@ -175,4 +155,4 @@ def scan(
             "labels": F.array_join(F.array_sort(F.array_distinct(F.concat(base, F.transform(more, lambda t: t["label"])))), ","),
             "score": F.coalesce(best, F.when(F.size(base) > 0, F.lit(0.5)), F.lit(0.0)),
         }
-    ).drop(count, hits, rare, places, templates_found, *beginnings)
+    ).drop(count, hits, places, templates_found)
