@@ -1,10 +1,10 @@
 """Removing byte strings that an earlier document already has.
 
-In the order of suffixes, those that begin alike are neighbours. For a suffix
-of a document, the nearest ones before and after it that come from an earlier
-document give its longest previous factor; the first ``size`` bytes are a
-later copy if that factor is ``size`` bytes or longer. The first copy, the one
-in the document with the smallest id, stays.
+In the order of suffixes, those that begin alike are neighbours. Suffixes equal
+in their first ``size`` bytes form a group; those bytes are a later copy in
+every document but the group's smallest. Whether ``size`` bytes are equal is
+all that counts, so the lengths of longer matches are not worked out. The first
+copy, the one in the document with the smallest id, stays.
 
 Only suffixes at anchors that several places share are sorted
 (:mod:`trackstats.llm.windows`), each by the ``size`` bytes that decide.
