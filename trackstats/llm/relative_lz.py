@@ -1,12 +1,10 @@
-"""Removing passages that occur more than once, by relative Lempel-Ziv factors.
+"""Removing passages that occur more than once, found by windows of words.
 
-A document is parsed into factors, the longest stretches that some other
-place of the corpus has too. Only factors of ``size`` words or more matter,
-so the reference blocks are indexed by the anchors of their windows of that
-length (:mod:`trackstats.llm.windows`), and a document meets every block that
-shares an anchor with it. A factor grows word by word while its last ``size``
-words are found; where one ends inside a block's share, the window across the
-border is checked like any other, so no repeat is lost between two factors.
+Only repeats of ``size`` words or more matter, and each consists of windows of
+that length that occur elsewhere too. So windows are counted, by their hashes,
+instead of parsing documents into longest factors: the words covered are the
+same, and no borders between factors need care. Windows are compared where
+they share an anchor (:mod:`trackstats.llm.windows`).
 """
 
 from __future__ import annotations
