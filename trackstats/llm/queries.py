@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trackstats.llm import (
     bpe,
+    language_id,
     licences,
     mixing,
     neighbours,
@@ -106,3 +107,12 @@ def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without stretches of 35 words that occur anywhere else."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return relative_lz.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents by id."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    prototypes = language_id.train(docs.where(~held_out))
+    named = language_id.classify(docs.select("doc_id", "text"), prototypes)
+    return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
