@@ -81,6 +81,15 @@ def test_repeated_passages_go(docs):
         assert (row.n_words, row.n_removed) == (len(w), sum(gone))
 
 
+@pytest.mark.parametrize("texts", [["one", "two three", "x" * 90], ["", None, " "]], ids=["unrelated", "empty"])
+def test_nothing_repeats(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: bytes(r.kept).decode() for r in suffix_dedup.remove_copies(df).collect()}
+    assert left == {i: t or "" for i, t in enumerate(texts)}
+    kept = {r.doc_id: r.kept for r in relative_lz.remove_repeats(df, size=12).collect()}
+    assert kept == {i: " ".join(WORD.findall(t or "")) for i, t in enumerate(texts)}
+
+
 def test_similar_documents_are_linked(spark):
     r, texts = random.Random(4), ["one Two", "ONE two", None, "", "a b c d e"]
     for _ in range(6):
@@ -181,6 +190,9 @@ def test_tokens_equal_the_library(spark, name):
     df = spark.createDataFrame([(1, None), (2, "a b")], "doc_id long, text string")
     both = token_counts.count_tokens(bpe.decode(bpe.encode(df, definition), definition), definition).orderBy("doc_id").collect()
     assert [(len(b.ids) // 4, b.n_tokens) for b in both] == [(0, 0), (2, 2)] and both[0].decoded == ""
+    at_once = bpe.encode_and_decode(df, definition).orderBy("doc_id").collect()
+    assert [(b.ids, b.decoded) for b in at_once] == [(b.ids, b.decoded) for b in both]
+    assert bpe.encode_and_decode(df.limit(0), definition).count() == token_counts.count_tokens(df.limit(0), definition).count() == 0
 
 
 def test_neighbours_are_near(spark):

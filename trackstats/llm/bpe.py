@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackstats.llm.shipping import ship_package
+from trackstats.llm.text import spare_name
 
 #: The split that byte-level tokenizers use unless their file has its own.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -44,16 +45,21 @@ def byte_letters() -> list[str]:
 
 
 class Bounded(dict):
-    """A memo that computes what is missing and starts anew when ``limit`` entries are held."""
+    """A memo that computes what is missing and starts anew when ``limit`` entries are held.
 
-    def __init__(self, compute: Callable, limit: int):
+    Keys longer than ``longest`` are computed each time.
+    """
+
+    def __init__(self, compute: Callable, limit: int, longest: int = 64):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.longest = compute, limit, longest
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if isinstance(key, int) or len(key) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -297,3 +303,25 @@ def decode(docs: DataFrame, definition: str, ids: str = "ids", out: str = "decod
             yield pa.array((own.decode(p.as_py() or b"") for p in batch), pa.string())
 
     return docs.withColumn(out, to_text(F.col(ids)))
+
+
+def encode_and_decode(
+    docs: DataFrame, definition: str, text: str = "text", ids: str = "ids", out: str = "decoded", spaced: bool = True
+) -> DataFrame:
+    """``docs`` with the columns of :func:`encode` and :func:`decode`.
+
+    Both run in one function, so a task holds the merge list once.
+    """
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("struct<ids binary, decoded string>")
+    def both_ways(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoded, back = encoder(definition), decoder(definition, spaced)
+        for batch in texts:
+            packed = [encoded.encode(t.as_py() or "") for t in batch]
+            decoded = pa.array((back.decode(p) for p in packed), pa.string())
+            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), decoded], ["ids", "decoded"])
+
+    both = spare_name(docs, "both")
+    made = docs.withColumn(both, both_ways(F.col(text)))
+    return made.withColumns({ids: F.col(both)["ids"], out: F.col(both)["decoded"]}).drop(both)

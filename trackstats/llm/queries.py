@@ -52,10 +52,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    definition = tokenizer_definition()
-    ids = bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), definition).drop("text")
-    decoded = bpe.decode(ids, definition)
-    return decoded.select(
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(docs, tokenizer_definition()).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -245,7 +245,9 @@ def _distinct(units: Units, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _shares(anchor: np.ndarray, shares: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The places of anchors by share, in order of hash within each."""
+    """The places of anchors by share, in order of hash within each; nothing without anchors."""
+    if not len(anchor):
+        return
     share = (anchor % np.uint64(shares)).astype(np.int64)
     order = np.lexsort((anchor, share))
     cuts = np.flatnonzero(np.diff(share[order], prepend=-1))
