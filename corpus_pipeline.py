@@ -30,9 +30,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages that the corpus has more than once; emptied ones go."""
-    cut = relative_lz.remove_repeats(docs).where((F.col("n_removed") == 0) | (F.col("kept") != ""))
+    # Packed, so that added columns replace none of theirs.
+    others = F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", "text")])
+    packed = docs.select("doc_id", "text", others.alias("own"))
+    cut = relative_lz.remove_repeats(packed).where((F.col("n_removed") == 0) | (F.col("kept") != ""))
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*[(new[c] if c in new else F.col("own")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,9 +45,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document's token ids, packed, with their number."""
-    ids = bpe.encode(docs, tokenizer_definition())
-    return ids.select("doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
+    """Each document's token ids, packed, with their number and the digest of the text they decode to."""
+    encoded = bpe.encode_and_decode(docs, tokenizer_definition())
+    return encoded.select(
+        "doc_id", "lang", "source", "ids",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
