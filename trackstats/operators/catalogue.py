@@ -178,6 +178,28 @@ def credit_links(cat: dict[str, DataFrame]) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def track_genres(cat: dict[str, DataFrame], hot_share: float = 0.01) -> DataFrame:
+    """``(_l_track, genre_id, _pairs)``: how many artist and genre links lead from a track to a genre.
+
+    Genres NULL, empty and '0' are left out, and so are artists that the
+    catalogue lacks. Repeated links count; both bridges are grouped first.
+    """
+    genres = (
+        cat["r_artist_genre"]
+        .where(F.col("genre_id").isNotNull() & (F.col("genre_id") != "") & (F.col("genre_id") != "0"))
+        .groupBy(F.col("artist_id").alias("_g_artist"), "genre_id")
+        .agg(F.count(F.lit(1)).alias("_gn"))
+    )
+    matched = cat["artists"].select(F.col("id").alias("_artist")).distinct()
+    genres = genres.join(matched, F.col("_g_artist") == F.col("_artist"), "left_semi")
+    hot = hot_keys_of(cat["r_track_artist"], ["artist_id"], hot_share)["artist_id"]
+    return (
+        skew_join(credit_links(cat), genres, "_l_artist", "_g_artist", "inner", hot)
+        .groupBy("_l_track", "genre_id")
+        .agg(F.sum(F.col("_copies") * F.col("_gn")).alias("_pairs"))
+    )
+
+
 def distinct_track_rows(
     cat: dict[str, DataFrame],
     track_columns: tuple[str, ...],

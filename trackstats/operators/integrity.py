@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackstats import schemas
+from trackstats.operators.joins import skew_join
+from trackstats.sources.workspace import materialize
+
+#: An orphan value on more rows than this is spread over many tasks; the plan names at most ``MOST_HOT``.
+HOT_ROWS, MOST_HOT = 1_000_000, 1000
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -66,6 +71,38 @@ def foreign_key_orphans(cat: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def broken_references(cat: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every table with a column ``broken``: the referring columns of a row that match no kept row.
+
+    Rows that break a reference are not kept themselves, so what refers to them
+    breaks too: parents are settled before their children. NULL breaks nothing.
+    A column's orphan values are found among its distinct values, so a value
+    that many rows share is looked up once, and each table is stored with its
+    findings before its children ask for them.
+    """
+    spark = next(iter(cat.values())).sparkSession
+    references = {t: [(column, parent) for child, column, parent in schemas.FOREIGN_KEYS if child == t] for t in cat}
+    settled: dict[str, DataFrame] = {}
+    while waiting := [t for t in cat if t not in settled]:
+        for table in waiting:
+            if any(parent not in settled for _, parent in references[table]):
+                continue
+            rows, found = cat[table], []
+            for column, parent in references[table]:
+                kept = settled[parent].where(F.size("broken") == 0).select(F.col("id").alias("_kept"))
+                values = cat[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+                # As in foreign_key_orphans, the count keeps the anti join above the aggregation.
+                orphans = values.join(kept, (F.col("_value") == F.col("_kept")) & (F.col("_n") > 0), "left_anti")
+                orphans = materialize(spark, orphans.select(F.col("_value").alias(f"_{column}"), "_n"), "orphans")
+                hot = [r[0] for r in orphans.where(F.col("_n") > HOT_ROWS).select(f"_{column}").take(MOST_HOT)]
+                rows = skew_join(rows, orphans.drop("_n"), column, f"_{column}", "left", hot)
+                found.append(F.when(F.col(f"_{column}").isNotNull(), F.lit(column)))
+            broken = F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
+            rows = rows.select(*cat[table].columns, broken.alias("broken"))
+            settled[table] = materialize(spark, rows, "checked") if found else rows
+    return settled
+
+
 def cascade_delete(cat: dict[str, DataFrame], table: str, doomed: DataFrame) -> dict[str, DataFrame]:
     """The catalogue without the rows of ``table`` whose id is in ``doomed``
     (a one-column DataFrame of ids) and without every row that depends on
@@ -81,6 +118,8 @@ def cascade_delete(cat: dict[str, DataFrame], table: str, doomed: DataFrame) ->
     pending = [(table, doomed.select(F.col(doomed.columns[0]).alias("_doomed")).distinct())]
     while pending:
         parent, ids = pending.pop(0)
+        # Stored, since each dependent table asks for them.
+        ids = materialize(ids.sparkSession, ids, "doomed")
         out[parent] = out[parent].join(ids, F.col("id") == F.col("_doomed"), "left_anti")
         for child, column, target in schemas.FOREIGN_KEYS:
             if target != parent:

@@ -84,6 +84,28 @@ def typed_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return row_counts(spark, folder, schemas.CATALOGUE_TABLES)
 
 
+def constrained_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the nine tables so that every declared reference holds.
+
+    Rows that break a reference, directly or through a parent that does, are
+    set aside: they are written beside the kept ones, as ``set_aside_<table>``,
+    with the referring columns that found no match in ``broken``. All tables
+    become current together, once each is complete. Returns how many rows of
+    each table were kept and set aside.
+    """
+    checked = integrity.broken_references(load_catalogue(spark, root))
+    kept = {t: df.where(F.size("broken") == 0).drop("broken") for t, df in checked.items()}
+    aside = {f"set_aside_{t}": df.where(F.size("broken") > 0) for t, df in checked.items()}
+    folder = commit_tables(spark, output_path(spark, "catalogue_constrained"), kept | aside)
+    counts = row_counts(spark, folder, [*kept, *aside])
+    of = F.regexp_replace("table_name", "^set_aside_", "")
+    is_aside = F.col("table_name").startswith("set_aside_")
+    return counts.groupBy(of.alias("table_name")).agg(
+        F.sum(F.when(~is_aside, F.col("rows")).otherwise(0)).alias("rows_kept"),
+        F.sum(F.when(is_aside, F.col("rows")).otherwise(0)).alias("rows_set_aside"),
+    )
+
+
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
     """The flat export with its known columns cast to their fixed types."""
     return cleaning.conform_types(stored_table(spark, root, "song_export"))
@@ -162,6 +184,22 @@ FLATTEN_DUCKDB = """flat AS (
   LEFT JOIN artists a ON a.id = ta.artist_id
   LEFT JOIN r_artist_genre g ON g.artist_id = a.id)"""
 
+def _constrained_duckdb() -> str:
+    """Per table, the rows whose references all match a kept row, and the others."""
+    references = {t: [(c, p) for child, c, p in schemas.FOREIGN_KEYS if child == t] for t in schemas.CATALOGUE_TABLES}
+    order = sorted(references, key=lambda t: (bool(references[t]), t != "tracks"))
+    holds = {t: " AND ".join(f"({c} IS NULL OR {c} IN (SELECT id FROM kept_{p}))" for c, p in references[t]) or "true" for t in order}
+    ctes = ", ".join(f"kept_{t} AS (SELECT * FROM {t} WHERE {holds[t]})" for t in order)
+    counts = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM kept_{t}) AS rows_kept, "
+        f"(SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM kept_{t}) AS rows_set_aside"
+        for t in order
+    )
+    return f"WITH {ctes} {counts}"
+
+
+CONSTRAINED_REBUILD_DUCKDB = _constrained_duckdb()
+
 FLATTEN_CATALOGUE_DUCKDB = f"WITH {FLATTEN_DUCKDB} SELECT * FROM flat"
 
 CATALOGUE_SUMMARY_COUNTS_DUCKDB = " UNION ALL ".join(
