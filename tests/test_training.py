@@ -135,8 +135,22 @@ def test_label_gaps_use_real_values(spark):
     cells = evaluation.confusion_cells(df)
     row = evaluation.metrics_from_cells(cells).first()
     assert row.accuracy == pytest.approx(2 / 3) and row.mse == pytest.approx(16 / 3)
-    values, matrix = evaluation.dense_rows([tuple(r) for r in cells.collect()])
-    assert values == [0, 5, 9] and matrix == [(0, 1, 0, 0), (5, 0, 0, 1), (9, 0, 0, 1)]
+    matrix = evaluation.dense_matrix(cells)
+    assert matrix.columns == ["label", "0", "5", "9"]
+    assert [tuple(r) for r in matrix.collect()] == [(0, 1, 0, 0), (5, 0, 0, 1), (9, 0, 0, 1)]
+
+
+def test_report_of_very_many_labels(spark):
+    from trackstats.operators import evaluation
+    from trackstats.sources.files import read_csv
+    from trackstats.sources.workspace import output_path
+
+    cells = spark.range(1500).selectExpr("id AS label", "(id * 7) % 1500 AS prediction", "id + 1 AS n")
+    row = evaluation.write_report(spark, "many_labels", cells).first()
+    assert row.n == 1500 * 1501 // 2 and 0 < row.accuracy < 0.01
+    written = read_csv(spark, output_path(spark, "reports", "many_labels", "matrix")).toPandas().set_index("label").sort_index()
+    assert written.shape == (1500, 1500) and all(int(written.loc[i, str(i * 7 % 1500)]) == i + 1 for i in range(0, 1500, 50))
+    assert int(written.to_numpy(dtype=int).sum()) == row.n
 
 
 def test_scaling_of_constant_feature(spark):

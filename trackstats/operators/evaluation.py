@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackstats.sources.files import write_csv
-from trackstats.sources.workspace import output_path
+from trackstats.sources.workspace import materialize, output_path
 
 
 def confusion_cells(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -37,42 +37,30 @@ def metrics_from_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def dense_rows(cells: list[tuple[int, int, int]]) -> tuple[list[int], list[tuple]]:
-    """The square confusion matrix over the sorted union of labels and predictions.
+def dense_matrix(cells: DataFrame) -> DataFrame:
+    """The square confusion matrix: a row for each true label, a column for each predicted one, 0 where empty.
 
-    Returns the axis values and one tuple per true label: the label, then
-    the count for each predicted value in axis order (0 when empty).
+    Both follow the sorted union of labels and predictions. Only these values
+    reach the driver, as column names; the counts are pivoted by Spark.
     """
-    values = sorted({c[0] for c in cells} | {c[1] for c in cells})
-    counts = {(c[0], c[1]): c[2] for c in cells}
-    return values, [(v, *[counts.get((v, p), 0) for p in values]) for v in values]
+    values = cells.select("label").union(cells.select("prediction")).distinct()
+    axis = sorted(r[0] for r in values.collect())
+    named = cells.withColumnRenamed("label", "of")
+    grid = values.join(named, F.col("label") == F.col("of"), "left")
+    return grid.groupBy("label").pivot("prediction", axis).agg(F.sum("n")).na.fill(0).orderBy("label")
 
 
 def write_report(spark: SparkSession, name: str, cells: DataFrame) -> DataFrame:
     """Write a model's report and return its metrics row ``model, n, accuracy, mse``.
 
-    The confusion cells are one row per occurring label pair, so they are
-    bounded by the label domain, not by the data; they are read once and
-    the metrics and the dense matrix follow from them. The report folder
-    ``reports/<name>`` under the output folder holds a ``metrics`` CSV and a
-    ``matrix`` CSV whose rows and columns are named by real label values.
+    The report folder ``reports/<name>`` under the output folder holds a
+    ``metrics`` CSV and a ``matrix`` CSV whose rows and columns are named by
+    real label values. Each is computed from the stored confusion cells, one
+    row per occurring pair of labels.
     """
-    got = [(int(r["label"]), int(r["prediction"]), int(r["n"])) for r in cells.collect()]
-    return write_report_cells(spark, name, got)
-
-
-def write_report_cells(spark: SparkSession, name: str, got: list[tuple[int, int, int]]) -> DataFrame:
-    """:func:`write_report` from confusion cells already read: ``(label, prediction, n)``."""
-    n = sum(c[2] for c in got)
-    hits = sum(c[2] for c in got if c[0] == c[1])
-    sq = sum(c[2] * float(c[1] - c[0]) ** 2 for c in got)
-    metrics = spark.createDataFrame(
-        [(name, n, hits / n if n else None, sq / n if n else None)],
-        "model string, n bigint, accuracy double, mse double",
-    )
-    values, matrix = dense_rows(got)
-    schema = "label bigint" + "".join(f", `{v}` bigint" for v in values)
+    stored = materialize(spark, cells, "confusion_cells")
+    metrics = metrics_from_cells(stored).select(F.lit(name).alias("model"), "n", "accuracy", "mse")
     base = output_path(spark, "reports", name)
-    write_csv(spark.createDataFrame(matrix, schema).coalesce(1), f"{base}/matrix")
-    write_csv(metrics.coalesce(1), f"{base}/metrics")
+    write_csv(dense_matrix(stored), f"{base}/matrix")
+    write_csv(metrics, f"{base}/metrics")
     return metrics

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trackstats.functions.expressions import round_clip
 
-LOGISTIC, GAUSSIAN_NB, LINEAR = "logistic_regression", "gaussian_naive_bayes", "linear_regression"
+LOGISTIC, GAUSSIAN_NB, LINEAR = KINDS = ("logistic_regression", "gaussian_naive_bayes", "linear_regression")
 
 
 @dataclass
@@ -54,31 +54,37 @@ class Model:
 # ------------------------------------------------------------- linear
 
 
-def fit_linear(train: DataFrame, features: Sequence[str], target: str) -> Model:
-    """Least squares with intercept from the normal equations.
+def normal_sums(xs: Sequence[Column], y: Column) -> list[Column]:
+    """Sums of all products among ``xs``, led by a constant 1, and with ``y``."""
+    xs = [F.lit(1.0), *xs]
+    products = [F.sum(xs[i] * xs[j]).alias(f"xx{i}_{j}") for i in range(len(xs)) for j in range(i, len(xs))]
+    return products + [F.sum(x * y).alias(f"xy{i}") for i, x in enumerate(xs)]
 
-    One aggregation gathers ``X'X`` and ``X'y`` (with a leading column of
-    ones); the 7 x 7 system is solved on the driver.
-    """
-    xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
-    y = F.col(target).cast("double")
-    aggs = []
-    for i in range(len(xs)):
-        for j in range(i, len(xs)):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"xx{i}_{j}"))
-        aggs.append(F.sum(xs[i] * y).alias(f"xy{i}"))
-    row = train.agg(*aggs).first()
-    p = len(xs)
+
+def normal_equations(row, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """``X'X`` and ``X'y`` of ``p`` columns from a row of :func:`normal_sums`."""
     xtx = np.zeros((p, p))
-    xty = np.zeros(p)
     for i in range(p):
         for j in range(i, p):
             xtx[i, j] = xtx[j, i] = row[f"xx{i}_{j}"] or 0.0
-        xty[i] = row[f"xy{i}"] or 0.0
+    return xtx, np.array([row[f"xy{i}"] or 0.0 for i in range(p)])
+
+
+def linear_model(features: Sequence[str], xtx: np.ndarray, xty: np.ndarray) -> Model:
     beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
     return Model(LINEAR, list(features), intercepts=[float(beta[0])], coefficients=[[float(b) for b in beta[1:]]])
 
 
+def fit_linear(train: DataFrame, features: Sequence[str], target: str) -> Model:
+    """Least squares with intercept from the normal equations.
+
+    One aggregation gathers ``X'X`` and ``X'y`` (with a leading column of
+    ones); the 7 x 7 system is solved on the driver.
+    """
+    sums = normal_sums([F.col(f).cast("double") for f in features], F.col(target).cast("double"))
+    return linear_model(features, *normal_equations(train.agg(*sums).first(), len(features) + 1))
+
+
 # -------------------------------------------------------- naive Bayes
 
 
@@ -115,108 +121,120 @@ def fit_gaussian_nb(train: DataFrame, features: Sequence[str], target: str, smoo
 # ------------------------------------------------------------ logistic
 
 
-def _partials(features: Sequence[str], target: str, labels: np.ndarray, weights: np.ndarray):
-    """Per-partition loss, gradient and Hessian sums of every class's logistic loss.
+@dataclass
+class TrainingSet:
+    """Which rows a fit uses, and how it scales them.
+
+    All rows but those whose fold is ``without`` (all if None), each feature as
+    ``(x - mean) / std``, or 0 where ``std`` is 0. ``counts`` holds the labels
+    among these rows and their numbers.
+    """
+
+    counts: dict[int, int]
+    means: np.ndarray
+    stds: np.ndarray
+    without: int | None = None
+
+    def scaled(self, x: np.ndarray) -> np.ndarray:
+        return np.where(self.stds > 0, (x - self.means) / np.where(self.stds > 0, self.stds, 1.0), 0.0)
+
 
-    For a batch ``x`` (rows by features, led by 1) and signs ``t`` (+1 for
-    the class, -1 otherwise) with margins ``m = t * (x . w)``: the loss is
+def _partials(features: Sequence[str], target: str, fold: str | None, problems: list[tuple[TrainingSet, np.ndarray, np.ndarray, np.ndarray]]):
+    """Per-partition loss, gradient and Hessian sums of the classes in ``problems``.
+
+    Each problem is a training set with places, labels and weights of its
+    classes. For a batch ``x`` (rows by features, led by 1) and signs ``t`` (+1
+    for the class, -1 otherwise) with margins ``m = t * (x . w)``: the loss is
     ``sum log(1 + exp(-m))``, the gradient ``-sum t s x`` and the Hessian
     ``sum s (1 - s) x x'`` with ``s = sigmoid(-m)``. The Hessian's upper
     triangle for all classes is one product of the per-class weights with
     the pairwise feature products.
     """
-    k, p = weights.shape
+    p = len(features) + 1
     pairs = [(a, b) for a in range(p) for b in range(a, p)]
     left = np.array([a for a, _ in pairs])
     right = np.array([b for _, b in pairs])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        loss = np.zeros(k)
-        grad = np.zeros((k, p))
-        hess = np.zeros((k, len(pairs)))
+        sums = [np.zeros((len(at), 1 + p + len(pairs))) for _, at, _, _ in problems]
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.column_stack([np.ones(len(pdf))] + [pdf[f].to_numpy(dtype=float) for f in features])
-            y = pdf[target].to_numpy(dtype=float)
-            t = np.where(y[:, None] == labels[None, :], 1.0, -1.0)
-            margin = t * (x @ weights.T)
-            loss += np.logaddexp(0.0, -margin).sum(axis=0)
-            s = 0.5 * (1.0 - np.tanh(0.5 * margin))
-            grad += (-(t * s)).T @ x
-            hess += (s * (1.0 - s)).T @ (x[:, left] * x[:, right])
-        cols = {"k": np.arange(k, dtype=np.int32), "loss": loss}
-        for j in range(p):
-            cols[f"g{j}"] = grad[:, j]
-        for i, (a, b) in enumerate(pairs):
-            cols[f"h{a}_{b}"] = hess[:, i]
-        yield pd.DataFrame(cols)
+            raw, target_of = pdf[list(features)].to_numpy(dtype=float), pdf[target].to_numpy(dtype=float)
+            for (part, _, labels, weights), total in zip(problems, sums, strict=True):
+                used = slice(None) if part.without is None else (pdf[fold] != part.without).to_numpy()
+                scaled = part.scaled(raw[used])
+                x = np.column_stack([np.ones(len(scaled)), scaled])
+                t = np.where(target_of[used][:, None] == labels[None, :], 1.0, -1.0)
+                margin = t * (x @ weights.T)
+                s = 0.5 * (1.0 - np.tanh(0.5 * margin))
+                total[:, 0] += np.logaddexp(0.0, -margin).sum(axis=0)
+                total[:, 1 : p + 1] += (-(t * s)).T @ x
+                total[:, p + 1 :] += (s * (1.0 - s)).T @ (x[:, left] * x[:, right])
+        names = ["loss", *[f"g{j}" for j in range(p)], *[f"h{a}_{b}" for a, b in pairs]]
+        places = np.concatenate([at for _, at, _, _ in problems]).astype(np.int32)
+        yield pd.DataFrame({"k": places, **dict(zip(names, np.concatenate(sums).T, strict=True))})
 
     return run
 
 
-def fit_logistic(
-    train: DataFrame,
+def fit_logistic_sets(
+    rows: DataFrame,
     features: Sequence[str],
     target: str,
+    sets: Sequence[TrainingSet],
+    fold: str | None = None,
     c: float = 1.0,
     max_iter: int = 50,
     tol: float = 1e-10,
-) -> Model:
-    """One-vs-rest L2 logistic regression, one binary model per label.
-
-    For each label it minimises ``0.5 * |w|^2 + c * sum(log(1 + exp(-t * w.x)))``
-    with ``x`` led by a constant 1, so the intercept is penalised like the
-    other weights. Newton's method runs for all labels at once: each pass
-    over the rows (``mapInPandas``) emits per-partition loss, gradient and
-    Hessian sums for every label, Spark adds them up, and the driver solves
-    one 7 x 7 system per label. A step that raises a label's objective is
-    halved before the next pass. Classes that have not converged after
-    ``max_iter`` passes are an error. ``train`` should be stored (see
-    :func:`trackstats.sources.workspace.materialize`) since it is read once
-    per pass.
+) -> list[Model]:
+    """:func:`fit_logistic` for several training sets among ``rows``, all in the same passes.
+
+    Newton's method runs for all labels of all sets at once: each pass over the
+    rows (``mapInPandas``) emits per-partition loss, gradient and Hessian sums,
+    Spark adds them up, and the driver solves one small system per label. A
+    step that raises a label's objective is halved before the next pass. A
+    label that has converged takes no part in later passes; labels that have
+    not after ``max_iter`` passes are an error.
     """
-    feats = list(features)
-    # Every Newton pass reads these rows; keep them in executor memory
-    # (spilling to disk) for the length of the fit.
-    rows = train.select(*feats, target).where(F.col(target).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = sorted((int(r[0]), r[1]) for r in rows.groupBy(target).count().collect())
-    labels = np.array([c[0] for c in counts], dtype=float)
-    k, p = len(labels), len(feats) + 1
+    p = len(features) + 1
     hcols = [f"h{a}_{b}" for a in range(p) for b in range(a, p)]
-    schema = "k int, loss double, " + ", ".join(f"g{j} double" for j in range(p)) + ", " + ", ".join(
-        f"{h} double" for h in hcols
-    )
-
-    def evaluate(w: np.ndarray):
-        parts = rows.mapInPandas(_partials(feats, target, labels, w), schema)
-        sums = parts.groupBy("k").agg(*[F.sum(x).alias(x) for x in ["loss"] + [f"g{j}" for j in range(p)] + hcols])
-        loss, grad, hess = np.zeros(k), np.zeros((k, p)), np.zeros((k, p, p))
-        for r in sums.collect():
+    sums = ["loss", *[f"g{j}" for j in range(p)], *hcols]
+    schema = "k int, " + ", ".join(f"{name} double" for name in sums)
+    labels = [np.array(sorted(part.counts), dtype=float) for part in sets]
+    borders = np.cumsum([0, *map(len, labels)])
+    k = int(borders[-1])
+
+    def evaluate(w: np.ndarray, still_open: np.ndarray):
+        problems = []
+        for part, own, start in zip(sets, labels, borders[:-1], strict=True):
+            at = np.flatnonzero(still_open[start : start + len(own)])
+            if len(at):
+                problems.append((part, at + start, own[at], w[at + start]))
+        found = rows.mapInPandas(_partials(features, target, fold, problems), schema)
+        obj, grad, hess = np.zeros(k), np.zeros((k, p)), np.zeros((k, p, p))
+        for r in found.groupBy("k").agg(*[F.sum(x).alias(x) for x in sums]).collect():
             i = r["k"]
-            loss[i] = r["loss"]
-            grad[i] = [r[f"g{j}"] for j in range(p)]
-            for a in range(p):
-                for b in range(a, p):
-                    hess[i, a, b] = hess[i, b, a] = r[f"h{a}_{b}"]
-        obj = 0.5 * (w * w).sum(axis=1) + c * loss
-        return obj, w + c * grad, np.eye(p)[None, :, :] + c * hess
+            obj[i] = 0.5 * (w[i] @ w[i]) + c * r["loss"]
+            grad[i] = w[i] + c * np.array([r[f"g{j}"] for j in range(p)])
+            upper = np.zeros((p, p))
+            upper[np.triu_indices(p)] = [r[h] for h in hcols]
+            hess[i] = np.eye(p) + c * (upper + np.triu(upper, 1).T)
+        return obj, grad, hess
 
     # Start each class at its log-odds with zero slopes: a rare class's
     # intercept sits far below zero, where Newton steps from the origin
     # creep about one unit per pass.
-    n = np.array([c[1] for c in counts], dtype=float)
     w = np.zeros((k, p))
-    w[:, 0] = np.clip(np.log(np.maximum(n, 0.5) / np.maximum(n.sum() - n, 0.5)), -30.0, 30.0)
+    for part, own, start in zip(sets, labels, borders[:-1], strict=True):
+        n = np.array([part.counts[int(label)] for label in own], dtype=float)
+        w[start : start + len(own), 0] = np.clip(np.log(np.maximum(n, 0.5) / np.maximum(n.sum() - n, 0.5)), -30.0, 30.0)
     base_w, base_obj = w.copy(), np.full(k, np.inf)
     direction, step = np.zeros((k, p)), np.ones(k)
-    done = np.zeros(k, dtype=bool)
+    still_open = np.ones(k, dtype=bool)
     it = 0
-    for it in range(1, max_iter + 1):
-        obj, grad, hess = evaluate(w)
-        for i in range(k):
-            if done[i]:
-                continue
+    while still_open.any() and it < max_iter:
+        it += 1
+        obj, grad, hess = evaluate(w, still_open)
+        for i in np.flatnonzero(still_open):
             if obj[i] > base_obj[i] + 1e-12 * max(1.0, abs(base_obj[i])) and step[i] > 1e-8:
                 step[i] *= 0.5
                 w[i] = base_w[i] + step[i] * direction[i]
@@ -225,21 +243,39 @@ def fit_logistic(
             direction[i] = -np.linalg.solve(hess[i], grad[i])
             step[i] = 1.0
             w[i] = base_w[i] + direction[i]
-            if np.max(np.abs(direction[i])) <= tol * max(1.0, np.max(np.abs(base_w[i]))):
-                done[i] = True
-        if done.all():
-            break
-    rows.unpersist()
-    if not done.all():
-        raise RuntimeError(f"{int((~done).sum())} of {k} classes did not converge in {max_iter} passes")
-    return Model(
-        LOGISTIC,
-        feats,
-        labels=[int(v) for v in labels],
-        intercepts=[float(v) for v in w[:, 0]],
-        coefficients=[[float(v) for v in row[1:]] for row in w],
-        iterations=it,
-    )
+            still_open[i] = np.max(np.abs(direction[i])) > tol * max(1.0, np.max(np.abs(base_w[i])))
+    if still_open.any():
+        raise RuntimeError(f"{int(still_open.sum())} of {k} classes did not converge in {max_iter} passes")
+    return [
+        Model(
+            LOGISTIC,
+            list(features),
+            labels=[int(v) for v in own],
+            intercepts=[float(v) for v in w[start : start + len(own), 0]],
+            coefficients=[[float(v) for v in row[1:]] for row in w[start : start + len(own)]],
+            iterations=it,
+        )
+        for own, start in zip(labels, borders[:-1], strict=True)
+    ]
+
+
+def fit_logistic(train: DataFrame, features: Sequence[str], target: str, **options) -> Model:
+    """One-vs-rest L2 logistic regression, one binary model per label.
+
+    For each label it minimises ``0.5 * |w|^2 + c * sum(log(1 + exp(-t * w.x)))``
+    with ``x`` led by a constant 1, so the intercept is penalised like the
+    other weights. ``train`` should be stored (see
+    :func:`trackstats.sources.workspace.materialize`) since it is read once
+    per pass. For ``options`` see :func:`fit_logistic_sets`.
+    """
+    # Every pass reads these rows; keep them in executor memory (spilling to disk) for the length of the fit.
+    rows = train.select(*features, target).where(F.col(target).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {int(r[0]): r[1] for r in rows.groupBy(target).count().collect()}
+        everything = TrainingSet(counts, np.zeros(len(features)), np.ones(len(features)))
+        return fit_logistic_sets(rows, features, target, [everything], **options)[0]
+    finally:
+        rows.unpersist()
 
 
 # ------------------------------------------------------------ scoring

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackstats.functions.expressions import round_clip, seeded_hash
@@ -56,15 +56,13 @@ def models_root(spark: SparkSession) -> str:
 # ------------------------------------------------------------- extract
 
 
-def extract_rows(cat: dict[str, DataFrame]) -> DataFrame:
-    """Distinct complete training rows from the catalogue joins.
+def candidate_rows(cat: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows of the model's features and target from the catalogue joins, incomplete ones included.
 
-    Distinct rows of the flat table over these columns are built from the
-    distinct album and artist values per track (see
-    :func:`~trackstats.operators.catalogue.distinct_track_rows`), then rows
-    with a missing value are dropped.
+    They are built from the distinct album and artist values per track (see
+    :func:`~trackstats.operators.catalogue.distinct_track_rows`).
     """
-    rows = distinct_track_rows(
+    return distinct_track_rows(
         cat,
         ("acousticness", "energy", "loudness", "instrumentalness", "popularity"),
         ("album_popularity",),
@@ -74,12 +72,24 @@ def extract_rows(cat: dict[str, DataFrame]) -> DataFrame:
         F.col("album_popularity").cast("double").alias("album_popularity"),
         "artist_popularity", "popularity",
     )
-    return rows.na.drop(subset=[c for c in rows.columns if c != "id"])
 
 
-def training_extract(spark: SparkSession, root: str) -> DataFrame:
-    """The training set: distinct complete rows per track and album/artist popularity."""
-    return extract_rows(load_catalogue(spark, root))
+def bounded(rows: DataFrame, most: int | None, *key: Column | str) -> DataFrame:
+    """All rows, or with ``most`` a repeatable random sample of that many, chosen by a hash of ``key``."""
+    if most is None:
+        return rows
+    stored = materialize(rows.sparkSession, rows.withColumn("_h", seeded_hash(SEED, F.lit("sample"), *key)), "bounded")
+    return sampling.mark_smallest(stored, "_h", rows.columns, most).where("_first").select(*rows.columns)
+
+
+def training_extract(spark: SparkSession, root: str, most: int | None = None) -> DataFrame:
+    """The training set: distinct complete rows per track and album/artist popularity.
+
+    ``most`` bounds the rows that are looked at, before incomplete ones are
+    dropped; by default all are used.
+    """
+    rows = bounded(candidate_rows(load_catalogue(spark, root)), most, "id", "album_popularity", "artist_popularity")
+    return rows.na.drop(subset=[c for c in rows.columns if c != "id"])
 
 
 def split(spark: SparkSession, extract: DataFrame) -> DataFrame:
@@ -100,21 +110,24 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     return split(spark, training_extract(spark, root))
 
 
-def scaled_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[tuple[str, float, float]]]:
+def scaled_rows(spark: SparkSession, root: str, most: int | None = None) -> tuple[DataFrame, list[tuple[str, float, float]]]:
     """Split rows with z-scored features (train statistics), stored once, and the statistics."""
-    parts = split(spark, training_extract(spark, root))
+    parts = split(spark, training_extract(spark, root, most))
     scaling = stats.scaling_stats(parts.where(F.col("part") == "train"), FEATURES)
     scaled = stats.standardize(parts, scaling).select(*KEY, TARGET, "part", *SCALED)
     return materialize(spark, scaled, "scaled"), scaling
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
-    """Split rows with the six features as z-scores from the train rows' mean and deviation."""
+    """Split rows with the six features as z-scores from the train rows' mean and deviation.
+
+    The least-squares model of the scaled rows is stored with these means and
+    deviations, so that whoever loads it scales new rows alike.
+    """
     scaled, scaling = scaled_rows(spark, root)
-    write_csv(
-        spark.createDataFrame(scaling, "feature string, mean double, std double"),
-        output_path(spark, "scaling_statistics"),
-    )
+    fitted = models.fit_linear(_train(scaled), SCALED, TARGET)
+    fitted.scaling = scaling
+    save_model(spark, fitted, models_root(spark), models.LINEAR, source=root)
     return scaled
 
 
@@ -135,8 +148,8 @@ def _train(scaled: DataFrame) -> DataFrame:
     return scaled.where(F.col("part") == "train")
 
 
-def fit_all(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, models.Model]]:
-    scaled, scaling = scaled_rows(spark, root)
+def fit_all(spark: SparkSession, root: str, most: int | None = None) -> tuple[DataFrame, dict[str, models.Model]]:
+    scaled, scaling = scaled_rows(spark, root, most)
     train = _train(scaled)
     fitted = {
         models.LOGISTIC: models.fit_logistic(train, SCALED, TARGET),
@@ -190,35 +203,32 @@ def predict(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [score(test, m, name) for name, m in fitted.items()])
 
 
-def train_and_compare(spark: SparkSession, root: str) -> DataFrame:
+def train_and_compare(spark: SparkSession, root: str, most: int | None = None) -> DataFrame:
     """Fit the three models, store each with its scaling, report on the test rows.
 
     Returns ``(model, n_test, accuracy, mse)``; each model also gets a report
-    folder with its metrics and confusion cells keyed by real labels.
+    folder with its metrics and confusion cells keyed by real labels. ``most``
+    bounds the rows used (see :func:`training_extract`); by default all are.
     """
-    scaled, fitted = fit_all(spark, root)
+    scaled, fitted = fit_all(spark, root, most)
     test = scaled.where(F.col("part") == "test")
     for name, m in fitted.items():
         save_model(spark, m, models_root(spark), name, source=root)
-    # One job scores the test rows with all three models; the confusion
-    # cells (bounded by the label domain) are read once and split by model.
+    # One job scores the test rows with all three models.
     scored = reduce(DataFrame.unionByName, [score(test, m, name) for name, m in fitted.items()])
-    cells = (
-        scored.where(F.col(TARGET).isNotNull() & F.col("prediction").isNotNull())
-        .groupBy("model", TARGET, "prediction")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
-    frames = [
-        evaluation.write_report_cells(
-            spark, name, [(int(r[TARGET]), int(r["prediction"]), int(r["n"])) for r in cells if r["model"] == name]
-        )
-        for name in fitted
-    ]
-    metrics = reduce(DataFrame.unionByName, frames)
+    metrics = reports(spark, scored.withColumnRenamed(TARGET, "label"), list(fitted))
     return metrics.select("model", F.col("n").alias("n_test"), "accuracy", "mse")
 
 
+def reports(spark: SparkSession, scored: DataFrame, names: list[str]) -> DataFrame:
+    """A report per model from rows of ``model``, ``label`` and ``prediction``; their metrics."""
+    known = scored.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+    cells = known.groupBy("model", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    cells = materialize(spark, cells, "model_cells")
+    own = [cells.where(F.col("model") == name).drop("model") for name in names]
+    return reduce(DataFrame.unionByName, [evaluation.write_report(spark, name, c) for name, c in zip(names, own, strict=True)])
+
+
 def model_store(spark: SparkSession, root: str) -> DataFrame:
     """Save each fitted model twice, load it back and compare predictions on the test rows."""
     scaled, fitted = fit_all(spark, root)
@@ -282,48 +292,94 @@ WHERE acousticness IS NOT NULL AND energy IS NOT NULL AND loudness IS NOT NULL
 """
 
 
-def stored_logistic(spark: SparkSession, root: str) -> models.Model:
-    """The logistic model stored by :func:`train_and_compare` for this catalogue.
+def stored_model(spark: SparkSession, root: str, name: str = models.LOGISTIC) -> models.Model:
+    """The model of that name stored by :func:`train_and_compare` for this catalogue.
 
     A model stored from another catalogue is not used; the catalogue is
-    trained on first.
+    trained on first. An unknown name is a ``ValueError``.
     """
+    if name not in models.KINDS:
+        raise ValueError(f"unknown model {name!r}; choose from {', '.join(models.KINDS)}")
     try:
-        m = load_model(spark, models_root(spark), models.LOGISTIC)
+        m = load_model(spark, models_root(spark), name)
         if m.source == root:
             return m
     except ValueError:
         pass
     train_and_compare(spark, root).collect()
-    return load_model(spark, models_root(spark), models.LOGISTIC)
+    return load_model(spark, models_root(spark), name)
 
 
-def classify(spark: SparkSession, rows: DataFrame, m: models.Model, report: str, out: str) -> DataFrame:
-    """Scale rows with the model's stored statistics, predict, write predictions and report."""
-    scaled = stats.standardize(rows, m.scaling)
-    scored = scaled.select(
-        "track_name", TARGET, models.prediction(m, [F.col(c) for c in SCALED]).alias("predictions")
-    )
+def predicted(rows: DataFrame, m: models.Model, scaling: str = "model") -> DataFrame:
+    """``rows`` with the model's ``prediction``.
+
+    The six features are scaled with the statistics stored with the model, or
+    with ``scaling='batch'`` with those of ``rows`` themselves.
+    """
+    if scaling not in ("model", "batch"):
+        raise ValueError(f"unknown scaling {scaling!r}; choose 'model' or 'batch'")
+    statistics = m.scaling if scaling == "model" else stats.scaling_stats(rows, FEATURES)
+    scaled = stats.standardize(rows, statistics)
+    return scaled.withColumn("prediction", models.prediction(m, [F.col(c) for c in SCALED])).select(*rows.columns, "prediction")
+
+
+def classify(spark: SparkSession, rows: DataFrame, m: models.Model, report: str, out: str, scaling: str = "model") -> DataFrame:
+    """Predict the popularity of ``rows``; write predictions and report."""
+    scored = predicted(rows, m, scaling).select("track_name", TARGET, F.col("prediction").alias("predictions"))
     stored = materialize(spark, scored, "predictions")
     write_csv(stored.select("track_name", "predictions"), output_path(spark, out))
-    evaluation.write_report(spark, report, evaluation.confusion_cells(stored, TARGET, "predictions")).collect()
+    evaluation.write_report(spark, report, evaluation.confusion_cells(stored, TARGET, "predictions"))
     return stored.select("track_name", "predictions")
 
 
 def classify_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Score the export with the stored logistic model: track name and predicted popularity."""
-    m = stored_logistic(spark, root)
+    m = stored_model(spark, root)
     rows = export_features(load_songs(spark, root))
     return classify(spark, rows, m, "logistic_regression-dataframe-spark", "predictions-dataframe")
 
 
 def classify_popularity_sql(spark: SparkSession, root: str) -> DataFrame:
     """The same scoring with the input selected by SQL over the export."""
-    m = stored_logistic(spark, root)
+    m = stored_model(spark, root)
     rows = spark.sql(EXPORT_FEATURES_SPARK_SQL, songs=load_songs(spark, root))
     return classify(spark, rows, m, "logistic_regression-sql-spark", "predictions-sql")
 
 
+def classify_popularity_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Score the export with each stored model under both scalings.
+
+    Each model and scaling has its own CSV folder ``predictions-<model>-<scaling>``
+    and report ``<model>-<scaling>``, which replace earlier ones.
+    """
+    rows = materialize(spark, export_features(load_songs(spark, root)), "export_features")
+    choices = [(name, scaling) for name in models.KINDS for scaling in ("model", "batch")]
+    scored = [
+        predicted(rows, stored_model(spark, root, name), scaling).select(
+            F.lit(name).alias("model"), F.lit(scaling).alias("scaling"), "track_name", TARGET, "prediction"
+        )
+        for name, scaling in choices
+    ]
+    stored = materialize(spark, reduce(DataFrame.unionByName, scored), "predictions_by_model")
+    labelled = stored.select(F.concat_ws("-", "model", "scaling").alias("model"), F.col(TARGET).alias("label"), "prediction")
+    reports(spark, labelled, ["-".join(choice) for choice in choices])
+    for name, scaling in choices:
+        own = stored.where((F.col("model") == name) & (F.col("scaling") == scaling))
+        write_csv(own.select("track_name", "prediction"), output_path(spark, f"predictions-{name}-{scaling}"))
+    return stored
+
+
+def predict_missing_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """The stored logistic model's guess for tracks without a popularity.
+
+    One row per track and distinct pair of album and artist popularity, where
+    all six features are known. A popularity of 0 is known.
+    """
+    m = stored_model(spark, root)
+    unknown = candidate_rows(load_catalogue(spark, root)).where(F.col(TARGET).isNull()).drop(TARGET).na.drop(subset=FEATURES)
+    return predicted(unknown, m).select(*KEY, "prediction")
+
+
 # ------------------------------------------------- metrics on the export
 
 
@@ -359,30 +415,30 @@ def evaluation_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------- correlation
 
 
-def correlation_rows(cat: dict[str, DataFrame]) -> DataFrame:
+def correlation_rows(cat: dict[str, DataFrame], most: int | None = None) -> DataFrame:
     """Distinct (track id + 18 features) rows of the catalogue joins, id dropped.
 
     Built from the distinct album and artist values per track; incomplete
-    rows are dropped by the correlation itself.
+    rows are dropped by the correlation itself. ``most`` bounds the rows.
     """
     track_cols = tuple(c for c in CORRELATION_FEATURES if c not in ("followers", "album_popularity", "artist_popularity"))
     rows = distinct_track_rows(cat, track_cols, ("album_popularity",), ("followers", "artist_popularity"))
-    return rows.select(*CORRELATION_FEATURES)
+    return bounded(rows, most, "id", "album_popularity", "artist_popularity", "followers").select(*CORRELATION_FEATURES)
 
 
-def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
+def feature_correlation(spark: SparkSession, root: str, most: int | None = None) -> DataFrame:
     """Pearson r for all ordered pairs of the 18 catalogue features (324 rows).
 
     The de-duplicated rows are stored once, since the correlation reads
     them in two passes.
     """
-    rows = materialize(spark, correlation_rows(load_catalogue(spark, root)), "correlation_rows")
+    rows = materialize(spark, correlation_rows(load_catalogue(spark, root), most), "correlation_rows")
     return stats.correlation_pairs(rows, CORRELATION_FEATURES)
 
 
-def correlation_wide(spark: SparkSession, root: str) -> DataFrame:
+def correlation_wide(spark: SparkSession, root: str, most: int | None = None) -> DataFrame:
     """The 18 x 18 correlation as a square table, also written as CSV."""
-    square = stats.correlation_square(feature_correlation(spark, root), CORRELATION_FEATURES)
+    square = stats.correlation_square(feature_correlation(spark, root, most), CORRELATION_FEATURES)
     stored = stats.in_feature_order(materialize(spark, square, "correlation_matrix"), CORRELATION_FEATURES)
     write_csv(stored.coalesce(1), output_path(spark, "correlation_matrix"))
     return stored

@@ -92,6 +92,9 @@ EXPORT_STRINGS: tuple[str, ...] = (
     "album_name", "album_group", "album_type", "release_date",
 )
 
+# What a model's report says about it.
+METRICS = _struct(("model", S), ("n", L), ("accuracy", D), ("mse", D))
+
 FLIGHT_COUNTS = _struct(
     ("DEST_COUNTRY_NAME", S), ("ORIGIN_COUNTRY_NAME", S), ("count", L)
 )
