@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from trackstats.operators.joins import hot_keys, skew_join
+from trackstats.operators.joins import hot_keys, lookup, skew_join
 from tests.oracle import normalise
 
 
@@ -67,3 +67,10 @@ def test_salted_join_reads_each_side_once_and_spreads_missing_keys(spark, odd):
     joined = skew_join(cat["r_track_artist"], artists, "artist_id", "id", "left", [None, *hot_keys(cat["r_track_artist"], "artist_id")])
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation") == 2 and plan.count("Join") == 1
+
+
+def test_rows_without_a_key_are_kept_and_match_nothing(spark):
+    left = spark.createDataFrame([("a", "x"), ("b", None), ("x", "y")], "id string, key string")
+    right = spark.createDataFrame([("x", 1), ("b", 2), (None, 3)], "other string, value int")
+    found = lookup(left, right, "key", "other", spread_by="id").select("id", "value").collect()
+    assert sorted(map(tuple, found)) == [("a", 1), ("b", None), ("x", None)]

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackstats.operators.joins import hot_keys_of, skew_join
+from trackstats.operators.joins import hot_keys_of, lookup, skew_join
 
 FEATURE_MEASURES: tuple[str, ...] = (
     "acousticness", "danceability", "energy", "instrumentalness", "liveness",
@@ -111,7 +111,7 @@ def flatten(
         feats = cat["audio_features"].select(
             F.col("id").alias("_feature_id"), *FEATURE_MEASURES, *FEATURE_INTEGERS
         )
-        tracks = tracks.join(feats, F.col("audio_feature_id") == F.col("_feature_id"), "left").drop("_feature_id")
+        tracks = lookup(tracks, feats, "audio_feature_id", "_feature_id", spread_by="id").drop("_feature_id")
     tracks = tracks.drop("audio_feature_id")
 
     # One pass over a bridge finds the hot keys of both its columns.
@@ -225,7 +225,7 @@ def distinct_track_rows(
     tracks = cat["tracks"].select("id", "audio_feature_id", *own)
     if feats:
         features = cat["audio_features"].select(F.col("id").alias("_feature_id"), *feats)
-        tracks = tracks.join(features, F.col("audio_feature_id") == F.col("_feature_id"), "left")
+        tracks = lookup(tracks, features, "audio_feature_id", "_feature_id", spread_by="id")
     tracks = tracks.select("id", *track_columns)
 
     album_hot = hot_keys_of(cat["r_albums_tracks"], ["album_id"], hot_share)

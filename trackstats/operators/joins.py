@@ -40,6 +40,16 @@ def hot_keys_of(df: DataFrame, keys: Sequence[str], share: float = 0.01) -> dict
     return {k: [i["item"] for i in items if i["count"] >= share * total] for k, items in zip(keys, found, strict=True)}
 
 
+def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: str) -> DataFrame:
+    """``left.join(right, left_key == right_key, "left")`` for text keys that may be missing.
+
+    Rows without a key match nothing, but a plain join sends them all to one
+    task. Here they are dealt by ``spread_by`` instead.
+    """
+    key = F.coalesce(F.col(left_key), F.col(spread_by).cast("string"))
+    return left.join(right, (key == F.col(right_key)) & F.col(left_key).isNotNull(), "left")
+
+
 def _is_hot(key: str, keys: Sequence) -> Column:
     """True for the hot keys that can match, those other than NULL."""
     return F.coalesce(F.col(key).isin([k for k in keys if k is not None]), F.lit(False))
