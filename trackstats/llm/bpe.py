@@ -85,14 +85,26 @@ class MergeList:
             self.rank[a, b], parts[made] = rank, (a, b, rank)
         self.parts = parts
         self.longest = max(len(t.removesuffix(self.word_end)) for t in self.vocabulary)
-        bare = ((t, t.removesuffix(self.word_end)) for t in self.vocabulary)
-        #: What tokens begin with.
-        self.unfinished = {t[:k] for t, b in bare for k in range(1, len(b) + (len(b) < len(t)))}
+        #: By letter, the token that it completes and how longer ones go on.
+        self.spellings: dict[str, tuple[int | None, dict]] = {}
+        for token, number in self.vocabulary.items():
+            bare = token.removesuffix(self.word_end)
+            *letters, last = [*bare[:-1], bare[-1:] + token[len(bare) :]]
+            spellings = self.spellings
+            for letter in letters:
+                spellings = spellings.setdefault(letter, (None, {}))[1]
+            spellings[last] = (number, spellings.get(last, (None, {}))[1])
         self.edges = [Bounded(functools.partial(self._edge, side), 1 << 17) for side in (0, 1)]
         self.neighbours = Bounded(self._neighbours, 1 << 19)
         self._letters = {b: c for b, c in enumerate(byte_letters()) if chr(b) != c}
         self._read_text_rules(spec)
 
+    @functools.cached_property
+    def unfinished(self) -> set[str]:
+        """What tokens begin with."""
+        bare = ((t, t.removesuffix(self.word_end)) for t in self.vocabulary)
+        return {t[:k] for t, b in bare for k in range(1, len(b) + (len(b) < len(t)))}
+
     def _read_text_rules(self, spec: dict) -> None:
         steps = spec.get("pre_tokenizer") or {}
         steps = steps.get("pretokenizers", [steps])
@@ -135,14 +147,20 @@ class MergeList:
             return text.split()
         return CHUNK.findall(text)
 
-    def letters_of(self, chunk: str) -> Iterator[list[str]]:
-        """The chunk's pieces, each as its bytes' printable letters, the last with the word's end."""
+    def pieces_of(self, chunk: str) -> list[str]:
         for step in self.normalizers:
             chunk = step(chunk)
-        for piece in self.pieces(chunk):
-            if not (piece.isascii() and piece.isprintable() and " " not in piece):
-                piece = piece.encode().decode("latin-1").translate(self._letters)
-            yield [*piece[:-1], piece[-1] + self.word_end]
+        return self.pieces(chunk)
+
+    def spelled(self, piece: str) -> list[str]:
+        """A piece as its bytes' printable letters, the last with the word's end."""
+        if not (piece.isascii() and piece.isprintable() and " " not in piece):
+            piece = piece.encode().decode("latin-1").translate(self._letters)
+        return [*piece[:-1], piece[-1] + self.word_end]
+
+    def letters_of(self, chunk: str) -> Iterator[list[str]]:
+        """The letters of each of the chunk's pieces."""
+        return map(self.spelled, self.pieces_of(chunk))
 
     def _edge(self, side: int, token: int) -> list[tuple[int, int]]:
         """What stands at one end of ``token`` while it is built, with the merge that ends it."""
@@ -168,7 +186,9 @@ class Encoder:
 
     def __init__(self, merges: MergeList, remembered: int = 500_000):
         self.merges = merges
+        # A word is a chunk of its own and a piece of others, with a comma after it, say.
         self.known = Bounded(self._encode_chunk, remembered)
+        self.known_pieces = Bounded(self._encode_piece, remembered // 2)
 
     def encode(self, text: str) -> bytes:
         out = []
@@ -179,30 +199,33 @@ class Encoder:
         return b"".join(out)
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        return b"".join(map(self.known_pieces.__getitem__, self.merges.pieces_of(chunk)))
+
+    def _encode_piece(self, piece: str) -> bytes:
         ids = array("I")
-        for letters in self.merges.letters_of(chunk):
-            for tokens in self.stream(letters):
-                ids.extend(tokens)
+        for tokens in self.stream(self.merges.spelled(piece)):
+            ids.extend(tokens)
         return ids.tobytes()
 
     def stream(self, letters: list[str]) -> Iterator[list[int]]:
         """The tokens of one piece, handed out once no later letter can change them.
 
-        Each boundary where a token may still be incomplete is kept with the
-        letters since and its node: the last token and the node before that.
+        Each boundary where a token may still be incomplete is kept with how
+        that token may go on and its node: the last token and the node before that.
         """
-        token_of, unfinished, neighbours = self.merges.vocabulary.get, self.merges.unfinished, self.merges.neighbours
+        start, neighbours = self.merges.spellings, self.merges.neighbours
         origin = (None, None, 0)
-        begun, wait = [("", origin)], self.merges.longest
+        begun, wait = [(start, origin)], self.merges.longest
         for end, letter in enumerate(letters, 1):
             going, ended = [], None
-            for since, node in begun:
-                since += letter
-                if ended is None and (token := token_of(since)) is not None and (node[0] is None or neighbours[node[0], token]):
-                    ended = (token, node, end)
-                if since in unfinished:
-                    going.append((since, node))
-            going.append(("", ended))
+            for spellings, node in begun:
+                if letter in spellings:
+                    token, further = spellings[letter]
+                    if ended is None and token is not None and (node[0] is None or neighbours[node[0], token]):
+                        ended = (token, node, end)
+                    if further:
+                        going.append((further, node))
+            going.append((start, ended))
             begun = going
             if end % wait == 0:
                 shared = _shared([node for _, node in begun])
