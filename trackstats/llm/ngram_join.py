@@ -5,8 +5,8 @@ worked on in blocks. Most of the matrix never takes part: an n-gram that only
 one document has adds to no overlap, and a document needs at least
 ``percent`` of its n-grams shared to reach any link. Blocks of documents learn
 which n-grams are shared by exchanging packed hashes. What remains is
-joined on few n-grams: with the rarest first, two documents similar enough
-share one among their first ``n - ceil(percent * n) + 1``.
+joined on few n-grams: with the rarest first, by the number of blocks that
+have them, two documents similar enough share one among their first ``n - ceil(percent * n) + 1``.
 
 Only components are wanted, so a group of copies is not expanded into pairs:
 documents with the same n-grams count once, and those that share an n-gram
@@ -29,16 +29,16 @@ from trackstats.llm.text import spare_name
 from trackstats.llm.windows import (
     ANCHORS,
     ddl,
-    find_repeated,
-    repeated_among,
     run_hashes,
     send_by_share,
+    short,
     text_of,
     word_hashes,
     words_of,
 )
 from trackstats.sources.workspace import materialize
 
+SHARED = ANCHORS.append(pa.field("bits", pa.binary()))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -73,10 +73,40 @@ def ngram_sets(table: pa.Table, text: str, n: int) -> tuple[np.ndarray, np.ndarr
     return hashes[new], np.searchsorted(document[new], np.arange(len(count) + 1))
 
 
+def find_shared(table: pa.Table) -> pa.Table:
+    """For each block, those of its hashes that other blocks sent too, with the bits that their number of blocks takes."""
+    anchors = [np.frombuffer(x, np.uint32) for x in table.column("anchors").to_pylist()]
+    seen, blocks = np.unique(np.concatenate(anchors), return_counts=True)
+    seen, blocks = seen[blocks > 1], blocks[blocks > 1]
+    bits = np.ceil(np.log2(blocks + 1)).astype(np.uint8)
+    share, rows = table.column("share")[0].as_py(), []
+    for own, mine in zip(table.column("block").to_pylist(), anchors, strict=True):
+        found, _, at = np.intersect1d(mine, seen, assume_unique=True, return_indices=True)
+        if len(found):
+            rows.append({"share": share, "block": own, "anchors": found.tobytes(), "bits": bits[at].tobytes()})
+    return pa.Table.from_pylist(rows, SHARED)
+
+
+def commonness(hashes: np.ndarray, found: pa.Table, shares: int) -> np.ndarray:
+    """How common each hash of a block is: 0 if no other document has it, 1 if only this block's have, else more."""
+    keys = short(hashes, shares)
+    _, place, number = np.unique(keys, return_inverse=True, return_counts=True)
+    common = (number[place] > 1).astype(np.int64)
+    columns = [found.column(c).to_pylist() for c in ("share", "anchors", "bits")]
+    parts = [(np.frombuffer(a, np.uint32).astype(np.uint64) | (np.uint64(s) << np.uint64(32)), np.frombuffer(b, np.uint8)) for s, a, b in zip(*columns, strict=True) if a]
+    if parts:
+        known, bits = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.argsort(known)
+        at = np.minimum(np.searchsorted(known, keys, sorter=order), len(known) - 1)
+        common = np.where(known[order[at]] == keys, bits[order[at]], common)
+    return common
+
+
 def shared_ngrams(docs: DataFrame, n: int, percent: int, text: str, key: str, block_bytes: int = 2_000_000) -> DataFrame:
     """(key, n_shingles, shared): the size of each document's set, and those of its n-grams that others have too.
 
-    ``shared`` is null if they are too few for any link. It is sorted.
+    ``shared`` is null if they are too few for any link. N-grams come in one
+    order everywhere, those in few blocks of documents first, then by hash.
     """
     ship_package(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -88,15 +118,18 @@ def shared_ngrams(docs: DataFrame, n: int, percent: int, text: str, key: str, bl
 
     def keep(table: pa.Table, repeated: pa.Table) -> pa.Table:
         hashes, begins = ngram_sets(table, "text", n)
-        both = repeated_among(hashes, repeated, shares)
+        rank = commonness(hashes, repeated, shares)
+        both = rank > 0
         size = np.diff(begins)
         common = np.diff(np.concatenate(([0], np.cumsum(both)))[begins])
         enough = (100 * common >= percent * size) & (size > 0)
-        values = hashes.view(np.int64)
-        sets = [np.sort(values[a:b][both[a:b]]) if ok else None for a, b, ok in zip(begins[:-1], begins[1:], enough, strict=True)]
+        document = np.repeat(np.arange(len(size)), size)
+        order = np.lexsort((hashes, rank, document))
+        values, both = hashes[order].view(np.int64), both[order]
+        sets = [values[a:b][both[a:b]] if ok else None for a, b, ok in zip(begins[:-1], begins[1:], enough, strict=True)]
         return pa.table({"id": table.column("id").cast(pa.int64()), "n_shingles": pa.array(size), "shared": pa.array(sets, pa.list_(pa.int64()))})
 
-    repeated = dealt.groupBy("block").applyInArrow(send, ddl(ANCHORS)).groupBy("share").applyInArrow(find_repeated, ddl(ANCHORS))
+    repeated = dealt.groupBy("block").applyInArrow(send, ddl(ANCHORS)).groupBy("share").applyInArrow(find_shared, ddl(SHARED))
     return dealt.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(keep, "id long, n_shingles long, shared array<long>")
 
 
