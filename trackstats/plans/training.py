@@ -82,16 +82,21 @@ def bounded(rows: DataFrame, most: int | None, *key: Column | str) -> DataFrame:
     return sampling.mark_smallest(stored, "_h", rows.columns, most).where("_first").select(*rows.columns)
 
 
-def training_extract(spark: SparkSession, root: str, most: int | None = None) -> DataFrame:
-    """The training set: distinct complete rows per track and album/artist popularity.
+def extract_rows(cat: dict[str, DataFrame], most: int | None = None) -> DataFrame:
+    """Distinct complete training rows from the catalogue joins.
 
     ``most`` bounds the rows that are looked at, before incomplete ones are
     dropped; by default all are used.
     """
-    rows = bounded(candidate_rows(load_catalogue(spark, root)), most, "id", "album_popularity", "artist_popularity")
+    rows = bounded(candidate_rows(cat), most, "id", "album_popularity", "artist_popularity")
     return rows.na.drop(subset=[c for c in rows.columns if c != "id"])
 
 
+def training_extract(spark: SparkSession, root: str, most: int | None = None) -> DataFrame:
+    """The training set: distinct complete rows per track and album/artist popularity."""
+    return extract_rows(load_catalogue(spark, root), most)
+
+
 def split(spark: SparkSession, extract: DataFrame) -> DataFrame:
     """The extract with ``part`` 'train' for the first ``floor(0.8 n)`` rows by
     seeded hash of the row key, 'test' for the rest."""
