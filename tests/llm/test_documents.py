@@ -161,6 +161,16 @@ def test_licence_wordings_are_found(spark):
     ]
 
 
+def test_other_versions_and_mere_mentions_are_not_notices(spark):
+    texts = [
+        "Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 1.1.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "subject to the Mozilla Public License Version 1.1", "We like the GNU General Public License.",
+    ]
+    rows = licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["apache-2.0", "", "mpl-2.0", "", "gpl"]
+
+
 def test_all_licences_of_one_text_are_found(spark):
     wordings = [t.wording for t in licences.TEMPLATES]
     scattered = " license software copy public permission " * 40

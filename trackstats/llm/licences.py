@@ -38,17 +38,17 @@ TEMPLATES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
     Template("apache-2.0", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license", "apache license version 2 0"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
-    Template("gpl-notice", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gnu general public license"),
+    Template("gpl-notice", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "redistribute it and or modify it under the terms of the gnu general public license"),
     Template("cc-notice", "this work is licensed under a creative commons attribution international license", "licensed under a creative commons"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "permission to use copy modify and or distribute"),
-    Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
+    Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
 )
 
 #: Phrases found wherever their words stand one after another.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 #: Words too common in any text to be looked up.
-COMMON = ("a", "and", "any", "are", "in", "is", "it", "not", "of", "or", "that", "the", "this", "to", "you", "with", "may", "use", "work", "person", "can", "for", "met", "0", "2")
+COMMON = ("a", "and", "any", "are", "in", "is", "it", "not", "of", "or", "that", "the", "this", "to", "you", "with", "may", "use", "work", "person", "can", "for", "met")
 
 NON_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
