@@ -161,6 +161,18 @@ def test_licence_wordings_are_found(spark):
     ]
 
 
+def test_words_alone_tell_good_from_poor(spark):
+    # Made-up words of one length and shape; both classes share the common ones.
+    r = random.Random(7)
+    words = ["".join(r.choices("bcdfgaeiou", k=6)) for _ in range(160)]
+    text = {good: [" ".join(r.choices(words[:100] + words[100 + 30 * good : 130 + 30 * good], k=r.randint(20, 200))) for _ in range(150)] for good in (0, 1)}
+    rows = [(2 * i + good, t, good) for good, texts in text.items() for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_classifier.train(table.where("doc_id < 200"), table.select("doc_id", "quality"))
+    scored = quality_classifier.classify(table.where("doc_id >= 200"), model).collect()
+    assert sum((s.score >= 0.5) == s.quality for s in scored) >= 0.95 * len(scored)
+
+
 def test_other_versions_and_mere_mentions_are_not_notices(spark):
     texts = [
         "Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 1.1.",

@@ -3,8 +3,10 @@
 A text is a sequence of word shapes: letters, capitals, symbols, length, an
 end of sentence, whether the word stood just before or earlier in the text.
 Indicators say which n-grams of shapes make up at least a given share of the
-text. Each is scaled by the log ratio of how often the two classes have it,
-and a linear hinge-loss model is fitted on them by dual coordinate descent.
+text, and which words and pairs of words it has at all. Each is scaled by the
+log ratio of how often the two classes have it, and a linear hinge-loss model
+is fitted on them by dual coordinate descent. A text's word indicators share
+one weight, so that long texts are judged like short ones.
 
 Fitting uses at most ``most_rows`` labelled documents, picked by hash; scoring
 reads all texts, in the tasks that hold them.
@@ -12,6 +14,7 @@ reads all texts, in the tasks that hold them.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +29,10 @@ from trackstats.llm.shipping import ship_package
 SHAPES = 256
 #: An indicator for each n-gram and each share of the text that it reaches.
 SHARES = (1 / 64, 1 / 8, 1 / 3, 2 / 3)
-FEATURES = (SHAPES + (1 << 14)) * len(SHARES)
+SHAPE_FEATURES = (SHAPES + (1 << 14)) * len(SHARES)
+#: Words and pairs of words share this many indicators, by hash.
+WORD_FEATURES = 1 << 18
+FEATURES = SHAPE_FEATURES + WORD_FEATURES
 
 
 def shape(word: str) -> int:
@@ -38,7 +44,12 @@ def shape(word: str) -> int:
     return ((kind * 3 + capitals) * 3 + length) * 2 + word.endswith((".", "!", "?"))
 
 
-_SHAPE_OF = Bounded(shape, 200_000)
+def shape_and_hash(word: str) -> int:
+    """The word's shape in the lowest byte, a hash of its lower-case form above it."""
+    return zlib.crc32(word.lower().encode("utf-8", "replace")) << 8 | shape(word)
+
+
+_CODE_OF = Bounded(shape_and_hash, 200_000)
 
 
 def features(text: str | None) -> np.ndarray:
@@ -46,7 +57,8 @@ def features(text: str | None) -> np.ndarray:
     words = (text or "").split()
     if not words:
         return np.zeros(0, np.int64)
-    shapes = np.fromiter(map(_SHAPE_OF.__getitem__, words), np.int64, len(words))
+    known = np.fromiter(map(_CODE_OF.__getitem__, words), np.int64, len(words))
+    shapes, hashes = known & 255, known >> 8
     first = {}
     place = np.fromiter((first.setdefault(w, i) for i, w in enumerate(words)), np.int64, len(words))
     repeated = place < np.arange(len(words))
@@ -59,9 +71,19 @@ def features(text: str | None) -> np.ndarray:
             grams, number = np.unique(values, return_counts=True)
             for k, share in enumerate(SHARES):
                 found.append((begin + grams[number >= share * len(values)]) * len(SHARES) + k)
+    grams = np.concatenate((hashes, hashes[1:] * 31 + hashes[:-1] * 17 + 1)) % WORD_FEATURES
+    found.append(SHAPE_FEATURES + np.unique(grams))
     return np.sort(np.concatenate(found))
 
 
+def weighted(found: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """The values of a text's indicators: their log ratios, those of words divided by the root of their number."""
+    values = ratio[found]
+    begin = np.searchsorted(found, SHAPE_FEATURES)
+    values[begin:] /= np.sqrt(max(len(found) - begin, 1))
+    return values
+
+
 @dataclass(frozen=True)
 class Model:
     weights: np.ndarray
@@ -69,15 +91,16 @@ class Model:
 
     def score(self, text: str | None) -> float:
         """From 0 to 1; 0.5 on the border between the classes."""
-        margin = self.weights[features(text)].sum() + self.bias
+        margin = weighted(features(text), self.weights).sum() + self.bias
         return float(1 / (1 + np.exp(-2 * np.clip(margin, -30, 30))))
 
 
-def fit(rows: list[np.ndarray], good: np.ndarray, cost: float = 0.1, passes: int = 30, smoothing: float = 1.0, seed: int = 5) -> Model:
+def fit(rows: list[np.ndarray], good: np.ndarray, cost: float = 0.1, smoothing: float = 1.0, seed: int = 5) -> Model:
     """A model from each document's indicators and whether it is of the good class.
 
     Without documents of both classes, the score is that of the one class, or
-    0.5 without any.
+    0.5 without any. Passes over the documents go on until none changes its
+    part in the model by a thousandth; the descent always gets there.
     """
     weights = np.zeros(FEATURES)
     if not len(rows) or good.all() or not good.any():
@@ -86,10 +109,11 @@ def fit(rows: list[np.ndarray], good: np.ndarray, cost: float = 0.1, passes: int
     ratio = np.log(counts[0] / (good.sum() + 2 * smoothing)) - np.log(counts[1] / ((~good).sum() + 2 * smoothing))
     # Both classes weigh the same, whatever their numbers.
     limit = np.where(good, cost * len(good) / (2 * good.sum()), cost * len(good) / (2 * (~good).sum()))
-    sign, values = np.where(good, 1.0, -1.0), [ratio[r] for r in rows]
+    sign, values = np.where(good, 1.0, -1.0), [weighted(r, ratio) for r in rows]
     norm = np.array([v @ v + 1 for v in values])
     alpha, bias, random = np.zeros(len(rows)), 0.0, np.random.default_rng(seed)
-    for _ in range(passes):
+    largest = 1.0
+    while largest >= 1e-3:
         largest = 0.0
         for i in random.permutation(len(rows)):
             gradient = sign[i] * (weights[rows[i]] @ values[i] + bias) - 1
@@ -98,8 +122,6 @@ def fit(rows: list[np.ndarray], good: np.ndarray, cost: float = 0.1, passes: int
                 weights[rows[i]] += step * values[i]
                 bias += step
                 alpha[i], largest = new, max(largest, abs(step))
-        if largest < 1e-3:
-            break
     return Model(weights * ratio, bias)
 
 
@@ -109,15 +131,16 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str
     marked = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(F.col(key).alias("id"), (F.col(label) == 1).alias("good"))
     picked = marked.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(most_rows)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<int>")
     def indicators(texts: pa.Array) -> pa.Array:
-        return pa.array([features(t.as_py()) for t in texts], pa.list_(pa.int64()))
+        return pa.array([features(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
     own = docs.select(F.col(key).alias("doc"), F.col(text).alias("body"))
     # The picked rows are bounded by most_rows, so each task can have them.
     joined = own.join(F.broadcast(picked), F.col("doc") == F.col("id")).select("id", "good", indicators("body").alias("found"))
     rows = joined.dropDuplicates(["id"]).orderBy("id").toArrow()
-    return fit([np.array(r, np.int64) for r in rows.column("found").to_pylist()], np.array(rows.column("good").to_pylist(), bool))
+    found = rows.column("found").combine_chunks()
+    return fit(np.split(found.flatten().to_numpy(), found.offsets.to_numpy()[1:-1]) if len(found) else [], np.array(rows.column("good").to_pylist(), bool))
 
 
 def classify(docs: DataFrame, model: Model, text: str = "text", out: str = "score") -> DataFrame:
