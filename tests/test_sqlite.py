@@ -39,3 +39,17 @@ def test_every_row_once(spark, database, partitions, per_range):
     assert rows["t3"].disc_number is None and rows["t3"].duration == 3000 and rows["t3"].preview_url == ""
     assert rows["t3"].name == "  padded "
     assert [f.dataType for f in df.schema.fields] == [f.dataType for f in schemas.CATALOGUE["tracks"].fields]
+
+
+def test_a_database_of_several_files(spark):
+    folder = tempfile.mkdtemp()
+    cols = schemas.CATALOGUE["genres"].fields
+    for part, rows in enumerate([["a", "b", "c"], [], ["d"]]):
+        with sqlite3.connect(os.path.join(folder, f"genres-{part}.sqlite")) as con:
+            con.execute("CREATE TABLE genres (" + ", ".join(f'"{f.name}"' for f in cols) + ")")
+            con.executemany("INSERT INTO genres VALUES (" + ", ".join("?" for _ in cols) + ")", [(r,) * len(cols) for r in rows])
+    with sqlite3.connect(os.path.join(folder, "other.sqlite")) as con:
+        con.execute("CREATE TABLE other (id)")
+    for ranges in (1, 7):
+        found = read_table(spark, folder, "genres", schemas.CATALOGUE["genres"], ranges).collect()
+        assert sorted(r.id for r in found) == ["a", "b", "c", "d"]

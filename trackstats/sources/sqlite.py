@@ -8,13 +8,19 @@ ranges there are. Text is read as raw bytes and decoded by Spark (see
 :func:`read_table`), because the source may hold invalid UTF-8 that a
 Python decode would reject. The database file must be on storage every
 executor can read; ingest it once and work from the Parquet copy.
+
+A large database may be a folder of SQLite files (``*.sqlite``), each with a
+part of the rows of some tables. Every file has ranges of its own.
 """
 
 from __future__ import annotations
 
+import glob
+import os
 import sqlite3
 import sys
 from collections.abc import Iterator
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -35,10 +41,24 @@ def _connect(path: str) -> sqlite3.Connection:
     return con
 
 
+def _files_with(path: str, table: str) -> list[str]:
+    """The database's file, or those of its files that hold a part of the table."""
+    if not os.path.isdir(path):
+        return [path]
+    found = []
+    for file in sorted(glob.glob(os.path.join(glob.escape(path), "*.sqlite"))):
+        with closing(_connect(file)) as con:
+            if con.execute("SELECT 1 FROM sqlite_master WHERE type = 'table' AND lower(name) = lower(?)", (table,)).fetchone():
+                found.append(file)
+    if not found:
+        raise ValueError(f"no file in {path} has a table {table}")
+    return found
+
+
 class _Range(InputPartition):
-    def __init__(self, low: int, high: int):
-        super().__init__((low, high))
-        self.low, self.high = low, high
+    def __init__(self, file: str, low: int, high: int):
+        super().__init__((file, low, high))
+        self.file, self.low, self.high = file, low, high
 
 
 def _number(value, kind):
@@ -69,14 +89,18 @@ class _Reader(DataSourceReader):
         self.rows_per_range = int(options.get("rowsPerRange", "1000000"))
 
     def partitions(self):
-        with _connect(self.path) as con:
-            low, high = con.execute(f'SELECT min(rowid), max(rowid) FROM "{self.table}"').fetchone()
-        if low is None:
-            return [_Range(0, 0)]
-        span = high - low + 1
-        ranges = max(self.ranges, -(-span // self.rows_per_range))
-        width = max(1, -(-span // ranges))
-        return [_Range(a, min(a + width, high + 1)) for a in range(low, high + 1, width)]
+        files = _files_with(self.path, self.table)
+        found = []
+        for file in files:
+            with closing(_connect(file)) as con:
+                low, high = con.execute(f'SELECT min(rowid), max(rowid) FROM "{self.table}"').fetchone()
+            if low is None:
+                continue
+            span = high - low + 1
+            ranges = max(-(-self.ranges // len(files)), -(-span // self.rows_per_range))
+            width = max(1, -(-span // ranges))
+            found += [_Range(file, a, min(a + width, high + 1)) for a in range(low, high + 1, width)]
+        return found or [_Range(files[0], 0, 0)]
 
     def read(self, partition: _Range) -> Iterator[pa.RecordBatch]:
         names = [f.name for f in self.schema.fields]
@@ -87,7 +111,7 @@ class _Reader(DataSourceReader):
         types = {"binary": pa.binary(), "double": pa.float64(), "long": pa.int64()}
         cols = ", ".join(f'"{n}"' for n in names)
         sql = f'SELECT {cols} FROM "{self.table}" WHERE rowid >= ? AND rowid < ? ORDER BY rowid'
-        with _connect(self.path) as con:
+        with closing(_connect(partition.file)) as con:
             cur = con.execute(sql, (partition.low, partition.high))
             while True:
                 rows = cur.fetchmany(BATCH_ROWS)
@@ -123,6 +147,8 @@ def read_table(
 ) -> DataFrame:
     """One SQLite table with the declared schema, read in rowid ranges.
 
+    ``path`` is a SQLite file, or a folder of them that each hold a part.
+
     There are at least ``partitions`` ranges, and more when the rowid span
     exceeds ``rows_per_range`` per range, so a large table still gives
     tasks of bounded size.
