@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from trackstats import schemas
-from trackstats.sources.sqlite import read_table
+from trackstats.sources.sqlite import read_images, read_table
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +53,14 @@ def test_a_database_of_several_files(spark):
     for ranges in (1, 7):
         found = read_table(spark, folder, "genres", schemas.CATALOGUE["genres"], ranges).collect()
         assert sorted(r.id for r in found) == ["a", "b", "c", "d"]
+
+
+def test_images_of_database_files(spark, database):
+    images = spark.read.format("binaryFile").load(database)
+    schema = schemas.CATALOGUE["tracks"]
+    expected = sorted(map(str, read_table(spark, database, "tracks", schema).collect()))
+    for ranges in (1, 3, 60):
+        found = read_images(images, "tracks", schema, ranges)
+        assert found.schema == read_table(spark, database, "tracks", schema).schema
+        assert sorted(map(str, found.collect())) == expected
+    assert read_images(images, "genres", schemas.CATALOGUE["genres"]).count() == 0

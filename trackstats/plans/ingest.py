@@ -17,8 +17,14 @@ from trackstats.sources import sqlite
 from trackstats.sources.versions import commit_tables, row_counts
 
 
-def read_source_table(spark: SparkSession, database: str, table: str, partitions: int = 8) -> DataFrame:
-    """One catalogue table from the source database, with its declared schema."""
+def read_source_table(spark: SparkSession, database: str | DataFrame, table: str, partitions: int = 8) -> DataFrame:
+    """One catalogue table from the source database, with its declared schema.
+
+    ``database`` is a path that SQLite can open on every executor, or images
+    of SQLite files (see :mod:`trackstats.sources.sqlite`).
+    """
+    if isinstance(database, DataFrame):
+        return sqlite.read_images(database, table, schemas.CATALOGUE[table], partitions)
     return sqlite.read_table(spark, database, table, schemas.CATALOGUE[table], partitions)
 
 

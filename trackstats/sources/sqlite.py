@@ -11,6 +11,10 @@ executor can read; ingest it once and work from the Parquet copy.
 
 A large database may be a folder of SQLite files (``*.sqlite``), each with a
 part of the rows of some tables. Every file has ranges of its own.
+
+SQLite opens local paths only. In an object store or HDFS, a database is
+kept as *images*: rows that each hold the bytes of a SQLite file in the column
+``content``, be they read with Spark's ``binaryFile`` format or from Parquet.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ from trackstats.operators.cleaning import decode_text
 
 FORMAT = "trackstats_sqlite"
 BATCH_ROWS = 10_000
+_HAS_TABLE = "SELECT 1 FROM sqlite_master WHERE type = 'table' AND lower(name) = lower(?)"
 
 
 def _connect(path: str) -> sqlite3.Connection:
@@ -48,7 +53,7 @@ def _files_with(path: str, table: str) -> list[str]:
     found = []
     for file in sorted(glob.glob(os.path.join(glob.escape(path), "*.sqlite"))):
         with closing(_connect(file)) as con:
-            if con.execute("SELECT 1 FROM sqlite_master WHERE type = 'table' AND lower(name) = lower(?)", (table,)).fetchone():
+            if con.execute(_HAS_TABLE, (table,)).fetchone():
                 found.append(file)
     if not found:
         raise ValueError(f"no file in {path} has a table {table}")
@@ -80,6 +85,27 @@ def _number(value, kind):
     return value if -(2**63) <= value < 2**63 else None
 
 
+def _rows(con: sqlite3.Connection, table: str, schema: StructType, low: int, high: int) -> Iterator[pa.RecordBatch]:
+    """The table's rows with a rowid from ``low`` to before ``high``."""
+    names = [f.name for f in schema.fields]
+    kinds = [
+        "binary" if isinstance(f.dataType, BinaryType) else "double" if isinstance(f.dataType, DoubleType) else "long"
+        for f in schema.fields
+    ]
+    types = {"binary": pa.binary(), "double": pa.float64(), "long": pa.int64()}
+    cols = ", ".join(f'"{n}"' for n in names)
+    cur = con.execute(f'SELECT {cols} FROM "{table}" WHERE rowid >= ? AND rowid < ? ORDER BY rowid', (low, high))
+    while rows := cur.fetchmany(BATCH_ROWS):
+        arrays = []
+        for i, kind in enumerate(kinds):
+            if kind == "binary":
+                values = [v if isinstance(v, bytes) or v is None else str(v).encode() for v in (r[i] for r in rows)]
+            else:
+                values = [_number(r[i], kind) for r in rows]
+            arrays.append(pa.array(values, type=types[kind]))
+        yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+
 class _Reader(DataSourceReader):
     def __init__(self, schema: StructType, options: dict):
         self.schema = schema
@@ -103,28 +129,8 @@ class _Reader(DataSourceReader):
         return found or [_Range(files[0], 0, 0)]
 
     def read(self, partition: _Range) -> Iterator[pa.RecordBatch]:
-        names = [f.name for f in self.schema.fields]
-        kinds = [
-            "binary" if isinstance(f.dataType, BinaryType) else "double" if isinstance(f.dataType, DoubleType) else "long"
-            for f in self.schema.fields
-        ]
-        types = {"binary": pa.binary(), "double": pa.float64(), "long": pa.int64()}
-        cols = ", ".join(f'"{n}"' for n in names)
-        sql = f'SELECT {cols} FROM "{self.table}" WHERE rowid >= ? AND rowid < ? ORDER BY rowid'
         with closing(_connect(partition.file)) as con:
-            cur = con.execute(sql, (partition.low, partition.high))
-            while True:
-                rows = cur.fetchmany(BATCH_ROWS)
-                if not rows:
-                    break
-                arrays = []
-                for i, kind in enumerate(kinds):
-                    if kind == "binary":
-                        values = [v if isinstance(v, bytes) or v is None else str(v).encode() for v in (r[i] for r in rows)]
-                    else:
-                        values = [_number(r[i], kind) for r in rows]
-                    arrays.append(pa.array(values, type=types[kind]))
-                yield pa.RecordBatch.from_arrays(arrays, names=names)
+            yield from _rows(con, self.table, self.schema, partition.low, partition.high)
 
 
 class SQLiteSource(DataSource):
@@ -161,26 +167,59 @@ def read_table(
     # need not be able to import this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(SQLiteSource)
-    raw_schema = StructType(
-        [
-            StructField(f.name, BinaryType() if isinstance(f.dataType, StringType) else f.dataType, True)
-            for f in schema.fields
-        ]
-    )
     raw = (
         spark.read.format(FORMAT)
-        .schema(raw_schema)
+        .schema(_raw(schema))
         .option("path", path)
         .option("table", table)
         .option("partitions", str(partitions))
         .option("rowsPerRange", str(rows_per_range))
         .load()
     )
+    return _decoded(raw, schema)
+
+
+def read_images(images: DataFrame, table: str, schema: StructType, partitions: int = 8) -> DataFrame:
+    """One table with the declared schema from all ``images`` that have it, as :func:`read_table` gives it.
+
+    If there are fewer images than ``partitions``, each is read in several
+    rowid ranges. An image is held in memory by the tasks that read it, so a
+    large database should have many. Where they have a column ``table_name``,
+    only those of that table are read.
+    """
+    if "table_name" in images.columns:
+        images = images.where(F.col("table_name") == table)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    raw = _raw(schema)
+    ranges = -(-partitions // max(images.count(), 1))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, turn in zip(batch.column("content"), batch.column("turn").to_pylist(), strict=True):
+                with closing(sqlite3.connect(":memory:")) as con:
+                    con.deserialize(content.as_py())
+                    con.text_factory = bytes
+                    if not con.execute(_HAS_TABLE, (table,)).fetchone():
+                        continue
+                    low, high = con.execute(f'SELECT min(rowid), max(rowid) FROM "{table}"').fetchone()
+                    if low is not None:
+                        span = high - low + 1
+                        yield from _rows(con, table, raw, low + span * turn // ranges, low + span * (turn + 1) // ranges)
+
+    pieces = images.select("content", F.explode(F.sequence(F.lit(0), F.lit(ranges - 1))).alias("turn"))
+    if ranges > 1:
+        pieces = pieces.repartition(partitions)
+    return _decoded(pieces.mapInArrow(read, raw), schema)
+
+
+def _raw(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, BinaryType() if isinstance(f.dataType, StringType) else f.dataType, True) for f in schema.fields])
+
+
+def _decoded(raw: DataFrame, schema: StructType) -> DataFrame:
     return raw.select(
         *[
             decode_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
             for f in schema.fields
         ]
     )
-
-
