@@ -28,7 +28,7 @@ def read_source_table(spark: SparkSession, database: str | DataFrame, table: str
     return sqlite.read_table(spark, database, table, schemas.CATALOGUE[table], partitions)
 
 
-def ingest_catalogue(spark: SparkSession, database: str, target: str, partitions: int = 8) -> DataFrame:
+def ingest_catalogue(spark: SparkSession, database: str | DataFrame, target: str, partitions: int = 8) -> DataFrame:
     """Store all nine tables as a new typed version under ``target``; return rows per table."""
     tables = {t: read_source_table(spark, database, t, partitions) for t in schemas.CATALOGUE_TABLES}
     folder = commit_tables(spark, target, tables)
