@@ -244,6 +244,31 @@ def test_neighbours_are_found_from_a_narrow_start(spark):
     assert sum(x.vec_id in nearest[x.query_id // 20] for x in found) >= 0.9 * 400
 
 
+def test_neighbours_are_found_in_other_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 150)
+    monkeypatch.setattr(neighbours, "VISITORS", 30)
+    vectors = np.random.default_rng(5).normal(size=(1000, 16))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.search(df, F.col("vec_id") % 10 == 0, count=10).collect()
+    scores = vectors[::10] @ vectors.T
+    assert all(abs(x.score - scores[x.query_id // 10, x.vec_id]) < 1e-12 for x in found)
+    scores[np.arange(100), np.arange(0, 1000, 10)] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :10]
+    assert len(found) == 1000 and sum(x.vec_id in nearest[x.query_id // 10] for x in found) >= 900
+
+
+def test_neighbours_that_have_met_do_not_meet_again():
+    vectors = np.random.default_rng(6).normal(size=(500, 8)).astype(np.float32)
+    graph = neighbours._Graph(vectors, 5)
+    for seed in range(2):
+        graph.plant(np.random.default_rng(seed), leaf=50)
+    while graph.round():
+        pass
+    assert not graph.new.any() and (graph.near[:, 0] < 500).all()
+    graph.offer = None  # nobody is introduced any more
+    assert graph.round() == 0
+
+
 def test_classifier_on_held_out_rows(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.01", "labels.parquet"))
