@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from trackstats.llm import (
     relative_lz,
     suffix_dedup,
     token_counts,
+    windows,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -90,6 +93,30 @@ def test_nothing_repeats(spark, texts):
     assert kept == {i: " ".join(WORD.findall(t or "")) for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("find", [windows.find_repeated, ngram_join.find_shared])
+def test_hashes_of_many_blocks_are_compared_at_once(find):
+    # 4,000 blocks with 50 hashes of their own and 50 that the next block or the one before has.
+    blocks, own = 4000, np.arange(50, dtype=np.uint32)
+    sent = [np.concatenate((own + np.uint32(50 * (b // 2)), own + np.uint32(1_000_000 + 50 * b))) for b in range(blocks)]
+    rows = [{"share": 3, "block": b, "anchors": x.tobytes()} for b, x in enumerate(sent)]
+    table, began = pa.Table.from_pylist(rows, windows.ANCHORS), time.process_time()
+    found = find(table).to_pylist()
+    assert time.process_time() - began < 1.5
+    assert {r["block"]: r["anchors"] for r in found} == {b: x[:50].tobytes() for b, x in enumerate(sent)}
+
+
+def test_windows_are_compared_in_stretches():
+    r = np.random.default_rng(5)
+    anchor = r.integers(0, 1 << 63, 100_000, dtype=np.uint64) | np.uint64(1)
+    anchor = np.concatenate((anchor, anchor))
+    tagged = np.sort(windows._tagged(r.integers(0, 1 << 63, len(anchor), dtype=np.uint64), anchor))
+    parts = list(windows._parts(tagged, np.full(len(anchor), 16)))
+    assert [a for a, _ in parts] == [0, *(b for _, b in parts[:-1])] and parts[-1][1] == len(anchor)
+    assert max(b - a for a, b in parts) * 16 < 2 * windows.COMPARED
+    first = tagged >> np.uint64(56)
+    assert all(first[b - 1] != first[b] for _, b in parts[:-1])
+
+
 def test_similar_documents_are_linked(spark):
     r, texts = random.Random(4), ["one Two", "ONE two", None, "", "a b c d e"]
     for _ in range(6):

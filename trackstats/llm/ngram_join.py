@@ -30,6 +30,8 @@ from trackstats.llm.windows import (
     ddl,
     run_hashes,
     send_by_share,
+    sent_hashes,
+    share_number,
     short,
     text_of,
     word_hashes,
@@ -75,15 +77,13 @@ def ngram_sets(table: pa.Table, text: str, n: int) -> tuple[np.ndarray, np.ndarr
 
 def find_shared(table: pa.Table) -> pa.Table:
     """For each block, those of its hashes that other blocks sent too, with the bits that their number of blocks takes."""
-    anchors = [np.frombuffer(x, np.uint32) for x in table.column("anchors").to_pylist()]
-    seen, blocks = np.unique(np.concatenate(anchors), return_counts=True)
-    seen, blocks = seen[blocks > 1], blocks[blocks > 1]
+    hashes, blocks, begins, ends = sent_hashes(table)
     bits = np.ceil(np.log2(blocks + 1)).astype(np.uint8)
     share, rows = table.column("share")[0].as_py(), []
-    for own, mine in zip(table.column("block").to_pylist(), anchors, strict=True):
-        found, _, at = np.intersect1d(mine, seen, assume_unique=True, return_indices=True)
-        if len(found):
-            rows.append({"share": share, "block": own, "anchors": found.tobytes(), "bits": bits[at].tobytes()})
+    for own, a, b in zip(table.column("block").to_pylist(), begins, ends, strict=True):
+        shared = blocks[a:b] > 1
+        if shared.any():
+            rows.append({"share": share, "block": own, "anchors": hashes[a:b][shared].tobytes(), "bits": bits[a:b][shared].tobytes()})
     return pa.Table.from_pylist(rows, SHARED)
 
 
@@ -110,8 +110,9 @@ def shared_ngrams(docs: DataFrame, n: int, percent: int, text: str, key: str, bl
     """
     ship_package(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    shares = int(total // block_bytes) + 1
-    dealt = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.pmod(F.xxhash64(key, text), F.lit(shares)).cast("int").alias("block"))
+    blocks = int(total // block_bytes) + 1
+    shares = share_number(blocks)
+    dealt = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.pmod(F.xxhash64(key, text), F.lit(blocks)).cast("int").alias("block"))
 
     def send(table: pa.Table) -> pa.Table:
         return send_by_share(ngram_sets(table, "text", n)[0], table.column("block")[0].as_py(), shares)

@@ -35,6 +35,10 @@ from trackstats.llm.text import BLANKS, spare_name
 #: Windows in a unit at most, fewer than symbols in a window: its first and last window then hold all its symbols.
 LONGEST_UNIT = 32
 SLICE = 1 << 17
+#: Blocks whose hashes fall in one share on average: every block sends to every share, so shares are few.
+BLOCKS_A_SHARE = 8
+#: Windows to compare at a time.
+COMPARED = 1 << 19
 _FACTOR, _STIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _BYTE_HASH = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64)
 _BLANK = np.isin(np.arange(256), list(BLANKS.encode()))
@@ -255,6 +259,19 @@ def _shares(anchor: np.ndarray, shares: int) -> Iterator[tuple[int, np.ndarray]]
         yield int(share[order[a]]), order[a:b]
 
 
+def _tagged(content: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Hashes of units' contents that begin with a byte of their anchor's."""
+    return (content >> np.uint64(8)) | (anchor >> np.uint64(8) << np.uint64(56))
+
+
+def _parts(content: np.ndarray, count: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Stretches of units, in order of tagged content, with about ``COMPARED`` windows; equal anchors lie in the same."""
+    parts = min(256, int(count.sum()) // COMPARED + 1)
+    part = (content >> np.uint64(56)).astype(np.int64) * parts // 256
+    cuts = np.flatnonzero(np.diff(part, prepend=-1))
+    return zip(cuts, np.append(cuts[1:], len(part)), strict=True)
+
+
 def _joined_bytes(table: pa.Table, column: str, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype)
 
@@ -269,6 +286,19 @@ def short(hashes: np.ndarray, shares: int) -> np.ndarray:
     return ((hashes % np.uint64(shares)) << np.uint64(32)) | (hashes >> np.uint64(32))
 
 
+def share_number(blocks: int) -> int:
+    return blocks // BLOCKS_A_SHARE + 1
+
+
+def sent_hashes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes that blocks sent to a share, the number of blocks that sent each, and where each row's begin and end."""
+    anchors = [np.frombuffer(x, np.uint32) for x in table.column("anchors").to_pylist()]
+    hashes = np.concatenate(anchors)
+    _, place, number = np.unique(hashes, return_inverse=True, return_counts=True)
+    ends = np.cumsum([len(x) for x in anchors])
+    return hashes, number[place], np.append(0, ends[:-1]), ends
+
+
 def send_by_share(hashes: np.ndarray, block: int, shares: int) -> pa.Table:
     """A block's distinct hashes, shortened and packed by the share they fall in."""
     keys = np.unique(short(hashes, shares))
@@ -280,12 +310,10 @@ def send_by_share(hashes: np.ndarray, block: int, shares: int) -> pa.Table:
 
 def find_repeated(table: pa.Table) -> pa.Table:
     """For each block, those of its hashes that other blocks sent too."""
-    anchors = [np.frombuffer(x, np.uint32) for x in table.column("anchors").to_pylist()]
-    seen, number = np.unique(np.concatenate(anchors), return_counts=True)
-    seen = seen[number > 1]
+    hashes, blocks, begins, ends = sent_hashes(table)
     share, rows = table.column("share")[0].as_py(), []
-    for own, mine in zip(table.column("block").to_pylist(), anchors, strict=True):
-        if len(found := np.intersect1d(mine, seen, assume_unique=True)):
+    for own, a, b in zip(table.column("block").to_pylist(), begins, ends, strict=True):
+        if len(found := hashes[a:b][blocks[a:b] > 1]):
             rows.append({"share": share, "block": own, "anchors": found.tobytes()})
     return pa.Table.from_pylist(rows, ANCHORS)
 
@@ -305,9 +333,10 @@ def mark(docs: DataFrame, search: Search, finish: Callable, schema: str, text: s
     """
     ship_package(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    shares = int(total // block_bytes) + 1
+    blocks = int(total // block_bytes) + 1
+    shares = share_number(blocks)
     block = spare_name(docs, "block")
-    dealt = docs.withColumn(block, F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(shares)).cast("int"))
+    dealt = docs.withColumn(block, F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(blocks)).cast("int"))
 
     def read(table: pa.Table) -> tuple:
         texts = _texts(table, text, search.by_words)
@@ -333,7 +362,7 @@ def mark(docs: DataFrame, search: Search, finish: Callable, schema: str, text: s
             start, count = units.start[one[at]], units.count[one[at]]
             rows.append(
                 {
-                    "share": share, "block": own, "content": units.content[one[at]].tobytes(), "count": count.astype(np.uint8).tobytes(),
+                    "share": share, "block": own, "content": _tagged(units.content[one[at]], units.anchor[one[at]]).tobytes(), "count": count.astype(np.uint8).tobytes(),
                     "least": least[at].tobytes(), "number": number[at].astype(np.int64).tobytes(),
                     "payload": search.payload(texts, start, count).tobytes(),
                 }
@@ -348,16 +377,17 @@ def mark(docs: DataFrame, search: Search, finish: Callable, schema: str, text: s
         place = np.empty(len(order), np.int64)
         place[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
         one, total = order[first], np.add.reduceat(number[order], first)
-        value = search.value(b"".join(table.column("payload").to_pylist()), count, one, least[one], total)
-        begins = np.cumsum(count[one]) - count[one]
-        windows = expand(begins[place], count)
-        unit = np.repeat(np.arange(len(count)), count)
-        flags = search.marked(value[windows], least[unit]).astype(np.uint64)
-        begins = np.cumsum(count) - count
-        flags <<= (np.arange(len(unit)) - begins[unit]).astype(np.uint64)
-        bits = np.bitwise_or.reduceat(flags, begins)
+        packed = b"".join(table.column("payload").to_pylist())
+        value = np.concatenate([search.value(packed, count, one[a:b], least[one[a:b]], total[a:b]) for a, b in _parts(content[one], count[one])])
+        first_window, bits = np.cumsum(count[one]) - count[one], []
+        for a in range(0, len(count), COMPARED // LONGEST_UNIT):
+            own, b = count[a : a + COMPARED // LONGEST_UNIT], a + COMPARED // LONGEST_UNIT
+            flags = search.marked(value[expand(first_window[place[a:b]], own)], np.repeat(least[a:b], own)).astype(np.uint64)
+            begins = np.cumsum(own) - own
+            flags <<= (np.arange(len(flags)) - np.repeat(begins, own)).astype(np.uint64)
+            bits.append(np.bitwise_or.reduceat(flags, begins))
         ends = np.cumsum([len(x) // 8 for x in table.column("content").to_pylist()])
-        parts = np.split(bits, ends[:-1])
+        parts = np.split(np.concatenate(bits), ends[:-1])
         rows = [{"share": s, "block": b, "bits": p.tobytes()} for s, b, p in zip(table.column("share").to_pylist(), table.column("block").to_pylist(), parts, strict=True)]
         return pa.Table.from_pylist(rows, BITS)
 
