@@ -220,6 +220,13 @@ def test_all_licences_of_one_text_are_found(spark):
     assert found[3].labels == "apache-2.0"
 
 
+def test_few_texts_are_encoded_at_a_time():
+    batches = [pa.array([f"text {i}" for i in range(1000)]), pa.array([], pa.string()), pa.array([None, "last"])]
+    parts = list(bpe.in_parts(iter(batches)))
+    assert max(map(len, parts)) <= 256
+    assert pa.concat_arrays(parts).to_pylist() == pa.concat_arrays(batches).to_pylist()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_equal_the_library(spark, name):
     from tokenizers import Tokenizer

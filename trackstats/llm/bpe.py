@@ -35,6 +35,8 @@ from trackstats.llm.text import spare_name
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CHUNK = regex.compile(r"\s*\S+|\s+")
 NEVER = 1 << 60
+#: Texts to work on at a time.
+FEW = 256
 
 
 def byte_letters() -> list[str]:
@@ -298,6 +300,13 @@ def decoder(definition: str, spaced: bool) -> Decoder:
     return Decoder(merge_list(definition), spaced)
 
 
+def in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """``FEW`` values at a time: Spark's batches have thousands, whose results together take much memory."""
+    for batch in batches:
+        for at in range(0, len(batch), FEW):
+            yield batch.slice(at, FEW)
+
+
 def encode(docs: DataFrame, definition: str, text: str = "text", out: str = "ids") -> DataFrame:
     """``docs`` with ``out``, the ids of each text as little-endian unsigned 32-bit integers.
 
@@ -309,7 +318,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text", out: str = "ids
     @F.arrow_udf("binary")
     def to_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(definition)
-        for batch in texts:
+        for batch in in_parts(texts):
             yield pa.array((own.encode(t.as_py() or "") for t in batch), pa.binary())
 
     return docs.withColumn(out, to_ids(F.col(text)))
@@ -322,7 +331,7 @@ def decode(docs: DataFrame, definition: str, ids: str = "ids", out: str = "decod
     @F.arrow_udf("string")
     def to_text(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = decoder(definition, spaced)
-        for batch in packed:
+        for batch in in_parts(packed):
             yield pa.array((own.decode(p.as_py() or b"") for p in batch), pa.string())
 
     return docs.withColumn(out, to_text(F.col(ids)))
@@ -340,7 +349,7 @@ def encode_and_decode(
     @F.arrow_udf("struct<ids binary, decoded string>")
     def both_ways(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoded, back = encoder(definition), decoder(definition, spaced)
-        for batch in texts:
+        for batch in in_parts(texts):
             packed = [encoded.encode(t.as_py() or "") for t in batch]
             decoded = pa.array((back.decode(p) for p in packed), pa.string())
             yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), decoded], ["ids", "decoded"])
