@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +18,30 @@ from trackstats.sources.files import read_csv
 from trackstats.sources.workspace import materialize, output_path
 
 
+def test_logistic_sums_take_few_rows_at_a_time():
+    r = np.random.default_rng(6)
+    x, y, labels = r.normal(size=(20_000, 2)), r.integers(0, 100, 20_000), np.arange(100.0)
+    weights = r.normal(size=(100, 3))
+    everything = models.TrainingSet({}, np.zeros(2), np.ones(2))
+    run = models._partials(["a", "b"], "y", None, [(everything, np.arange(100), labels, weights)])
+    rows = pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "y": y})
+    tracemalloc.start()
+    try:
+        found = next(run(iter([rows])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # A score for each row and class alone takes 16 MB.
+    assert peak < 12e6
+    led = np.column_stack([np.ones(len(x)), x])
+    sign = np.where(y[:, None] == labels, 1.0, -1.0)
+    margin = sign * (led @ weights.T)
+    s = 1 / (1 + np.exp(margin))
+    assert np.allclose(found["loss"], np.logaddexp(0, -margin).sum(axis=0))
+    assert np.allclose(found[["g0", "g1", "g2"]], -(sign * s).T @ led)
+    assert np.allclose(found["h1_2"], (s * (1 - s)).T @ (led[:, 1] * led[:, 2]))
+
+
 def test_each_fold_equals_a_fit_without_it(spark, tiny):
     extract = training.training_extract(spark, tiny).withColumn("constant_feature", F.lit(0.1))
     features = [*training.FEATURES, "constant_feature"]

@@ -120,6 +120,8 @@ def fit_gaussian_nb(train: DataFrame, features: Sequence[str], target: str, smoo
 
 # ------------------------------------------------------------ logistic
 
+ROWS_AT_ONCE = 512
+
 
 @dataclass
 class TrainingSet:
@@ -143,12 +145,13 @@ def _partials(features: Sequence[str], target: str, fold: str | None, problems:
     """Per-partition loss, gradient and Hessian sums of the classes in ``problems``.
 
     Each problem is a training set with places, labels and weights of its
-    classes. For a batch ``x`` (rows by features, led by 1) and signs ``t`` (+1
-    for the class, -1 otherwise) with margins ``m = t * (x . w)``: the loss is
-    ``sum log(1 + exp(-m))``, the gradient ``-sum t s x`` and the Hessian
-    ``sum s (1 - s) x x'`` with ``s = sigmoid(-m)``. The Hessian's upper
+    classes. For rows ``x`` (by features, led by 1) with scores ``z = x . w``
+    and ``own``, the sum of the class's rows, the loss is
+    ``sum log(1 + exp(z)) - own . w``, the gradient ``sum s x - own`` and the
+    Hessian ``sum s (1 - s) x x'`` with ``s = sigmoid(z)``. The Hessian's upper
     triangle for all classes is one product of the per-class weights with
-    the pairwise feature products.
+    the pairwise feature products. Few rows are taken at a time, whose scores
+    for all classes stay in the processor's cache.
     """
     p = len(features) + 1
     pairs = [(a, b) for a in range(p) for b in range(a, p)]
@@ -161,14 +164,17 @@ def _partials(features: Sequence[str], target: str, fold: str | None, problems:
             raw, target_of = pdf[list(features)].to_numpy(dtype=float), pdf[target].to_numpy(dtype=float)
             for (part, _, labels, weights), total in zip(problems, sums, strict=True):
                 used = slice(None) if part.without is None else (pdf[fold] != part.without).to_numpy()
-                scaled = part.scaled(raw[used])
-                x = np.column_stack([np.ones(len(scaled)), scaled])
-                t = np.where(target_of[used][:, None] == labels[None, :], 1.0, -1.0)
-                margin = t * (x @ weights.T)
-                s = 0.5 * (1.0 - np.tanh(0.5 * margin))
-                total[:, 0] += np.logaddexp(0.0, -margin).sum(axis=0)
-                total[:, 1 : p + 1] += (-(t * s)).T @ x
-                total[:, p + 1 :] += (s * (1.0 - s)).T @ (x[:, left] * x[:, right])
+                scaled, target_used = part.scaled(raw[used]), target_of[used]
+                for a in range(0, len(scaled), ROWS_AT_ONCE):
+                    rows = scaled[a : a + ROWS_AT_ONCE]
+                    x = np.column_stack([np.ones(len(rows)), rows])
+                    own = (labels[:, None] == target_used[a : a + ROWS_AT_ONCE]).astype(float) @ x
+                    z = weights @ x.T
+                    e = np.exp(-np.abs(z))
+                    s = np.where(z >= 0, 1.0, e) / (1.0 + e)
+                    total[:, 0] += (np.log1p(e) + np.maximum(z, 0.0)).sum(axis=1) - (own * weights).sum(axis=1)
+                    total[:, 1 : p + 1] += s @ x - own
+                    total[:, p + 1 :] += (s * (1.0 - s)) @ (x[:, left] * x[:, right])
         names = ["loss", *[f"g{j}" for j in range(p)], *[f"h{a}_{b}" for a, b in pairs]]
         places = np.concatenate([at for _, at, _, _ in problems]).astype(np.int32)
         yield pd.DataFrame({"k": places, **dict(zip(names, np.concatenate(sums).T, strict=True))})
